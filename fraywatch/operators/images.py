@@ -107,6 +107,11 @@ def _mean_udf(pixels: pd.Series) -> pd.Series:
     return pd.Series(out).where(~np.isnan(out), None)
 
 
+def mean_intensity(pixels: Column) -> Column:
+    """Mean of all samples of a pixel column × 100 / 255."""
+    return _mean_udf(pixels)
+
+
 def frame_intensity(decoded: DataFrame) -> DataFrame:
     """Brightness feature on a 0–100 scale: mean of all samples × 100 / 255, per decodable frame."""
     return (decoded.filter(F.col("error").isNull())
