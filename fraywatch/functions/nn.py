@@ -1,0 +1,164 @@
+"""Forward passes of the classifiers in NumPy, batched: LSTM, multi-head self-attention, layer norm,
+attention pooling and the motion gate.
+
+They run inside Arrow-batched UDFs on stacked batches of sequences.  Parameters are plain arrays
+keyed by name (``<layer>/<tensor>``), the same names a model-tensor table stores; ``init_*`` builds
+seeded Glorot-uniform parameters of the right shapes when no trained weights are supplied.  Gate
+order in LSTM kernels is input, forget, cell, output.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def softmax(x, axis=-1):
+    z = x - x.max(axis=axis, keepdims=True)
+    e = np.exp(z)
+    return e / e.sum(axis=axis, keepdims=True)
+
+
+def lstm(x: np.ndarray, kernel: np.ndarray, recurrent: np.ndarray, bias: np.ndarray, reverse: bool = False):
+    """(B, T, F) → (B, T, H) with gates i, f, c, o."""
+    b, t, _ = x.shape
+    h_dim = recurrent.shape[0]
+    h = np.zeros((b, h_dim))
+    c = np.zeros((b, h_dim))
+    out = np.zeros((b, t, h_dim))
+    xw = x @ kernel + bias
+    steps = range(t - 1, -1, -1) if reverse else range(t)
+    for s in steps:
+        z = xw[:, s] + h @ recurrent
+        i, f, g, o = (z[:, k * h_dim:(k + 1) * h_dim] for k in range(4))
+        c = sigmoid(f) * c + sigmoid(i) * np.tanh(g)
+        h = sigmoid(o) * np.tanh(c)
+        out[:, s] = h
+    return out
+
+
+def bilstm(x: np.ndarray, p: dict, name: str) -> np.ndarray:
+    fwd = lstm(x, p[f"{name}/forward/kernel"], p[f"{name}/forward/recurrent_kernel"], p[f"{name}/forward/bias"])
+    bwd = lstm(x, p[f"{name}/backward/kernel"], p[f"{name}/backward/recurrent_kernel"], p[f"{name}/backward/bias"],
+               reverse=True)
+    return np.concatenate([fwd, bwd], axis=-1)
+
+
+def self_attention(x: np.ndarray, p: dict, name: str, heads: int, key_dim: int) -> np.ndarray:
+    b, t, _ = x.shape
+
+    def proj(tag):
+        y = x @ p[f"{name}/{tag}/kernel"] + p[f"{name}/{tag}/bias"]
+        return y.reshape(b, t, heads, key_dim).transpose(0, 2, 1, 3)
+
+    q, k, v = proj("query"), proj("key"), proj("value")
+    att = softmax(q @ k.transpose(0, 1, 3, 2) / np.sqrt(key_dim), axis=-1)
+    ctx = (att @ v).transpose(0, 2, 1, 3).reshape(b, t, heads * key_dim)
+    return ctx @ p[f"{name}/output/kernel"] + p[f"{name}/output/bias"]
+
+
+def layer_norm(x: np.ndarray, gamma: np.ndarray, beta: np.ndarray, eps: float = 1e-3) -> np.ndarray:
+    mu = x.mean(axis=-1, keepdims=True)
+    var = x.var(axis=-1, keepdims=True)
+    return (x - mu) / np.sqrt(var + eps) * gamma + beta
+
+
+def hog_classifier(x: np.ndarray, p: dict) -> np.ndarray:
+    """(B, 16, F) → class probabilities (B, 2): BiLSTM(64) → 4-head attention (32) → add & norm →
+    mean over time → dense 64 ReLU → dense softmax.  Dropout is off when scoring."""
+    h = bilstm(x, p, "bilstm")
+    a = self_attention(h, p, "attention", heads=4, key_dim=32)
+    n = layer_norm(h + a, p["norm/gamma"], p["norm/beta"])
+    pooled = n.mean(axis=1)
+    d = np.maximum(pooled @ p["dense_1/kernel"] + p["dense_1/bias"], 0.0)
+    return softmax(d @ p["dense/kernel"] + p["dense/bias"])
+
+
+def attention_pool(h: np.ndarray, w: np.ndarray, b: float) -> np.ndarray:
+    """(B, T, D) → (B, D) with weights softmax_t(tanh(h · w + b))."""
+    scores = np.tanh(h @ w + b)
+    a = softmax(scores, axis=1)
+    return (h * a[:, :, None]).sum(axis=1)
+
+
+def motion_gate(x: np.ndarray, reduce: np.ndarray, offset: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """(B, T, C) → (B, T, C): ``x * sigmoid(S · [fwd, bwd])`` with ``f = R x``, ``fwd[t] = O f[t+1] − f[t]``
+    (zero at the last frame) and ``bwd[t] = O f[t−1] − f[t]`` (zero at the first)."""
+    f = x @ reduce.T
+    fo = f @ offset.T
+    fwd = np.zeros_like(f)
+    bwd = np.zeros_like(f)
+    fwd[:, :-1] = fo[:, 1:] - f[:, :-1]
+    bwd[:, 1:] = fo[:, :-1] - f[:, 1:]
+    gate = sigmoid(np.concatenate([fwd, bwd], axis=-1) @ scale.T)
+    return x * gate
+
+
+def clip_head(x: np.ndarray, p: dict) -> np.ndarray:
+    """(B, T, C) embeddings → logits (B, 2): motion gate → BiLSTM(64) → attention pooling → linear."""
+    g = motion_gate(x, p["gate/reduce"], p["gate/offset"], p["gate/scale"])
+    h = bilstm(g, p, "bilstm")
+    pooled = attention_pool(h, p["pool/w"], float(p["pool/b"].ravel()[0]))
+    return pooled @ p["head/kernel"] + p["head/bias"]
+
+
+def _glorot(rng, shape):
+    fan_in, fan_out = shape[0], shape[-1]
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, size=shape)
+
+
+def _lstm_params(rng, p, name, n_in, units):
+    for d in ("forward", "backward"):
+        p[f"{name}/{d}/kernel"] = _glorot(rng, (n_in, 4 * units))
+        p[f"{name}/{d}/recurrent_kernel"] = _glorot(rng, (units, 4 * units))
+        bias = np.zeros(4 * units)
+        bias[units:2 * units] = 1.0  # forget-gate bias starts at one
+        p[f"{name}/{d}/bias"] = bias
+
+
+def init_hog_classifier(n_features: int = 1764, units: int = 64, seed: int = 42) -> dict:
+    rng = np.random.default_rng(seed)
+    p: dict = {}
+    _lstm_params(rng, p, "bilstm", n_features, units)
+    d = 2 * units
+    for tag in ("query", "key", "value"):
+        p[f"attention/{tag}/kernel"] = _glorot(rng, (d, 4 * 32))
+        p[f"attention/{tag}/bias"] = np.zeros(4 * 32)
+    p["attention/output/kernel"] = _glorot(rng, (4 * 32, d))
+    p["attention/output/bias"] = np.zeros(d)
+    p["norm/gamma"], p["norm/beta"] = np.ones(d), np.zeros(d)
+    p["dense_1/kernel"], p["dense_1/bias"] = _glorot(rng, (d, 64)), np.zeros(64)
+    p["dense/kernel"], p["dense/bias"] = _glorot(rng, (64, 2)), np.zeros(2)
+    return p
+
+
+def init_clip_head(channels: int = 288, units: int = 64, seed: int = 42) -> dict:
+    rng = np.random.default_rng(seed)
+    half = channels // 2
+    p = {"gate/reduce": _glorot(rng, (half, channels)), "gate/offset": _glorot(rng, (half, half)),
+         "gate/scale": _glorot(rng, (channels, channels))}
+    _lstm_params(rng, p, "bilstm", channels, units)
+    p["pool/w"], p["pool/b"] = _glorot(rng, (2 * units, 1)).ravel(), np.zeros(1)
+    p["head/kernel"], p["head/bias"] = _glorot(rng, (2 * units, 2)), np.zeros(2)
+    return p
+
+
+def n_parameters(p: dict) -> int:
+    return int(sum(np.asarray(v).size for v in p.values()))
+
+
+def init_backbone(channels: int = 288, seed: int = 42) -> dict:
+    """A fixed 1×1 convolution 3 → ``channels`` with hard-swish, standing in for a pretrained backbone."""
+    rng = np.random.default_rng(seed)
+    return {"backbone/kernel": _glorot(rng, (3, channels)), "backbone/bias": rng.normal(0, 0.1, channels)}
+
+
+def backbone(frames: np.ndarray, p: dict) -> np.ndarray:
+    """(N, 3, H, W) normalised frames → (N, channels): per-pixel projection, hard-swish, spatial mean."""
+    x = frames.transpose(0, 2, 3, 1) @ p["backbone/kernel"] + p["backbone/bias"]
+    x = x * np.clip(x + 3.0, 0.0, 6.0) / 6.0
+    return x.mean(axis=(1, 2))

@@ -103,20 +103,6 @@ def pool_sequences(clips: DataFrame, label: str = "label") -> DataFrame:
     return clips.select("path", label, _pool_udf("clip", "frames").alias("pooled"))
 
 
-def attention_pool(seq: Column, w: list[float], b: float = 0.0) -> Column:
-    """Pool an ``array<array<double>>`` over time with weights ``softmax_t(tanh(w · h_t + b))``."""
-    w_lit = F.array(*[F.lit(float(x)) for x in w])
-    scores = F.transform(seq, lambda h: F.tanh(F.aggregate(F.zip_with(h, w_lit, lambda a, c: a * c), F.lit(0.0),
-                                                            lambda acc, v: acc + v) + F.lit(b)))
-    top = F.array_max(scores)
-    exps = F.transform(scores, lambda s: F.exp(s - top))
-    total = F.aggregate(exps, F.lit(0.0), lambda acc, v: acc + v)
-    weights = F.transform(exps, lambda e: e / total)
-    first = F.element_at(seq, 1)
-    return F.transform(first, lambda _, j: F.aggregate(
-        F.zip_with(seq, weights, lambda h, a: h[j] * a), F.lit(0.0), lambda acc, v: acc + v))
-
-
 def normalize_frames(frames: DataFrame, mean=IMAGENET_MEAN, std=IMAGENET_STD) -> DataFrame:
     """``path, frame_idx, values``: ``(v / 255 - mean_c) / std_c`` as float32 in ``(channel, row, column)`` order."""
     m = np.asarray(mean, dtype=np.float64)
@@ -220,3 +206,58 @@ def _clip_mean_udf(content: pd.Series, off: pd.Series) -> pd.Series:
 def clip_intensity(content: str, data_offset: str) -> Column:
     """Mean of every byte of every frame of an NPY clip × 100 / 255 (0–100 brightness)."""
     return _clip_mean_udf(content, data_offset)
+
+
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.FloatType())))
+def _hog_clip_udf(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series,
+                  idx: pd.Series) -> pd.Series:
+    from fraywatch.functions import hog
+    from fraywatch.operators.images import LUMA, resize_batch
+    out = []
+    for i in range(len(content)):
+        if idx.iloc[i] is None or content.iloc[i] is None:
+            out.append(None)
+            continue
+        frames = _frames(content.iloc[i], int(off.iloc[i]), int(n.iloc[i]), int(h.iloc[i]), int(w.iloc[i]))
+        picked = frames[np.asarray(idx.iloc[i], dtype=np.int64)].astype(np.float64)
+        gray = np.clip(np.rint(picked @ np.asarray(LUMA)), 0, 255).astype(np.uint8)
+        small = resize_batch(gray, hog.WINDOW, hog.WINDOW)
+        out.append(list(hog.hog_batch(small)))
+    return pd.Series(out, dtype=object)
+
+
+def hog_sequences(probed_files: DataFrame, indices: Column) -> DataFrame:
+    """``seq``: for each clip, the gradient histograms of its indexed frames (gray, 64 × 64), stacked."""
+    with_idx = probed_files.withColumn("_idx", indices).filter(F.col("_idx").isNotNull())
+    return with_idx.withColumn("seq", _hog_clip_udf("content", "data_offset", "n_frames", "height", "width", "_idx")) \
+        .drop("_idx")
+
+
+def rgb_clips(probed_files: DataFrame, indices: Column, size: int = 112, mean=IMAGENET_MEAN, std=IMAGENET_STD,
+              flip: Column | None = None) -> DataFrame:
+    """``clip``: indexed frames resized to ``size × size`` RGB, normalised, (time, channel, row, column)
+    float32, optionally mirrored (``flip`` boolean column)."""
+    m = np.asarray(mean).reshape(1, 1, 1, 3)
+    s = np.asarray(std).reshape(1, 1, 1, 3)
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def _clip(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series, idx: pd.Series,
+              mirror: pd.Series) -> pd.Series:
+        from fraywatch.operators.images import resize_batch
+        out = []
+        for i in range(len(content)):
+            if idx.iloc[i] is None or content.iloc[i] is None:
+                out.append(None)
+                continue
+            frames = _frames(content.iloc[i], int(off.iloc[i]), int(n.iloc[i]), int(h.iloc[i]), int(w.iloc[i]))
+            picked = resize_batch(frames[np.asarray(idx.iloc[i], dtype=np.int64)], size, size)
+            if bool(mirror.iloc[i]):
+                picked = picked[:, :, ::-1, :]
+            v = (picked.astype(np.float64) / 255.0 - m) / s
+            out.append(v.transpose(0, 3, 1, 2).astype(np.float32).ravel())
+        return pd.Series(out, dtype=object)
+
+    with_idx = probed_files.withColumn("_idx", indices).filter(F.col("_idx").isNotNull())
+    flag = flip if flip is not None else F.lit(False)
+    return with_idx.withColumn("clip", _clip("content", "data_offset", "n_frames", "height", "width", "_idx", flag)) \
+        .withColumn("frames", F.size("_idx")).drop("_idx")

@@ -184,6 +184,15 @@ def resize_gray(gray: Column, h: Column, w: Column, height: int = 64, width: int
     return _resize(gray, h, w)
 
 
+def thumbnail(gray: Column, h: Column, w: Column, size: int = 8) -> Column:
+    """``array<double>``: a gray frame resized to ``size × size``, scaled to [0, 1], row-major."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _thumb(g: pd.Series, hh: pd.Series, ww: pd.Series) -> pd.Series:
+        small = _resized(g, hh, ww, (size, size))
+        return pd.Series([None if v is None else np.frombuffer(v, np.uint8) / 255.0 for v in small], dtype=object)
+    return _thumb(gray, h, w)
+
+
 def resize_frames(gray_frames: DataFrame, width: int = 64, height: int = 64) -> DataFrame:
     """Resize gray frames to ``height × width`` bytes (bilinear, pixel centres aligned)."""
     return gray_frames.select("camera_id", "frame_id",
@@ -227,6 +236,15 @@ def _encode_one(pixels, h, w, c, quality: int):
     return png.encode(img)
 
 
+def encode_rgb(pixels: Column, h: Column, w: Column, quality: int = 80) -> Column:
+    """Encode RGB pixel columns as images (JPEG with OpenCV, else PNG)."""
+    @F.pandas_udf(T.BinaryType())
+    def _encode(p: pd.Series, hh: pd.Series, ww: pd.Series) -> pd.Series:
+        return pd.Series([_encode_one(p.iloc[i], int(hh.iloc[i]), int(ww.iloc[i]), 3, quality)
+                          for i in range(len(p))], dtype=object)
+    return _encode(pixels, h, w)
+
+
 def encode_frames(decoded: DataFrame, quality: int = 80) -> DataFrame:
     """Re-encode decoded frames for publishing; frames that fail to encode are dropped.
 

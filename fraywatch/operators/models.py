@@ -1,0 +1,123 @@
+"""Scoring with the recurrent classifiers and the frame backbone, in Arrow-batched pandas UDFs.
+
+Parameters (a dict of arrays, see :mod:`fraywatch.functions.nn`) are broadcast once per job; each
+Arrow batch of sequences is stacked into one ``(B, T, F)`` array and pushed through the network
+together.  Sequences of the wrong shape give null scores rather than failing the batch.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fraywatch.functions import nn
+
+
+def params_from_tensors(rows) -> dict:
+    """Parameter dict from model-tensor rows (``tensor``, ``shape``, ``data``)."""
+    return {r["tensor"]: np.asarray(r["data"], dtype=np.float64).reshape(tuple(r["shape"])) for r in rows}
+
+
+def _stacked(seqs: pd.Series, t: int, f: int):
+    rows = [i for i, s in enumerate(seqs) if s is not None and len(s) == t and all(len(v) == f for v in s)]
+    if not rows:
+        return rows, None
+    return rows, np.stack([np.stack([np.asarray(v, dtype=np.float64) for v in seqs.iloc[i]]) for i in rows])
+
+
+def classify_hog_sequences(spark: SparkSession, seq: Column, params: dict, length: int = 16,
+                           n_features: int = 1764, batch: int = 64) -> Column:
+    """``array<double>`` class probabilities of ``(length, n_features)`` sequences (BiLSTM + attention)."""
+    bc = spark.sparkContext.broadcast(params)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _score(s: pd.Series) -> pd.Series:
+        p = bc.value
+        out = pd.Series([None] * len(s), dtype=object)
+        rows, x = _stacked(s, length, n_features)
+        for start in range(0, len(rows), batch):
+            probs = nn.hog_classifier(x[start:start + batch], p)
+            for j, i in enumerate(rows[start:start + batch]):
+                out.iloc[i] = probs[j]
+        return out
+
+    return _score(seq)
+
+
+def classify_clip_embeddings(spark: SparkSession, seq: Column, params: dict, channels: int = 288) -> Column:
+    """``array<double>`` class logits of embedding sequences (motion gate, BiLSTM, attention pooling)."""
+    bc = spark.sparkContext.broadcast(params)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _score(s: pd.Series) -> pd.Series:
+        p = bc.value
+        out = pd.Series([None] * len(s), dtype=object)
+        lengths = {len(v) for v in s if v is not None}
+        for t in lengths:
+            rows, x = _stacked(s, t, channels)
+            if rows:
+                logits = nn.clip_head(x, p)
+                for j, i in enumerate(rows):
+                    out.iloc[i] = logits[j]
+        return out
+
+    return _score(seq)
+
+
+def embed_clip_frames(spark: SparkSession, clip: Column, frames: Column, params: dict, size: int = 112) -> Column:
+    """``array<array<double>>``: per frame of a flat ``(T, 3, size, size)`` clip, the backbone embedding."""
+    bc = spark.sparkContext.broadcast(params)
+
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+    def _embed(c: pd.Series, t: pd.Series) -> pd.Series:
+        p = bc.value
+        out = []
+        for i in range(len(c)):
+            if c.iloc[i] is None:
+                out.append(None)
+                continue
+            x = np.asarray(c.iloc[i], dtype=np.float64).reshape(int(t.iloc[i]), 3, size, size)
+            out.append(list(nn.backbone(x, p)))
+        return pd.Series(out, dtype=object)
+
+    return _embed(clip, frames)
+
+
+def motion_gate(spark: SparkSession, seq: Column, params: dict) -> Column:
+    """Gate each frame's embedding of an ``array<array<double>>`` sequence (see :func:`nn.motion_gate`)."""
+    bc = spark.sparkContext.broadcast(params)
+
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+    def _gate(s: pd.Series) -> pd.Series:
+        p = bc.value
+        out = []
+        for v in s:
+            if v is None or len(v) == 0:
+                out.append(None)
+                continue
+            x = np.stack([np.asarray(e, dtype=np.float64) for e in v])[None]
+            out.append(list(nn.motion_gate(x, p["gate/reduce"], p["gate/offset"], p["gate/scale"])[0]))
+        return pd.Series(out, dtype=object)
+
+    return _gate(seq)
+
+
+def attention_pool(seq: Column, w, b: float = 0.0) -> Column:
+    """Pool an ``array<array<double>>`` sequence over time with weights ``softmax_t(tanh(w · h_t + b))``."""
+    weights = np.asarray(w, dtype=np.float64)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _pool(s: pd.Series) -> pd.Series:
+        out = []
+        for v in s:
+            if v is None or len(v) == 0:
+                out.append(None)
+                continue
+            x = np.stack([np.asarray(e, dtype=np.float64) for e in v])[None]
+            out.append(nn.attention_pool(x, weights, b)[0])
+        return pd.Series(out, dtype=object)
+
+    return _pool(seq)
