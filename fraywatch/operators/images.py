@@ -137,6 +137,11 @@ def _gray_udf(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd
     return _gray_pixels(pixels, h, w, c)
 
 
+def gray_pixels(pixels: Column, h: Column, w: Column, c: Column) -> Column:
+    """Gray bytes of a decoded image column (luma of RGB, gray copied)."""
+    return _gray_udf(pixels, h, w, c)
+
+
 def convert_color(decoded: DataFrame) -> DataFrame:
     """Gray frames: 3-channel frames become ``round(0.299 R + 0.587 G + 0.114 B)``; gray ones are copied."""
     ok = decoded.filter(F.col("error").isNull())

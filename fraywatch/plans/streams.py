@@ -47,6 +47,16 @@ def detect_fights_intensity(spark: SparkSession, root: str) -> DataFrame:
                                                "label string, confidence float")
 
 
+def detect_fights(spark: SparkSession, root: str) -> DataFrame:
+    """The detector as deployed: gray 64 × 64 frames → gradient histograms → 16-frame sequences →
+    the stored ``hog_head`` on the sequence mean → Fight alerts to the alert topic and table."""
+    run = _run(spark, root, "detect_fights")
+    head = load_head(read_table(spark, root, "model_tensors"), "hog_head")
+    jobs.detect_fights_stream(spark, run, head, flush=True, features="hog")
+    return _batches(spark, run.path("alerts"), "camera_id string, frame_id string, event_time timestamp, "
+                                               "label string, confidence float")
+
+
 def ingest_frame_stream(spark: SparkSession, root: str) -> DataFrame:
     """The validated frames table landed from the frame topic stream, one row per frame."""
     run = _run(spark, root, "ingest_frame_stream")

@@ -122,8 +122,12 @@ def _alert_sinks(run: Run, jdbc: dict | None):
 
 
 def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length: int = 16, lateness_ms: int = 5000,
-                         threshold: float = 0.6, jdbc: dict | None = None, flush: bool = False) -> StreamingQuery:
-    """The detector: frame stream → intensity → 16-frame sequences → head → Fight alerts → sinks.
+                         threshold: float = 0.6, jdbc: dict | None = None, flush: bool = False,
+                         features: str = "intensity") -> StreamingQuery:
+    """The detector: frame stream → features → 16-frame sequences → head → Fight alerts → sinks.
+
+    ``features`` is ``'intensity'`` (mean brightness, one value per frame) or ``'hog'`` (gray,
+    resized to 64 × 64, 1,764-value gradient histogram); the head scores the mean of the sequence.
 
     Undecodable and invalid frames are quarantined by :func:`ingest_frames_stream`; here they are
     simply not used.  Alerts go to ``<out>/alerts`` (full rows), the alert topic (key camera, JSON
@@ -131,16 +135,31 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     table (JDBC when ``jdbc`` is given, else ``<out>/alert_table``).
     """
     decoded = _on_time_decoded(spark, run, lateness_ms).filter(F.col("error").isNull())
-    feats = decoded.select("camera_id", "frame_id", "ts", "record_ts",
-                           F.array(images.mean_intensity(F.col("pixels"))).alias("values"))
+    if features == "hog":
+        gray = decoded.select("camera_id", "frame_id", "ts", "record_ts",
+                              images.gray_pixels(F.col("pixels"), F.col("height"), F.col("width"),
+                                                 F.col("channels")).alias("gray"), "height", "width")
+        small = gray.select("camera_id", "frame_id", "ts", "record_ts",
+                            images.resize_gray(F.col("gray"), F.col("height"), F.col("width")).alias("gray64"))
+        feats = images.hog_features(small).select("camera_id", "frame_id", "ts", "record_ts",
+                                                  F.col("hog").cast("array<double>").alias("values"))
+    else:
+        feats = decoded.select("camera_id", "frame_id", "ts", "record_ts",
+                               F.array(images.mean_intensity(F.col("pixels"))).alias("values"))
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = seqstream.stream_sequences(feats, control, length, lateness_ms)
-    mean = F.aggregate(F.transform("values_seq", lambda v: v[0]), F.lit(0.0), lambda a, x: a + x)
-    with_feat = seqs.withColumn("features", F.array(F.try_divide(mean, F.size("values_seq"))))
-    scored = scoring.score_features(spark, with_feat, F.col("features"), head)
-    alerts = records.filter_alerts(scored, "Fight", threshold).select(
-        "camera_id", "frame_id", "event_time", "label", "confidence")
-    writer = alerts.writeStream.foreachBatch(_alert_sinks(run, jdbc))
+    with_feat = seqs.select("camera_id", "frame_id", "event_time",
+                            scoring.mean_vector(F.col("values_seq")).alias("features"))
+    sink = _alert_sinks(run, jdbc)
+
+    def score_and_publish(batch: DataFrame, batch_id: int) -> None:
+        # scored per micro-batch, so a Python head runs as an ordinary batch stage
+        scored = scoring.score_features(spark, batch, F.col("features"), head)
+        alerts = records.filter_alerts(scored, "Fight", threshold).select(
+            "camera_id", "frame_id", "event_time", "label", "confidence")
+        sink(alerts, batch_id)
+
+    writer = with_feat.writeStream.foreachBatch(score_and_publish)
     query = _finish(_start(writer, run, "detector"), run)
     if flush and run.available_now:
         seqstream.flush(spark, run.path("_control"))
