@@ -145,8 +145,8 @@ def gray_pixels(pixels: Column, h: Column, w: Column, c: Column) -> Column:
 def convert_color(decoded: DataFrame) -> DataFrame:
     """Gray frames: 3-channel frames become ``round(0.299 R + 0.587 G + 0.114 B)``; gray ones are copied."""
     ok = decoded.filter(F.col("error").isNull())
-    return ok.select("camera_id", "frame_id", "height", "width",
-                     _gray_udf("pixels", "height", "width", "channels").alias("gray"))
+    keep = [c for c in ("camera_id", "frame_id", "ts") if c in decoded.columns]
+    return ok.select(*keep, "height", "width", _gray_udf("pixels", "height", "width", "channels").alias("gray"))
 
 
 def _bilinear_plan(src: int, dst: int):
@@ -200,8 +200,9 @@ def thumbnail(gray: Column, h: Column, w: Column, size: int = 8) -> Column:
 
 def resize_frames(gray_frames: DataFrame, width: int = 64, height: int = 64) -> DataFrame:
     """Resize gray frames to ``height × width`` bytes (bilinear, pixel centres aligned)."""
-    return gray_frames.select("camera_id", "frame_id",
-                              resize_gray(F.col("gray"), F.col("height"), F.col("width"), height, width).alias("gray64"))
+    keep = [c for c in ("camera_id", "frame_id", "ts") if c in gray_frames.columns]
+    return gray_frames.select(*keep, resize_gray(F.col("gray"), F.col("height"), F.col("width"), height,
+                                                 width).alias("gray64"))
 
 
 @F.pandas_udf(T.ArrayType(T.FloatType()))

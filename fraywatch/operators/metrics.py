@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraywatch.operators.ordering import running_sums, with_global_index
+from fraywatch.operators.ordering import running_sums
 
 # Class names by index.
 CLASSES = ("NonFight", "Fight")
@@ -97,35 +97,50 @@ def roc_curve(preds: DataFrame, label: str = "label", score: str = "p_fight", po
                       F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("tpr"))
 
 
-def roc_auc(curve: DataFrame) -> DataFrame:
-    """Trapezoid area under an ROC curve (null when a class is absent).
+def roc_auc(preds: DataFrame, label: str = "label", score: str = "p_fight", positive: int = 1) -> DataFrame:
+    """Trapezoid area under the ROC curve of ``score`` (null when a class is absent).
 
-    The area of a segment only needs the previous point, so the curve is numbered in falling
-    threshold order and each point is joined to its predecessor by index.
+    Walking the curve by falling threshold, the point of a distinct score adds ``neg / N`` to the
+    false positive rate and lifts the true positive rate from ``(cum_pos - pos) / P`` to
+    ``cum_pos / P``; its trapezoid is ``neg × (2 cum_pos - pos) / (2 P N)``.  Ties in score share one
+    point, so they count half.  One running sum over the distinct scores gives every segment.
     """
-    numbered = with_global_index(curve, [F.col("threshold").desc()], name="_i")
-    prev = numbered.select((F.col("_i") + 1).alias("_i"), F.col("fpr").alias("_fpr0"), F.col("tpr").alias("_tpr0"))
-    seg = numbered.join(prev, "_i", "left").select(
-        "fpr", "tpr", ((F.col("fpr") - F.col("_fpr0")) * (F.col("tpr") + F.col("_tpr0")) / 2).alias("area"))
-    return seg.agg(F.when(F.count_if(F.col("fpr").isNull() | F.col("tpr").isNull()) == 0,
-                          F.coalesce(F.sum("area"), F.lit(0.0))).alias("auc"))
+    per_score = preds.groupBy(F.col(score).cast("double").alias("threshold")).agg(
+        F.count_if(F.col(label) == positive).alias("pos"), F.count_if(F.col(label) != positive).alias("neg"))
+    cum = running_sums(per_score, "threshold", ["pos", "neg"], descending=True)
+    area = F.try_divide(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos")),
+                        2.0 * F.col("total_pos") * F.col("total_neg"))
+    return cum.agg(F.when((F.max("total_pos") > 0) & (F.max("total_neg") > 0), F.sum(area)).alias("auc"))
 
 
 def evaluate(preds: DataFrame, label: str = "label", predicted: str = "predicted", score: str = "p_fight") -> DataFrame:
     """One row: ``n, accuracy, loss, auc, macro_f1``.
 
-    Each metric is its own small aggregate; the one-row results are stacked and folded into one
-    row with ``max`` (every column is set by exactly one of them).
+    Accuracy, loss and the per-class counts behind macro F1 come from one aggregate; the area under
+    ROC needs the per-score running sums.  The two one-row results are stacked and folded with
+    ``max`` (each column is set by exactly one of them).
     """
+    preds = preds.select(label, predicted, score).persist()
+    p_true = F.when(F.col(label) == 1, F.col(score)).otherwise(1 - F.col(score))
+    clipped = F.least(F.greatest(p_true, F.lit(EPS)), F.lit(1 - EPS))
+    aggs = [F.count("*").alias("n"), F.count_if(F.col(label) == F.col(predicted)).alias("ok"),
+            F.avg(-F.log(clipped)).alias("loss")]
+    for i in range(len(CLASSES)):
+        t, p = F.col(label) == i, F.col(predicted) == i
+        aggs += [F.count_if(t & p).alias(f"tp{i}"), F.count_if(p).alias(f"pp{i}"), F.count_if(t).alias(f"ap{i}")]
+    totals = preds.agg(*aggs)
+
+    def ratio(a, b):
+        return F.when(b > 0, a / b).otherwise(F.lit(0.0))
+
+    f1s = []
+    for i in range(len(CLASSES)):
+        prec, rec = ratio(F.col(f"tp{i}"), F.col(f"pp{i}")), ratio(F.col(f"tp{i}"), F.col(f"ap{i}"))
+        f1s.append(ratio(2 * prec * rec, prec + rec))
     null = F.lit(None).cast("double")
-    acc = accuracy(preds, label, predicted).select(F.col("n"), F.col("accuracy"), null.alias("loss"),
-                                                   null.alias("auc"), null.alias("macro_f1"))
-    loss = cross_entropy(preds, label, score).select(F.lit(None).cast("long").alias("n"), null.alias("accuracy"),
-                                                     "loss", null.alias("auc"), null.alias("macro_f1"))
-    auc = roc_auc(roc_curve(preds, label, score)).select(F.lit(None).cast("long").alias("n"), null.alias("accuracy"),
-                                                         null.alias("loss"), "auc", null.alias("macro_f1"))
-    f1 = classification_report(preds, label, predicted).filter(F.col("row") == "macro avg").select(
-        F.lit(None).cast("long").alias("n"), null.alias("accuracy"), null.alias("loss"), null.alias("auc"),
-        F.col("f1").alias("macro_f1"))
-    stacked = acc.unionByName(loss).unionByName(auc).unionByName(f1)
+    first = totals.select(F.col("n"), F.when(F.col("n") > 0, F.col("ok") / F.col("n")).alias("accuracy"),
+                          F.col("loss"), null.alias("auc"), (sum(f1s[1:], f1s[0]) / len(f1s)).alias("macro_f1"))
+    auc = roc_auc(preds, label, score).select(F.lit(None).cast("long").alias("n"), null.alias("accuracy"),
+                                              null.alias("loss"), "auc", null.alias("macro_f1"))
+    stacked = first.unionByName(auc)
     return stacked.agg(*[F.max(c).alias(c) for c in ["n", "accuracy", "loss", "auc", "macro_f1"]])

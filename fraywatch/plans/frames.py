@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fraywatch.operators import highlights, images, monitor, records, scoring, sequences
 from fraywatch.plans.records import alert_topic, frame_topic
-from fraywatch.session import read_table
+from fraywatch.session import materialize, read_table
 from fraywatch.sources.models import load_head
 
 INTENSITY_HEAD = "intensity_head"
@@ -41,18 +41,18 @@ def frame_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 def convert_color(spark: SparkSession, root: str) -> DataFrame:
     """Decodable frames as gray (luma of RGB; gray frames unchanged)."""
-    return images.convert_color(decoded_frames(spark, root))
+    return images.convert_color(decoded_frames(spark, root)).drop("ts")
 
 
 def resize_frames(spark: SparkSession, root: str) -> DataFrame:
     """Gray frames resized to the detector's 64 × 64 window."""
-    return images.resize_frames(images.convert_color(decoded_frames(spark, root)))
+    return images.resize_frames(images.convert_color(decoded_frames(spark, root))).drop("ts")
 
 
 def hog_features(spark: SparkSession, root: str) -> DataFrame:
     """1,764-value gradient histogram of every decodable frame's 64 × 64 gray window."""
     windows = images.resize_frames(images.convert_color(decoded_frames(spark, root)))
-    return images.hog_features(windows)
+    return images.hog_features(windows).drop("ts")
 
 
 def encode_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def encode_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_missing_frames(spark: SparkSession, root: str) -> DataFrame:
     """For every frame, the frame whose pixels stand in for it (itself, or the last decodable one)."""
-    flags = decoded_frames(spark, root).select("camera_id", "frame_id", "ts", "error")
+    flags = materialize(decoded_frames(spark, root).select("camera_id", "frame_id", "ts", "error"))
     return sequences.fill_missing_frames(flags)
 
 
@@ -74,7 +74,7 @@ def camera_frame_stats(spark: SparkSession, root: str) -> DataFrame:
 def sliding_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every 16-frame window per camera over decodable frames in capture order."""
     ok = decoded_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
-    return sequences.sliding_sequences(ok, length=16)
+    return sequences.sliding_sequences(materialize(ok), length=16)
 
 
 def filter_valid_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -82,13 +82,13 @@ def filter_valid_sequences(spark: SparkSession, root: str) -> DataFrame:
     ok = (decoded_frames(spark, root).filter(F.col("error").isNull())
           .select("camera_id", "frame_id", "ts",
                   (F.col("height") * F.col("width") * F.col("channels")).alias("width")))
-    seqs = sequences.sliding_sequences(ok, length=16, values=("width",))
+    seqs = sequences.sliding_sequences(materialize(ok), length=16, values=("width",))
     return sequences.filter_valid_sequences(seqs).select("camera_id", "frame_id", "event_time", "width")
 
 
 def intensity_sequences(spark: SparkSession, root: str, frames: DataFrame | None = None) -> DataFrame:
     feats = frames if frames is not None else images.frame_intensity(decoded_frames(spark, root))
-    seqs = sequences.sliding_sequences(feats, length=16, values=("intensity",))
+    seqs = sequences.sliding_sequences(materialize(feats), length=16, values=("intensity",))
     total = F.aggregate("intensity_seq", F.lit(0.0), lambda a, x: a + x)
     return seqs.withColumn("features", F.array(F.try_divide(total, F.size("intensity_seq"))))
 

@@ -17,7 +17,7 @@ from fraywatch.functions import nn
 from fraywatch.operators import clips, datasets, images, metrics, models, records, scoring, sequences
 from fraywatch.operators.training import FitConfig, fit_dense_head
 from fraywatch.plans import videos as vplans
-from fraywatch.session import read_table, work_dir
+from fraywatch.session import materialize, read_table, work_dir
 from fraywatch.sources import models as model_store
 
 CLASSES = ("NonFight", "Fight")
@@ -88,9 +88,7 @@ def classify_clips(spark: SparkSession, root: str) -> DataFrame:
 def _hog_frame_sequences(spark: SparkSession, root: str) -> DataFrame:
     from fraywatch.plans import frames as fplans
     windows = images.gray64(fplans.decoded_frames(spark, root).filter(F.col("error").isNull()))
-    feats = images.hog_features(windows)
-    ts = fplans.decoded_frames(spark, root).select("camera_id", "frame_id", "ts")
-    return sequences.sliding_sequences(feats.join(ts, ["camera_id", "frame_id"]), values=("hog",))
+    return sequences.sliding_sequences(materialize(images.hog_features(windows)), values=("hog",))
 
 
 def classify_hog_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +103,9 @@ def attention_pool_sequences(spark: SparkSession, root: str, seed: int = 42) ->
     from fraywatch.plans import frames as fplans
     dec = fplans.decoded_frames(spark, root).filter(F.col("error").isNull())
     thumbs = images.convert_color(dec).select(
-        "camera_id", "frame_id", images.thumbnail(F.col("gray"), F.col("height"), F.col("width"), 8).alias("thumb"))
-    framed = thumbs.join(dec.select("camera_id", "frame_id", "ts"), ["camera_id", "frame_id"])
-    seqs = sequences.sliding_sequences(framed, values=("thumb",))
+        "camera_id", "frame_id", "ts",
+        images.thumbnail(F.col("gray"), F.col("height"), F.col("width"), 8).alias("thumb"))
+    seqs = sequences.sliding_sequences(materialize(thumbs), values=("thumb",))
     w = np.random.default_rng(seed).normal(0, 1 / 8, 64)
     return seqs.select("camera_id", "frame_id", "event_time",
                        models.attention_pool(F.col("thumb_seq"), w, 0.0).alias("pooled"))

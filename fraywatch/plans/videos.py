@@ -167,7 +167,7 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.roc_auc(metrics.roc_curve(score_videos(spark, root)))
+    return metrics.roc_auc(score_videos(spark, root))
 
 
 def evaluate_video_classifier(spark: SparkSession, root: str) -> DataFrame:

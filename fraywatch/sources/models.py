@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraywatch import schemas
@@ -41,12 +41,16 @@ def _as_decimal(values) -> np.ndarray:
 def load_head(tensors: DataFrame, name: str) -> DenseHead:
     """Read head ``name`` (``dense/kernel`` and ``dense/bias``) from a model-tensor table."""
     rows = tensors.filter(F.col("model") == name)
-    total = rows.agg(F.sum(F.size("data")).alias("n"), F.count("*").alias("rows")).first()
-    if total is None or not total["rows"]:
+    # one job: the size of the whole head is checked on the executors, and the data of a head over
+    # the limit is withheld, so nothing oversized reaches the driver
+    size = F.sum(F.size("data")).over(Window.partitionBy("model"))
+    found_rows = rows.select("tensor", "shape", "classes", "input_shape", size.alias("_n"),
+                             F.when(size <= F.lit(MAX_HEAD_VALUES), F.col("data")).alias("data")).collect()
+    if not found_rows:
         raise KeyError(f"model {name!r} not found")
-    if total["n"] > MAX_HEAD_VALUES:
-        raise ValueError(f"model {name!r} has {total['n']} values, more than {MAX_HEAD_VALUES}")
-    found = {r["tensor"]: r for r in rows.collect()}
+    if found_rows[0]["_n"] > MAX_HEAD_VALUES:
+        raise ValueError(f"model {name!r} has {found_rows[0]['_n']} values, more than {MAX_HEAD_VALUES}")
+    found = {r["tensor"]: r for r in found_rows}
     k, b = found["dense/kernel"], found["dense/bias"]
     kernel = _as_decimal(k["data"]).reshape(tuple(k["shape"]))
     bias = _as_decimal(b["data"]).reshape(tuple(b["shape"]))

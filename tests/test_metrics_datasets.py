@@ -14,7 +14,7 @@ def test_accuracy_confusion_auc_example(spark):
     assert metrics.accuracy(p).collect()[0].accuracy == pytest.approx(0.6)
     cm = {(r.true_label, r.predicted): r["count"] for r in metrics.confusion_matrix(p).collect()}
     assert cm == {(0, 0): 2, (0, 1): 1, (1, 0): 1, (1, 1): 1}
-    assert metrics.roc_auc(metrics.roc_curve(p)).collect()[0].auc == pytest.approx(7 / 12)
+    assert metrics.roc_auc(p).collect()[0].auc == pytest.approx(7 / 12)
 
 
 def test_roc_curve_and_report(spark):
@@ -27,7 +27,24 @@ def test_roc_curve_and_report(spark):
     assert rep["Fight"].precision == 0.0 and rep["Fight"].recall == 0.0 and rep["Fight"].f1 == 0.0
     assert rep["NonFight"].recall == 1.0 and rep["accuracy"].support == 40
     one = spark.createDataFrame([(1, 1, 0.7)], "label int, predicted int, p_fight double")
-    assert metrics.roc_auc(metrics.roc_curve(one)).collect()[0].auc is None
+    assert metrics.roc_auc(one).collect()[0].auc is None
+
+
+def test_auc_matches_pairwise_count_and_evaluate(spark):
+    import random
+    rnd = random.Random(4)
+    rows = [(rnd.randint(0, 1), 0, rnd.choice([0.1, 0.2, 0.2, 0.5, 0.9, 0.95])) for _ in range(200)]
+    p = spark.createDataFrame(rows, "label int, predicted int, p_fight double")
+    pos = [s for y, _, s in rows if y == 1]
+    neg = [s for y, _, s in rows if y == 0]
+    want = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+    assert metrics.roc_auc(p).collect()[0].auc == pytest.approx(want)
+    ev = metrics.evaluate(p).collect()[0]
+    assert ev.auc == pytest.approx(want) and ev.n == 200
+    assert ev.accuracy == pytest.approx(metrics.accuracy(p).collect()[0].accuracy)
+    assert ev.loss == pytest.approx(metrics.cross_entropy(p).collect()[0].loss)
+    rep = {r.row: r for r in metrics.classification_report(p).collect()}
+    assert ev.macro_f1 == pytest.approx(rep["macro avg"].f1)
 
 
 def test_cross_entropy_clips(spark):
