@@ -171,10 +171,7 @@ def replay_videos_to_topic(spark: SparkSession, root: str, fps: float = 10.0,
     The records are published keyed by camera with ``ts`` and ``frame_id`` headers, each camera's
     records in ts order within its partition; the published frames are returned.
     """
-    f = vplans.files(spark, root)
-    from fraywatch.sources import videos
-    p = videos.probe_videos(videos.scan_videos(f), f)
-    frames = videos.explode_frames(p, f)
+    frames = vplans.explode_frames(spark, root)
     timed = sequences.retime_frames(frames, fps, start)
     encoded = timed.select(F.col("path").alias("camera_id"), "frame_idx", "ts", F.expr("uuid()").alias("frame_id"),
                            images.encode_rgb(F.col("pixels"), F.col("height"), F.col("width")).alias("value"))

@@ -26,31 +26,29 @@ def scan_videos(spark: SparkSession, root: str) -> DataFrame:
     return videos.scan_videos(files(spark, root))
 
 
+def listed_probed(spark: SparkSession, root: str) -> DataFrame:
+    """Listed clips with split, class, label, content and probe results; map-only, no join."""
+    return videos.probe_videos(videos.scan_videos(files(spark, root), keep_content=True))
+
+
 def probe_videos(spark: SparkSession, root: str) -> DataFrame:
     """Frame count and size of every listed clip; unreadable clips flagged."""
-    f = files(spark, root)
-    return videos.probe_videos(videos.scan_videos(f), f).drop("data_offset")
+    return listed_probed(spark, root).select("path", "readable", "n_frames", "height", "width")
 
 
 def probed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    f = files(spark, root)
-    listed = videos.scan_videos(f)
-    return listed, videos.probe_videos(listed, f)
+    p = listed_probed(spark, root)
+    return p.select("path", "split", "class_name", "label"), p.drop("content")
 
 
 def readable_with_content(spark: SparkSession, root: str) -> DataFrame:
     """Readable listed clips with label, probe results and content."""
-    f = files(spark, root)
-    listed = videos.scan_videos(f)
-    p = videos.probe_videos(listed, f).filter("readable")
-    return listed.join(p, "path").join(f.select("path", "content"), "path")
+    return listed_probed(spark, root).filter("readable")
 
 
 def explode_frames(spark: SparkSession, root: str) -> DataFrame:
     """One row per frame of every readable clip, with its RGB pixels."""
-    f = files(spark, root)
-    p = videos.probe_videos(videos.scan_videos(f), f)
-    return videos.explode_frames(p, f)
+    return videos.explode_frames(listed_probed(spark, root))
 
 
 def sample_uniform(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +112,9 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def training_clips(spark: SparkSession, root: str, min_frames: int = 16) -> DataFrame:
     """Listed training clips that open and have at least ``min_frames`` frames."""
-    listed, p = probed(spark, root)
-    ok = p.filter(F.col("readable") & (F.col("n_frames") >= min_frames)).select("path")
-    return listed.filter(F.col("split") == "train").join(ok, "path")
+    p = listed_probed(spark, root)
+    return (p.filter((F.col("split") == "train") & F.col("readable") & (F.col("n_frames") >= min_frames))
+            .select("path", "split", "class_name", "label"))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -131,14 +129,17 @@ def validation_split(spark: SparkSession, root: str) -> DataFrame:
 
 def shuffled_batches(spark: SparkSession, root: str) -> DataFrame:
     """Readable training clips in mini-batches of 8, reshuffled for each of 3 epochs."""
-    listed, p = probed(spark, root)
-    train = listed.filter(F.col("split") == "train").join(p.filter("readable").select("path"), "path")
+    p = listed_probed(spark, root)
+    train = p.filter((F.col("split") == "train") & F.col("readable")).select("path")
     return datasets.shuffled_batches(train, 8, 42, 3)
 
 
-def score_videos(spark: SparkSession, root: str) -> DataFrame:
-    """P(Fight) and predicted class of every readable labelled clip, from its mean brightness."""
+def score_videos(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """P(Fight) and predicted class of every readable labelled clip (of ``split`` when given), from
+    its mean brightness."""
     r = readable_with_content(spark, root)
+    if split is not None:
+        r = r.filter(F.col("split") == split)
     head = load_head(read_table(spark, root, "model_tensors"), INTENSITY_HEAD)
     m = clips.clip_intensity("content", "data_offset")
     scored = scoring.score_features(spark, r.withColumn("features", F.array(m)), F.col("features"), head,
@@ -172,5 +173,4 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_video_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Held-out evaluation on the validation split: size, accuracy, loss, ROC area, macro F1."""
-    val = scan_videos(spark, root).filter(F.col("split") == "val").select("path")
-    return metrics.evaluate(score_videos(spark, root).join(val, "path"))
+    return metrics.evaluate(score_videos(spark, root, split="val"))

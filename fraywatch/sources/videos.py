@@ -30,10 +30,12 @@ def read_corpus(spark: SparkSession, root: str, extensions=VIDEO_EXTENSIONS) ->
             .option("pathGlobFilter", glob).load(root))
 
 
-def scan_videos(files: DataFrame, extensions=VIDEO_EXTENSIONS, classes=CLASSES) -> DataFrame:
+def scan_videos(files: DataFrame, extensions=VIDEO_EXTENSIONS, classes=CLASSES, keep_content: bool = False) -> DataFrame:
     """``path, split, class_name, label`` for clip files whose parent directory names a class.
 
-    The split is the directory above the class directory.  Content is not opened.
+    The split is the directory above the class directory.  Content is not opened; with
+    ``keep_content`` it is carried along, so that probing and frame extraction need no join back
+    to the file table (a filter and a projection, no shuffle of the clip bytes).
     """
     ext = F.regexp_extract("path", r"\.([^./]*)$", 1)
     parts = F.split("path", "/")
@@ -41,8 +43,9 @@ def scan_videos(files: DataFrame, extensions=VIDEO_EXTENSIONS, classes=CLASSES)
     class_name = F.when(n >= 3, F.element_at(parts, -2))
     split = F.when(n >= 3, F.element_at(parts, -3))
     label = F.array_position(F.array(*[F.lit(c) for c in classes]), class_name).cast("int") - 1
+    extra = ["content"] if keep_content else []
     return (files.select("path", split.alias("split"), class_name.alias("class_name"), label.alias("label"),
-                         ext.alias("_ext"))
+                         *extra, ext.alias("_ext"))
             .filter(F.col("_ext").isin(*extensions) & (F.col("label") >= 0))
             .drop("_ext"))
 
@@ -68,20 +71,27 @@ def _probe_udf(content: pd.Series) -> pd.DataFrame:
     }).astype({"height": "Int32", "width": "Int32", "data_offset": "Int32", "n_frames": "int32"})
 
 
-def probe_videos(listed: DataFrame, files: DataFrame) -> DataFrame:
-    """``path, readable, n_frames, height, width`` (plus ``data_offset``) for every listed clip."""
-    joined = listed.join(files.select("path", "content"), "path")
-    return joined.select("path", _probe_udf("content").alias("_p")).select(
-        "path", "_p.readable", "_p.n_frames", "_p.height", "_p.width", "_p.data_offset")
+def probe_videos(listed: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Add ``readable, n_frames, height, width, data_offset`` to every listed clip.
+
+    ``listed`` carries ``content`` (see ``scan_videos(keep_content=True)``); a separate ``files``
+    table is joined on ``path`` only when it does not.
+    """
+    if "content" not in listed.columns:
+        listed = listed.join(files.select("path", "content"), "path")
+    return listed.withColumn("_p", _probe_udf("content")).select(
+        *listed.columns, "_p.readable", "_p.n_frames", "_p.height", "_p.width", "_p.data_offset")
 
 
-def explode_frames(probed: DataFrame, files: DataFrame, indices: DataFrame | None = None) -> DataFrame:
+def explode_frames(probed: DataFrame, files: DataFrame | None = None, indices: DataFrame | None = None) -> DataFrame:
     """One row per frame of each readable clip: ``path, frame_idx, height, width, pixels`` (RGB bytes).
 
     With ``indices`` (``path, frame_idx`` rows) only the listed frames are returned, once each.
     Frames are sliced from the payload with native ``substring`` on binary, so no Python runs.
     """
-    ok = probed.filter("readable").join(files.select("path", "content"), "path")
+    ok = probed.filter("readable")
+    if "content" not in ok.columns:
+        ok = ok.join(files.select("path", "content"), "path")
     if indices is None:
         idx = ok.select("*", F.explode(F.sequence(F.lit(0), F.col("n_frames") - 1)).alias("frame_idx"))
         idx = idx.filter(F.col("n_frames") > 0)

@@ -47,8 +47,7 @@ def test_scan_probe_explode(spark):
 def test_assemble_shift_pool(spark):
     files, a, _ = _corpus(spark)
     listed = videos.scan_videos(files)
-    p = videos.probe_videos(listed, files).filter("readable")
-    r = listed.join(p, "path").join(files.select("path", "content"), "path")
+    r = videos.probe_videos(videos.scan_videos(files, keep_content=True)).filter("readable")
     asm = {x.path: x for x in clips.assemble_clips(r, clips.uniform_indices(F.col("n_frames"))).collect()}
     assert "/r/train/NonFight/d.webm" not in asm  # 12 frames: skipped
     clip = asm["/r/train/Fight/a.avi"]
