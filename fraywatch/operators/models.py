@@ -67,8 +67,27 @@ def classify_clip_embeddings(spark: SparkSession, seq: Column, params: dict, cha
     return _score(seq)
 
 
-def embed_clip_frames(spark: SparkSession, clip: Column, frames: Column, params: dict, size: int = 112) -> Column:
-    """``array<array<double>>``: per frame of a flat ``(T, 3, size, size)`` clip, the backbone embedding."""
+_ONNX_SESSIONS: dict = {}
+
+
+def _onnx_embed(path: str, frames: np.ndarray) -> np.ndarray:
+    """Run an ONNX backbone (input N×3×H×W float32) once loaded per worker; average its output over space."""
+    import onnxruntime
+    sess = _ONNX_SESSIONS.get(path)
+    if sess is None:
+        sess = _ONNX_SESSIONS[path] = onnxruntime.InferenceSession(path, providers=["CPUExecutionProvider"])
+    name = sess.get_inputs()[0].name
+    out = sess.run(None, {name: frames.astype(np.float32)})[0]
+    return out.reshape(out.shape[0], out.shape[1], -1).mean(axis=2) if out.ndim > 2 else out
+
+
+def embed_clip_frames(spark: SparkSession, clip: Column, frames: Column, params, size: int = 112) -> Column:
+    """``array<array<double>>``: per frame of a flat ``(T, 3, size, size)`` clip, the backbone embedding.
+
+    ``params`` is either a parameter dict for the built-in projection backbone or the path of an
+    ONNX image backbone on storage every executor can read; the ONNX session is created once per
+    Python worker and reused across batches.
+    """
     bc = spark.sparkContext.broadcast(params)
 
     @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
@@ -80,7 +99,8 @@ def embed_clip_frames(spark: SparkSession, clip: Column, frames: Column, params:
                 out.append(None)
                 continue
             x = np.asarray(c.iloc[i], dtype=np.float64).reshape(int(t.iloc[i]), 3, size, size)
-            out.append(list(nn.backbone(x, p)))
+            emb = _onnx_embed(p, x) if isinstance(p, str) else nn.backbone(x, p)
+            out.append(list(emb))
         return pd.Series(out, dtype=object)
 
     return _embed(clip, frames)

@@ -84,11 +84,12 @@ def alert_confidence_quantiles(alerts: DataFrame, label: str = "Fight", accuracy
 def camera_frame_stats(frame_records: DataFrame, lateness_ms: int = 5000) -> DataFrame:
     """Per camera: messages, valid, rejected, repeats, undecodable and late frames, capture range.
 
-    One pass classifies the distinct messages; only kept frames are checked for decodability.
+    Distinct messages are counted on narrow columns; only the kept copy of each frame is decoded.
     """
-    msgs = records.distinct_messages(records.classify_frame_messages(frame_records))
-    valid = msgs.filter(F.col("reason").isNull())
-    kept = (valid.groupBy("camera_id", "frame_id")
+    classified = records.classify_frame_messages(frame_records)
+    # message counts need only narrow columns; the payload is carried only for each frame's kept copy
+    msgs = classified.select(*records.MESSAGE_ID, "camera_id", "reason").dropDuplicates(records.MESSAGE_ID)
+    kept = (classified.filter(F.col("reason").isNull()).groupBy("camera_id", "frame_id")
             .agg(F.min(F.struct("partition", "offset", "topic", "ts", "record_ts", "payload")).alias("m"))
             .select("camera_id", "frame_id", "m.partition", "m.offset", "m.topic", "m.ts", "m.record_ts", "m.payload"))
     late_us = F.unix_micros("record_ts") - F.unix_micros("ts")
