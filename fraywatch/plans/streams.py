@@ -65,10 +65,11 @@ def ingest_frame_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decodable_frames_index(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write and return ``camera_id, frame_id, ts`` of every decodable frame (the clip cutter's index)."""
+    """Write and return ``camera_id, frame_id, ts`` of every decodable frame (the clip cutter's index),
+    partitioned by capture hour so that alert batches read only the hours they need."""
     frames = records.parse_frame_records(read_table(spark, root, "frame_records"))
     ok = frames.filter(images.is_image(F.col("payload"))).select("camera_id", "frame_id", "ts")
-    ok.write.mode("overwrite").parquet(path)
+    ok.withColumn("ts_hour", F.date_trunc("hour", "ts")).write.mode("overwrite").partitionBy("ts_hour").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -237,10 +237,12 @@ def landed_frames(spark: SparkSession, out: str) -> DataFrame:
 def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> StreamingQuery:
     """The alert consumer: parse, dead-letter failures, cut clips from ``frames``, store documents.
 
-    ``frames`` is the decodable-frames index (``camera_id, frame_id, ts``), a static table.  Per
-    batch: dead letters → ``<out>/dead_letters``; one document per parsed alert →
-    ``<out>/highlights``; each clip's frame ids → ``<out>/clips`` keyed by ``clip_path``.  Dead
-    letters count as processed: the checkpoint moves past them like any other message.
+    ``frames`` is the decodable-frames index (``camera_id, frame_id, ts``), a static table; when
+    it is partitioned by ``ts_hour`` (capture hour), each batch reads only the hours its alerts'
+    clips touch, so the cost of a batch follows its alerts, not the whole index.  Per batch: dead
+    letters → ``<out>/dead_letters``; one document per parsed alert → ``<out>/highlights``; each
+    clip's frame ids → ``<out>/clips`` keyed by ``clip_path``.  Dead letters count as processed: the
+    checkpoint moves past them like any other message.
     """
     def consume(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -251,7 +253,15 @@ def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> St
             ok = parsed.filter(F.col("reason").isNull()).select(
                 "partition", "offset", "camera_id", "event_time_ms", "event_time", "label", "confidence")
             ok.persist()
-            clips = highlights.cut_clips(ok, frames)
+            index = frames
+            if "ts_hour" in frames.columns:
+                span = F.sequence(F.date_trunc("hour", F.col("event_time") - F.expr("INTERVAL 2 SECONDS")),
+                                  F.date_trunc("hour", F.col("event_time") + F.expr("INTERVAL 2 SECONDS")),
+                                  F.expr("INTERVAL 1 HOUR"))
+                hours = [r[0] for r in ok.filter(F.col("event_time").isNotNull())
+                         .select(F.explode(span).alias("h")).distinct().collect()]
+                index = frames.filter(F.col("ts_hour").isin(hours))
+            clips = highlights.cut_clips(ok, index)
             plans = highlights.plan_highlights(ok)
             docs = highlights.highlight_docs(ok, clips, plans)
             _write_batch(docs, run.path("highlights"), batch_id)
