@@ -49,10 +49,10 @@ def hog_batch(images: np.ndarray, window: int = WINDOW, block: int = BLOCK, stri
     frac = (pos - lo).astype(np.float32)
     b0 = lo.astype(np.int64) % bins
     b1 = (b0 + 1) % bins
-    votes = np.zeros((n, window, window, bins), dtype=np.float32)
-    idx_n, idx_y, idx_x = np.indices((n, window, window), sparse=False)
-    np.add.at(votes, (idx_n, idx_y, idx_x, b0), mag * (1.0 - frac))
-    np.add.at(votes, (idx_n, idx_y, idx_x, b1), mag * frac)
+    # each pixel votes into its two nearest bins: a one-hot comparison against the bin numbers
+    ids = np.arange(bins)
+    votes = ((b0[..., None] == ids) * (mag * (1.0 - frac))[..., None]
+             + (b1[..., None] == ids) * (mag * frac)[..., None]).astype(np.float32)
     gauss = _gaussian(block)[None, :, :, None]
     per_side = (window - block) // stride + 1
     cells = block // cell

@@ -107,13 +107,41 @@ def _mean_udf(pixels: pd.Series) -> pd.Series:
     return pd.Series(out).where(~np.isnan(out), None)
 
 
+@F.pandas_udf(T.DoubleType())
+def _payload_mean_udf(payload: pd.Series) -> pd.Series:
+    out = []
+    for v in payload:
+        r = _decode_one(v)
+        if r is None:
+            out.append(None)
+            continue
+        a = np.frombuffer(r[3], dtype=np.uint8)
+        out.append(int(a.sum(dtype=np.int64)) * 100.0 / (255.0 * a.size))
+    return pd.Series(out, dtype=object).astype("float64")
+
+
+def payload_intensity(payload: Column) -> Column:
+    """Brightness (0–100) straight from an encoded image column, null when it does not decode.
+
+    Decoding and averaging in one Python pass, so the pixels never travel back to the JVM.
+    """
+    return _payload_mean_udf(payload)
+
+
 def mean_intensity(pixels: Column) -> Column:
     """Mean of all samples of a pixel column × 100 / 255."""
     return _mean_udf(pixels)
 
 
 def frame_intensity(decoded: DataFrame) -> DataFrame:
-    """Brightness feature on a 0–100 scale: mean of all samples × 100 / 255, per decodable frame."""
+    """Brightness feature on a 0–100 scale: mean of all samples × 100 / 255, per decodable frame.
+
+    Takes decoded frames (``pixels``) or still-encoded ones (``payload``); the latter decode and
+    average in one pass.
+    """
+    if "pixels" not in decoded.columns:
+        feats = decoded.select("camera_id", "frame_id", "ts", payload_intensity(F.col("payload")).alias("intensity"))
+        return feats.filter(F.col("intensity").isNotNull())
     return (decoded.filter(F.col("error").isNull())
             .select("camera_id", "frame_id", "ts", _mean_udf("pixels").alias("intensity")))
 

@@ -36,7 +36,7 @@ def decode_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def frame_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Mean brightness (0–100) of every decodable frame: the detector's stand-in feature."""
-    return images.frame_intensity(decoded_frames(spark, root))
+    return images.frame_intensity(valid_frames(spark, root).select("camera_id", "frame_id", "ts", "payload"))
 
 
 def convert_color(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +87,8 @@ def filter_valid_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def intensity_sequences(spark: SparkSession, root: str, frames: DataFrame | None = None) -> DataFrame:
-    feats = frames if frames is not None else images.frame_intensity(decoded_frames(spark, root))
+    feats = frames if frames is not None else images.frame_intensity(
+        valid_frames(spark, root).select("camera_id", "frame_id", "ts", "payload"))
     seqs = sequences.sliding_sequences(materialize(feats), length=16, values=("intensity",))
     total = F.aggregate("intensity_seq", F.lit(0.0), lambda a, x: a + x)
     return seqs.withColumn("features", F.array(F.try_divide(total, F.size("intensity_seq"))))
@@ -103,7 +104,7 @@ def score_sequences(spark: SparkSession, root: str) -> DataFrame:
 def detect_fights_batch(spark: SparkSession, root: str) -> DataFrame:
     """The detector over the landed frame table: on-time frames → windows → scores → Fight alerts."""
     frames = records.on_time(valid_frames(spark, root)).select("camera_id", "frame_id", "ts", "payload")
-    feats = images.frame_intensity(images.decode_frames(frames))
+    feats = images.frame_intensity(frames)
     head = load_head(read_table(spark, root, "model_tensors"), INTENSITY_HEAD)
     scored = scoring.score_features(spark, intensity_sequences(spark, root, feats), F.col("features"), head)
     alerts = records.filter_alerts(scored, "Fight", 0.6)

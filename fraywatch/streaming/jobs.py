@@ -37,6 +37,8 @@ class Run:
     max_files_per_trigger: int | None = None
     trigger: str = "2 seconds"
     available_now: bool = False
+    # optional real sinks, each {"format": ..., "options": {...}}: "alert_topic" (e.g. Kafka with a
+    # "topic" option), "highlights" (e.g. a document store), "dead_letters" (e.g. the dead-letter topic)
     extra: dict = field(default_factory=dict)
 
     def path(self, name: str) -> str:
@@ -72,6 +74,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _publish(df: DataFrame, target: dict | None, path: str, batch_id: int) -> None:
+    """Write one batch to a configured sink (``{"format": ..., "options": {...}}``, e.g. Kafka or a
+    document store), appending; without one, to ``path/batch_id=<n>`` as Parquet."""
+    if target:
+        df.write.format(target["format"]).options(**target.get("options", {})).mode("append").save()
+    else:
+        _write_batch(df, path, batch_id)
+
+
 # ----------------------------------------------------------------------------------------------
 # Sequences and the detector
 
@@ -108,7 +119,7 @@ def _alert_sinks(run: Run, jdbc: dict | None):
         batch.persist()
         try:
             _write_batch(batch, alerts_path, batch_id)
-            _write_batch(records.to_alert_records(batch), topic_path, batch_id)
+            _publish(records.to_alert_records(batch), run.extra.get("alert_topic"), topic_path, batch_id)
             table_rows = batch.select("camera_id", "event_time", F.col("confidence").alias("probability"))
             if jdbc:
                 table_rows.write.jdbc(jdbc["url"], jdbc.get("table", "fight_events"), mode="append",
@@ -134,8 +145,8 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     value; Kafka when ``run.kafka_options`` names a broker, else ``<out>/alert_topic``) and the alert
     table (JDBC when ``jdbc`` is given, else ``<out>/alert_table``).
     """
-    decoded = _on_time_decoded(spark, run, lateness_ms).filter(F.col("error").isNull())
     if features == "hog":
+        decoded = _on_time_decoded(spark, run, lateness_ms).filter(F.col("error").isNull())
         gray = decoded.select("camera_id", "frame_id", "ts", "record_ts",
                               images.gray_pixels(F.col("pixels"), F.col("height"), F.col("width"),
                                                  F.col("channels")).alias("gray"), "height", "width")
@@ -144,8 +155,12 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
         feats = images.hog_features(small).select("camera_id", "frame_id", "ts", "record_ts",
                                                   F.col("hog").cast("array<double>").alias("values"))
     else:
-        feats = decoded.select("camera_id", "frame_id", "ts", "record_ts",
-                               F.array(images.mean_intensity(F.col("pixels"))).alias("values"))
+        msgs = records.classify_frame_messages(_frames_stream(spark, run))
+        valid = records.on_time(msgs.filter(F.col("reason").isNull()), lateness_ms)
+        feats = (valid.select("camera_id", "frame_id", "ts", "record_ts",
+                              images.payload_intensity(F.col("payload")).alias("_m"))
+                 .filter(F.col("_m").isNotNull())
+                 .select("camera_id", "frame_id", "ts", "record_ts", F.array("_m").alias("values")))
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = seqstream.stream_sequences(feats, control, length, lateness_ms)
     with_feat = seqs.select("camera_id", "frame_id", "event_time",
@@ -248,8 +263,8 @@ def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> St
         batch.persist()
         try:
             parsed = records.classify_alert_messages(records.distinct_messages(batch))
-            _write_batch(parsed.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
-                         run.path("dead_letters"), batch_id)
+            _publish(parsed.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
+                     run.extra.get("dead_letters"), run.path("dead_letters"), batch_id)
             ok = parsed.filter(F.col("reason").isNull()).select(
                 "partition", "offset", "camera_id", "event_time_ms", "event_time", "label", "confidence")
             ok.persist()
@@ -265,6 +280,8 @@ def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> St
             plans = highlights.plan_highlights(ok)
             docs = highlights.highlight_docs(ok, clips, plans)
             _write_batch(docs, run.path("highlights"), batch_id)
+            if run.extra.get("highlights"):
+                _publish(docs, run.extra["highlights"], run.path("highlights"), batch_id)
             stored = (clips.filter(F.col("n_frames") > 0).join(plans.select("partition", "offset", "clip_path"),
                                                                 ["partition", "offset"])
                       .select("clip_path", "partition", "offset", "camera_id", "frame_ids"))

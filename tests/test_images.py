@@ -1,3 +1,4 @@
+import math
 import struct
 import zlib
 
@@ -123,3 +124,37 @@ def test_npy_probe_rejects_damaged_clips():
     buf = io.BytesIO()
     np.save(buf, np.zeros((3, 2, 2), np.uint8))
     assert npy.clip_shape(buf.getvalue()) is None
+
+
+def _hog_loop(img):
+    """Gradient histograms with plain loops, as a second statement of the method for one window."""
+    img = img.astype(np.float64)
+    h, w = img.shape
+    p = np.pad(img, 1, mode="edge")
+    votes = np.zeros((h, w, 9))
+    for y in range(h):
+        for x in range(w):
+            gx = p[y + 1, x + 2] - p[y + 1, x]
+            gy = p[y + 2, x + 1] - p[y, x + 1]
+            mag = math.hypot(gx, gy)
+            pos = (math.degrees(math.atan2(gy, gx)) % 180.0) / 20.0 - 0.5
+            lo = math.floor(pos)
+            frac = pos - lo
+            votes[y, x, lo % 9] += mag * (1 - frac)
+            votes[y, x, (lo + 1) % 9] += mag * frac
+    c = 7.5
+    g = np.array([[math.exp(-((i - c) ** 2 + (j - c) ** 2) / 128.0) for j in range(16)] for i in range(16)])
+    out = []
+    for by in range(7):
+        for bx in range(7):
+            blk = votes[by * 8:by * 8 + 16, bx * 8:bx * 8 + 16] * g[:, :, None]
+            hist = np.concatenate([blk[cy * 8:cy * 8 + 8, cx * 8:cx * 8 + 8].sum(axis=(0, 1))
+                                   for cy in range(2) for cx in range(2)])
+            hist = np.minimum(hist / (np.linalg.norm(hist) + 1e-6), 0.2)
+            out.append(hist / (np.linalg.norm(hist) + 1e-6))
+    return np.concatenate(out)
+
+
+def test_hog_equals_loop_version():
+    img = np.random.default_rng(11).integers(0, 256, (64, 64), dtype=np.uint8)
+    assert np.allclose(hog.hog_batch(img[None])[0], _hog_loop(img), atol=1e-5)
