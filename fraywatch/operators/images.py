@@ -68,6 +68,33 @@ def is_image(payload: Column) -> Column:
     return _is_image_udf(payload)
 
 
+_SHAPE = T.StructType([f for f in schemas.IMAGE.fields if f.name != "pixels"])
+
+
+@F.pandas_udf(_SHAPE)
+def _shape_udf(payload: pd.Series) -> pd.DataFrame:
+    rows = [_decode_one(v) for v in payload]
+    return pd.DataFrame({
+        "height": [r[0] if r else None for r in rows],
+        "width": [r[1] if r else None for r in rows],
+        "channels": [r[2] if r else None for r in rows],
+        "error": [None if r else UNDECODABLE for r in rows],
+    }).astype({"height": "Int32", "width": "Int32", "channels": "Int32"})
+
+
+def image_shape(payload: Column) -> Column:
+    """Struct ``height, width, channels, error`` of an encoded image column: the payload is fully
+    decoded (so damage is found) but the pixels are not shipped back."""
+    return _shape_udf(payload)
+
+
+def probe_frames(frames: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Like :func:`decode_frames` without the ``pixels`` column."""
+    keep = [c for c in frames.columns if c != payload_col]
+    return (frames.select(*keep, image_shape(F.col(payload_col)).alias("_img"))
+            .select(*keep, "_img.height", "_img.width", "_img.channels", "_img.error"))
+
+
 def decode_image(payload: Column) -> Column:
     """Struct ``height, width, channels, pixels, error`` of an encoded image column."""
     return _decode_udf(payload)

@@ -28,6 +28,12 @@ def decoded_frames(spark: SparkSession, root: str) -> DataFrame:
     return images.decode_frames(frames)
 
 
+def probed_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Validated frames with image dimensions and the decode error flag, without the pixels."""
+    frames = valid_frames(spark, root).select("camera_id", "frame_id", "ts", "payload")
+    return images.probe_frames(frames)
+
+
 def decode_frames(spark: SparkSession, root: str) -> DataFrame:
     """Each valid frame's pixels and dimensions, or ``error = 'undecodable'``."""
     return decoded_frames(spark, root).select("camera_id", "frame_id", "ts", "height", "width", "channels",
@@ -62,7 +68,7 @@ def encode_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_missing_frames(spark: SparkSession, root: str) -> DataFrame:
     """For every frame, the frame whose pixels stand in for it (itself, or the last decodable one)."""
-    flags = materialize(decoded_frames(spark, root).select("camera_id", "frame_id", "ts", "error"))
+    flags = materialize(probed_frames(spark, root).select("camera_id", "frame_id", "ts", "error"))
     return sequences.fill_missing_frames(flags)
 
 
@@ -73,13 +79,13 @@ def camera_frame_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every 16-frame window per camera over decodable frames in capture order."""
-    ok = decoded_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
+    ok = probed_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
     return sequences.sliding_sequences(materialize(ok), length=16)
 
 
 def filter_valid_sequences(spark: SparkSession, root: str) -> DataFrame:
     """16-frame windows whose frames share one vector width (no resolution change inside)."""
-    ok = (decoded_frames(spark, root).filter(F.col("error").isNull())
+    ok = (probed_frames(spark, root).filter(F.col("error").isNull())
           .select("camera_id", "frame_id", "ts",
                   (F.col("height") * F.col("width") * F.col("channels")).alias("width")))
     seqs = sequences.sliding_sequences(materialize(ok), length=16, values=("width",))
@@ -118,14 +124,14 @@ def late_frames(spark: SparkSession, root: str) -> DataFrame:
 def cut_clips(spark: SparkSession, root: str) -> DataFrame:
     """Each alert's 4-second highlight: its camera's decodable frames from 2 s before to 2 s after."""
     alerts = records.parse_alert_records(alert_topic(spark, root))
-    frames = decoded_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
+    frames = probed_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
     return highlights.cut_clips(alerts, frames)
 
 
 def highlight_documents(spark: SparkSession, root: str) -> DataFrame:
     """One highlight document per parsed alert, with the clip path when frames were found."""
     alerts = records.parse_alert_records(alert_topic(spark, root))
-    frames = decoded_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
+    frames = probed_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
     return highlights.highlight_docs(alerts, highlights.cut_clips(alerts, frames), highlights.plan_highlights(alerts))
 
 
@@ -141,7 +147,7 @@ def stream_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def camera_status(spark: SparkSession, root: str) -> DataFrame:
     """Per camera: the latest frame and FIGHT (with confidence) or Normal."""
-    frames = decoded_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
+    frames = probed_frames(spark, root).filter(F.col("error").isNull()).select("camera_id", "frame_id", "ts")
     return monitor.camera_status(frames, records.parse_alert_records(alert_topic(spark, root)))
 
 

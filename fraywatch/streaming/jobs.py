@@ -87,11 +87,13 @@ def _publish(df: DataFrame, target: dict | None, path: str, batch_id: int) -> No
 # Sequences and the detector
 
 
-def _on_time_decoded(spark: SparkSession, run: Run, lateness_ms: int) -> DataFrame:
-    """Valid, on-time frames of the stream with their decoded image; undecodable frames kept."""
+def _on_time_decoded(spark: SparkSession, run: Run, lateness_ms: int, pixels: bool = True) -> DataFrame:
+    """Valid, on-time frames of the stream with their decoded image (or only its shape and error
+    flag when ``pixels`` is false); undecodable frames kept."""
     msgs = records.classify_frame_messages(_frames_stream(spark, run))
     valid = records.on_time(msgs.filter(F.col("reason").isNull()), lateness_ms)
-    return images.decode_frames(valid.select("camera_id", "frame_id", "ts", "record_ts", "payload"))
+    frames = valid.select("camera_id", "frame_id", "ts", "record_ts", "payload")
+    return images.decode_frames(frames) if pixels else images.probe_frames(frames)
 
 
 def sliding_sequences_stream(spark: SparkSession, run: Run, length: int = 16, lateness_ms: int = 5000,
@@ -100,7 +102,7 @@ def sliding_sequences_stream(spark: SparkSession, run: Run, length: int = 16, la
 
     With ``flush`` the input is treated as finished after this run: waiting frames are released.
     """
-    decoded = _on_time_decoded(spark, run, lateness_ms).filter(F.col("error").isNull())
+    decoded = _on_time_decoded(spark, run, lateness_ms, pixels=False).filter(F.col("error").isNull())
     frames = decoded.withColumn("values", F.array().cast("array<double>"))
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = seqstream.stream_sequences(frames, control, length, lateness_ms).drop("values_seq")
@@ -360,7 +362,7 @@ def monitor_stream(spark: SparkSession, frames_run: Run, alerts_source: str, hol
         try:
             fr = batch.filter(F.col("kind") == "frame").select(*topic_cols)
             msgs = records.classify_frame_messages(fr).filter(F.col("reason").isNull())
-            dec = images.decode_frames(msgs.select("camera_id", "frame_id", "ts", "payload")).filter(
+            dec = images.probe_frames(msgs.select("camera_id", "frame_id", "ts", "payload")).filter(
                 F.col("error").isNull())
             al = batch.filter(F.col("kind") == "alert").select(*[c for c in topic_cols if c != "headers"])
             parsed = records.parse_alert_records(al, keep_record_time=True)
