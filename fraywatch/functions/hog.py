@@ -49,10 +49,11 @@ def hog_batch(images: np.ndarray, window: int = WINDOW, block: int = BLOCK, stri
     frac = (pos - lo).astype(np.float32)
     b0 = lo.astype(np.int64) % bins
     b1 = (b0 + 1) % bins
-    # each pixel votes into its two nearest bins: a one-hot comparison against the bin numbers
-    ids = np.arange(bins)
-    votes = ((b0[..., None] == ids) * (mag * (1.0 - frac))[..., None]
-             + (b1[..., None] == ids) * (mag * frac)[..., None]).astype(np.float32)
+    # each pixel votes into its two nearest bins; bincount adds the votes by flat (pixel, bin) index
+    base = np.arange(b0.size) * bins
+    flat = np.bincount(base + b0.ravel(), weights=(mag * (1.0 - frac)).ravel(), minlength=b0.size * bins)
+    flat += np.bincount(base + b1.ravel(), weights=(mag * frac).ravel(), minlength=b0.size * bins)
+    votes = flat.reshape(b0.shape + (bins,)).astype(np.float32)
     gauss = _gaussian(block)[None, :, :, None]
     per_side = (window - block) // stride + 1
     cells = block // cell
