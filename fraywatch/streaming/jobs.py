@@ -70,6 +70,23 @@ def _alerts_stream(spark: SparkSession, run: Run) -> DataFrame:
                               max_files_per_trigger=run.max_files_per_trigger)
 
 
+def _run_with_flush(spark: SparkSession, writer, run: Run, name: str, control_dir: str, flush: bool) -> StreamingQuery:
+    """Run a query that keeps per-camera windows; with ``flush`` end the input afterwards.
+
+    A bounded replay without a rate limit reads all its input in the first micro-batch, so the
+    end-of-input markers can be in place before it starts (they only take effect from the second
+    batch on).  Otherwise the query runs first and is started once more after the markers.
+    """
+    single_pass = flush and run.available_now and run.max_files_per_trigger is None and run.kafka_options is None
+    if single_pass:
+        seqstream.flush(spark, control_dir)
+    query = _finish(_start(writer, run, name), run)
+    if flush and run.available_now and not single_pass:
+        seqstream.flush(spark, control_dir)
+        query = _finish(_start(writer, run, name), run)
+    return query
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -107,11 +124,7 @@ def sliding_sequences_stream(spark: SparkSession, run: Run, length: int = 16, la
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = seqstream.stream_sequences(frames, control, length, lateness_ms).drop("values_seq")
     writer = seqs.writeStream.format("parquet").option("path", run.path("sequences")).outputMode("append")
-    query = _finish(_start(writer, run, "sequences"), run)
-    if flush and run.available_now:
-        seqstream.flush(spark, run.path("_control"))
-        query = _finish(_start(writer, run, "sequences"), run)
-    return query
+    return _run_with_flush(spark, writer, run, "sequences", run.path("_control"), flush)
 
 
 def _alert_sinks(run: Run, jdbc: dict | None):
@@ -177,11 +190,7 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
         sink(alerts, batch_id)
 
     writer = with_feat.writeStream.foreachBatch(score_and_publish)
-    query = _finish(_start(writer, run, "detector"), run)
-    if flush and run.available_now:
-        seqstream.flush(spark, run.path("_control"))
-        query = _finish(_start(writer, run, "detector"), run)
-    return query
+    return _run_with_flush(spark, writer, run, "detector", run.path("_control"), flush)
 
 
 # ----------------------------------------------------------------------------------------------
