@@ -17,6 +17,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     without the setting gets a fresh private folder, so tests and laptops work unconfigured.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)  # DataFrame.checkpoint() reads the context's setting
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
