@@ -7,7 +7,6 @@ Parquet.  Each job returns a lazily planned DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraywatch.operators import highlights, records
 from fraywatch.session import read_table

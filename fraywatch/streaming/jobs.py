@@ -147,6 +147,28 @@ def _alert_sinks(run: Run, jdbc: dict | None):
     return sink
 
 
+def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000) -> StreamingQuery:
+    """Frames the detector does not use, with one reason each, appended to ``<out>/quarantine``.
+
+    Reasons: the validation reasons of :func:`fraywatch.operators.records.classify_frame_messages`,
+    ``late`` (more than ``lateness_ms`` after capture) and ``undecodable``.  Stateless, so it runs as
+    its own query beside the detector, with its own checkpoint.
+    """
+    raw = (_frames_stream(spark, run).withWatermark("timestamp", "10 minutes")
+           .dropDuplicatesWithinWatermark(records.MESSAGE_ID))  # landing copies are one message
+    msgs = records.classify_frame_messages(raw)
+    late_us = F.unix_micros("record_ts") - F.unix_micros("ts")
+    shape = F.when(F.col("reason").isNull() & (late_us <= F.lit(lateness_ms * 1000)),
+                   images.image_shape(F.col("payload"))["error"])
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(late_us > F.lit(lateness_ms * 1000), F.lit("late"))
+              .otherwise(shape))
+    out = msgs.select("partition", "offset", "camera_id", "frame_id", reason.alias("reason"))
+    writer = (out.filter(F.col("reason").isNotNull()).writeStream.format("parquet")
+              .option("path", run.path("quarantine")).outputMode("append"))
+    return _finish(_start(writer, run, "quarantine"), run)
+
+
 def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length: int = 16, lateness_ms: int = 5000,
                          threshold: float = 0.6, jdbc: dict | None = None, flush: bool = False,
                          features: str = "intensity") -> StreamingQuery:
@@ -190,6 +212,8 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
         sink(alerts, batch_id)
 
     writer = with_feat.writeStream.foreachBatch(score_and_publish)
+    if run.extra.get("quarantine", True):
+        quarantine_stream(spark, run, lateness_ms)
     return _run_with_flush(spark, writer, run, "detector", run.path("_control"), flush)
 
 
@@ -211,27 +235,29 @@ def ingest_frames_stream(spark: SparkSession, run: Run) -> StreamingQuery:
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            msgs = records.classify_frame_messages(batch)
-            bad = (msgs.filter(F.col("reason").isNotNull())
-                   .select("partition", "offset", "camera_id", "reason").dropDuplicates(["partition", "offset"]))
-            _write_batch(bad, quarantine_path, batch_id)
+            msgs = (records.classify_frame_messages(batch)
+                    .dropDuplicates(records.MESSAGE_ID))  # landing copies of one message are one message
+            msgs.persist()
             first = (msgs.filter(F.col("reason").isNull()).groupBy("camera_id", "frame_id")
                      .agg(F.min(F.struct("partition", "offset", "ts", "record_ts", "payload")).alias("m"))
                      .select("camera_id", "frame_id", "m.*")
                      .withColumn("ts_hour", F.date_trunc("hour", "ts")))
             first.persist()
             hours = [r[0] for r in first.select("ts_hour").distinct().collect()]
-            new = first
             existing = _landed(spark, frames_path, hours, batch_id)
+            new = first
             if existing is not None:
-                dup = existing.select("camera_id", "frame_id", "partition", "offset", "batch_id")
-                new = first.join(dup.select("camera_id", "frame_id"), ["camera_id", "frame_id"], "left_anti")
-                repeats = first.join(dup.select("camera_id", "frame_id"), ["camera_id", "frame_id"], "left_semi")
-                _write_batch(repeats.select("partition", "offset", "camera_id", F.lit("repeat").alias("reason")),
-                             run.path("quarantine_repeats"), batch_id)
+                new = first.join(existing.select("camera_id", "frame_id"), ["camera_id", "frame_id"], "left_anti")
+            kept = new.select("partition", "offset")
+            # rejects: invalid messages, and valid ones that are not the kept copy of their frame
+            invalid = msgs.filter(F.col("reason").isNotNull()).select("partition", "offset", "camera_id", "reason")
+            repeats = (msgs.filter(F.col("reason").isNull()).join(kept, ["partition", "offset"], "left_anti")
+                       .select("partition", "offset", "camera_id", F.lit("repeat").alias("reason")))
+            _write_batch(invalid.unionByName(repeats), quarantine_path, batch_id)
             (new.write.mode("overwrite").partitionBy("ts_hour")
              .parquet(f"{frames_path}/batch_id={batch_id}"))
             first.unpersist()
+            msgs.unpersist()
         finally:
             batch.unpersist()
 

@@ -79,3 +79,20 @@ def test_handle_alerts_documents(spark, odd):
     assert set(docs) == set(plans)
     for k, d in docs.items():
         assert d.clip_path == (plans[k] if clips[k] > 0 else None)
+
+
+def test_detector_quarantine(spark, odd, scratch):
+    from fraywatch.sources.models import load_head
+    from fraywatch.streaming import jobs
+    run = jobs.Run(source=os.path.join(odd, "frame_records.parquet"), out=os.path.join(scratch, "out"),
+                   checkpoint=os.path.join(scratch, "ck"), available_now=True)
+    head = load_head(spark.read.parquet(os.path.join(odd, "model_tensors.parquet")), "intensity_head")
+    jobs.detect_fights_stream(spark, run, head, flush=True)
+    q = spark.read.parquet(run.path("quarantine")).collect()
+    assert len(q) == len({(r.partition, r.offset) for r in q})
+    invalid = {(r.partition, r.offset) for r in records.frame_rejects(spark, odd).collect() if r.reason != "repeat"}
+    assert {(r.partition, r.offset) for r in q if r.reason not in ("late", "undecodable")} == invalid
+    late = {r.frame_id for r in records.late_frames(spark, odd).collect()}
+    assert late <= {r.frame_id for r in q if r.reason == "late"}
+    undecodable = {r.frame_id for r in frames.decode_frames(spark, odd).collect() if r.error}
+    assert undecodable - late <= {r.frame_id for r in q if r.reason == "undecodable"}

@@ -89,3 +89,6 @@ def test_ingest_lands_each_frame_once(spark, data_dir, scratch):
     want = sorted((r.camera_id, r.frame_id, r.partition, r.offset)
                   for r in records.parse_frame_records(topic).collect())
     assert got == want
+    quarantined = sorted((r.partition, r.offset, r.reason) for r in spark.read.parquet(run.path("quarantine")).collect())
+    rejects = sorted((r.partition, r.offset, r.reason) for r in records.frame_rejects(topic).collect())
+    assert quarantined == rejects
