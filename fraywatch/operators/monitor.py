@@ -113,3 +113,16 @@ def camera_frame_stats(frame_records: DataFrame, lateness_ms: int = 5000) -> Dat
         F.sum("undecodable").cast("long").alias("undecodable"), F.sum("late").cast("long").alias("late"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
     return out
+
+
+def alert_delivery_delay(alerts: DataFrame) -> DataFrame:
+    """Per camera (null cameras as one group): alerts and the delay from event to arrival on the
+    topic, in milliseconds, as minimum, mean and maximum.
+
+    ``alerts`` are parsed alerts with the message ``timestamp``; the delay is the message time less
+    the event time.  Alerts with the default event time 0 (none given) are left out.
+    """
+    delay = (F.unix_micros("timestamp") - F.col("event_time_ms") * 1000) / 1000.0
+    timed = alerts.filter(F.col("event_time_ms") != 0).select("camera_id", delay.alias("d"))
+    return timed.groupBy("camera_id").agg(F.count("*").alias("alerts"), F.min("d").alias("min_ms"),
+                                          F.avg("d").alias("avg_ms"), F.max("d").alias("max_ms"))

@@ -154,3 +154,8 @@ def camera_status(spark: SparkSession, root: str) -> DataFrame:
 def alert_confidence_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per camera: approximate median, 90th and 99th percentile of Fight alert confidence."""
     return monitor.alert_confidence_quantiles(records.parse_alert_records(alert_topic(spark, root)))
+
+
+def alert_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera: how long alerts took from the event to the alert topic (min, mean, max in ms)."""
+    return monitor.alert_delivery_delay(records.parse_alert_records(alert_topic(spark, root), keep_record_time=True))

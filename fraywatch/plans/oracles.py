@@ -135,6 +135,14 @@ FROM parsed WHERE confidence >= 0.6
 ORDER BY rank LIMIT 50
 """
 
+ALERT_DELIVERY_DELAY_SQL = _ALERT_MESSAGES + """
+SELECT camera_id, count(*) AS alerts,
+       min((epoch_us("timestamp") - event_time_ms * 1000) / 1000.0) AS min_ms,
+       avg((epoch_us("timestamp") - event_time_ms * 1000) / 1000.0) AS avg_ms,
+       max((epoch_us("timestamp") - event_time_ms * 1000) / 1000.0) AS max_ms
+FROM parsed WHERE event_time_ms <> 0 GROUP BY camera_id
+"""
+
 _SCAN = r"""
 WITH listed AS (
   SELECT path,
@@ -171,6 +179,7 @@ ORACLE_SQL = {
     "filter_alerts": FILTER_ALERTS_SQL,
     "plan_highlights": PLAN_HIGHLIGHTS_SQL,
     "recent_alerts": RECENT_ALERTS_SQL,
+    "alert_delivery_delay": ALERT_DELIVERY_DELAY_SQL,
     "scan_videos": SCAN_VIDEOS_SQL,
     "encode_labels": ENCODE_LABELS_SQL,
     "class_distribution": CLASS_DISTRIBUTION_SQL,

@@ -165,11 +165,12 @@ def train_clip_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_videos_to_topic(spark: SparkSession, root: str, fps: float = 10.0,
-                           start: str = vplans.REPLAY_START) -> DataFrame:
+                           start: str = vplans.REPLAY_START, target: dict | None = None) -> DataFrame:
     """Replay each readable clip as a camera (its path) at ``fps`` into frame-topic records.
 
     The records are published keyed by camera with ``ts`` and ``frame_id`` headers, each camera's
-    records in ts order within its partition; the published frames are returned.
+    records in ts order within its partition: to ``target`` (``{"format": "kafka", "options":
+    {...}}``) when given, else as Parquet under the job's folder.  The published frames are returned.
     """
     frames = vplans.explode_frames(spark, root)
     timed = sequences.retime_frames(frames, fps, start)
@@ -180,5 +181,9 @@ def replay_videos_to_topic(spark: SparkSession, root: str, fps: float = 10.0,
     encoded.write.mode("overwrite").parquet(os.path.join(out, "frames"))
     stored = spark.read.parquet(os.path.join(out, "frames"))
     ordered = stored.repartition("camera_id").sortWithinPartitions("camera_id", "ts")
-    records.to_frame_records(ordered).write.mode("overwrite").parquet(os.path.join(out, "topic"))
+    topic = records.to_frame_records(ordered)
+    if target:
+        topic.write.format(target["format"]).options(**target.get("options", {})).mode("append").save()
+    else:
+        topic.write.mode("overwrite").parquet(os.path.join(out, "topic"))
     return stored.select("camera_id", "frame_idx", "ts", "frame_id", "value")

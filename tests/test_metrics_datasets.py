@@ -107,3 +107,25 @@ def test_encode_labels_sorted_names(spark):
     assert got == {"b": (0, [1, 0, 0]), "a": (1, [0, 1, 0]), "c": (2, [0, 0, 1])}
     given = {r.path: r.label for r in datasets.encode_labels(listed).collect()}
     assert given == {"a": 0, "b": 1, "c": None}
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(0, 2), min_size=1, max_size=60), st.integers(0, 1000))
+def test_stratified_split_counts_for_any_mix(spark, labels, seed):
+    import math
+    clips = spark.createDataFrame([(f"p{i:03d}", y) for i, y in enumerate(labels)], "path string, label int")
+    rows = datasets.stratified_split(clips, 0.2, seed).collect()
+    n = len(labels)
+    test = [r for r in rows if r.subset == "test"]
+    assert len(rows) == n and len(test) == math.ceil(0.2 * n - 1e-9)
+    total = len(test)
+    for c in set(labels):
+        share = total * labels.count(c) / n
+        got = sum(1 for r in test if r.label == c)
+        assert math.floor(share) <= got <= math.ceil(share)
+    again = {r.path for r in datasets.stratified_split(clips, 0.2, seed).collect() if r.subset == "test"}
+    assert again == {r.path for r in test}

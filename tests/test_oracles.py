@@ -17,6 +17,7 @@ JOBS = {
     "filter_alerts": records.filter_alerts,
     "plan_highlights": records.plan_highlights,
     "recent_alerts": frames.recent_alerts,
+    "alert_delivery_delay": frames.alert_delivery_delay,
     "scan_videos": videos.scan_videos,
     "encode_labels": videos.encode_labels,
     "class_distribution": videos.class_distribution,
