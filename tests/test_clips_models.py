@@ -130,3 +130,29 @@ def test_model_tensors_round_trip(spark, scratch):
     model_store.save_model(t, scratch)
     back = model_store.load_model(spark, scratch, "m1").unionByName(model_store.load_model(spark, scratch, "m2"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, t.collect()))
+
+
+def test_replay_round_trip(spark, scratch):
+    """Clip frames published as topic records parse and decode back to the same pixels."""
+    import datetime as dt
+    from fraywatch.operators import images, records, sequences
+    files, a, b = _corpus(spark)
+    probed = videos.probe_videos(videos.scan_videos(files, keep_content=True))
+    frames = sequences.retime_frames(videos.explode_frames(probed), 10.0, "2026-03-02 18:00:00")
+    encoded = frames.select(F.col("path").alias("camera_id"), "frame_idx", "ts", F.expr("uuid()").alias("frame_id"),
+                            images.encode_rgb(F.col("pixels"), F.col("height"), F.col("width")).alias("value"))
+    encoded.write.parquet(scratch + "/frames")
+    stored = spark.read.parquet(scratch + "/frames")
+    topic = records.to_frame_records(stored).select(
+        "key", "value", "topic", F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"), "headers")
+    parsed = records.parse_frame_records(topic)
+    back = images.decode_frames(parsed.select("camera_id", "frame_id", "ts", "payload")).join(
+        stored.select("camera_id", "frame_id", "frame_idx"), ["camera_id", "frame_id"])
+    got = {(r.camera_id, r.frame_idx): (r.pixels, r.ts) for r in back.collect()}
+    assert len(got) == 20 + 12
+    start = dt.datetime(2026, 3, 2, 18, 0, 0)
+    for i in range(20):
+        px, ts = got[("/r/train/Fight/a.avi", i)]
+        assert px == a[i].tobytes() and ts == start + dt.timedelta(milliseconds=100 * i)
