@@ -274,6 +274,37 @@ def _hog_udf(gray64: pd.Series) -> pd.Series:
     return out
 
 
+def _payload_hog(payload: pd.Series) -> pd.Series:
+    n = hog_fn.WINDOW
+    out = pd.Series([None] * len(payload), dtype=object)
+    decoded = [_decode_one(v) for v in payload]
+    shapes = pd.DataFrame({"h": [d[0] if d else None for d in decoded], "w": [d[1] if d else None for d in decoded],
+                           "c": [d[2] if d else None for d in decoded]})
+    pix = pd.Series([d[3] if d else None for d in decoded], dtype=object)
+    for hh, ww, cc, rows in _groups(shapes["h"], shapes["w"], shapes["c"]):
+        for start in range(0, len(rows), 256):
+            part = rows[start:start + 256]
+            imgs = _stack(pix, part, hh, ww, cc)
+            gray = imgs[..., 0] if cc == 1 else np.clip(np.rint(imgs[..., :3].astype(np.float64) @ np.asarray(LUMA)),
+                                                         0, 255).astype(np.uint8)
+            feats = hog_fn.hog_batch(resize_batch(gray, n, n))
+            for j, i in enumerate(part):
+                out.iloc[i] = feats[j]
+    return out
+
+
+@F.pandas_udf(T.ArrayType(T.FloatType()))
+def _payload_hog_udf(payload: pd.Series) -> pd.Series:
+    return _payload_hog(payload)
+
+
+def payload_hog(payload: Column) -> Column:
+    """Gradient histogram straight from an encoded image column (decode → gray → 64 × 64 → HOG in one
+    Python pass, the same steps as :func:`convert_color`, :func:`resize_frames` and
+    :func:`hog_features`); null when the payload does not decode."""
+    return _payload_hog_udf(payload)
+
+
 def hog_features(windows: DataFrame, col: str = "gray64") -> DataFrame:
     """1,764-value gradient histogram per 64×64 gray window (``hog`` column)."""
     return windows.withColumn("hog", _hog_udf(col)).drop(col)

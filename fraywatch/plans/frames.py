@@ -57,8 +57,9 @@ def resize_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def hog_features(spark: SparkSession, root: str) -> DataFrame:
     """1,764-value gradient histogram of every decodable frame's 64 × 64 gray window."""
-    windows = images.resize_frames(images.convert_color(decoded_frames(spark, root)))
-    return images.hog_features(windows).drop("ts")
+    frames = valid_frames(spark, root).select("camera_id", "frame_id", "payload")
+    return (frames.select("camera_id", "frame_id", images.payload_hog(F.col("payload")).alias("hog"))
+            .filter(F.col("hog").isNotNull()))
 
 
 def encode_frames(spark: SparkSession, root: str) -> DataFrame:

@@ -147,7 +147,7 @@ def _alert_sinks(run: Run, jdbc: dict | None):
     return sink
 
 
-def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000) -> StreamingQuery:
+def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000, wait: bool = True) -> StreamingQuery:
     """Frames the detector does not use, with one reason each, appended to ``<out>/quarantine``.
 
     Reasons: the validation reasons of :func:`fraywatch.operators.records.classify_frame_messages`,
@@ -166,7 +166,8 @@ def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000) ->
     out = msgs.select("partition", "offset", "camera_id", "frame_id", reason.alias("reason"))
     writer = (out.filter(F.col("reason").isNotNull()).writeStream.format("parquet")
               .option("path", run.path("quarantine")).outputMode("append"))
-    return _finish(_start(writer, run, "quarantine"), run)
+    query = _start(writer, run, "quarantine")
+    return _finish(query, run) if wait else query
 
 
 def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length: int = 16, lateness_ms: int = 5000,
@@ -182,22 +183,14 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     value; Kafka when ``run.kafka_options`` names a broker, else ``<out>/alert_topic``) and the alert
     table (JDBC when ``jdbc`` is given, else ``<out>/alert_table``).
     """
+    msgs = records.classify_frame_messages(_frames_stream(spark, run))
+    valid = records.on_time(msgs.filter(F.col("reason").isNull()), lateness_ms)
     if features == "hog":
-        decoded = _on_time_decoded(spark, run, lateness_ms).filter(F.col("error").isNull())
-        gray = decoded.select("camera_id", "frame_id", "ts", "record_ts",
-                              images.gray_pixels(F.col("pixels"), F.col("height"), F.col("width"),
-                                                 F.col("channels")).alias("gray"), "height", "width")
-        small = gray.select("camera_id", "frame_id", "ts", "record_ts",
-                            images.resize_gray(F.col("gray"), F.col("height"), F.col("width")).alias("gray64"))
-        feats = images.hog_features(small).select("camera_id", "frame_id", "ts", "record_ts",
-                                                  F.col("hog").cast("array<double>").alias("values"))
+        feature = images.payload_hog(F.col("payload")).cast("array<double>")
     else:
-        msgs = records.classify_frame_messages(_frames_stream(spark, run))
-        valid = records.on_time(msgs.filter(F.col("reason").isNull()), lateness_ms)
-        feats = (valid.select("camera_id", "frame_id", "ts", "record_ts",
-                              images.payload_intensity(F.col("payload")).alias("_m"))
-                 .filter(F.col("_m").isNotNull())
-                 .select("camera_id", "frame_id", "ts", "record_ts", F.array("_m").alias("values")))
+        feature = F.array(images.payload_intensity(F.col("payload")))
+    feats = (valid.select("camera_id", "frame_id", "ts", "record_ts", feature.alias("values"))
+             .filter(F.col("values").isNotNull() & F.forall("values", lambda v: v.isNotNull())))
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = seqstream.stream_sequences(feats, control, length, lateness_ms)
     with_feat = seqs.select("camera_id", "frame_id", "event_time",
@@ -212,9 +205,11 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
         sink(alerts, batch_id)
 
     writer = with_feat.writeStream.foreachBatch(score_and_publish)
-    if run.extra.get("quarantine", True):
-        quarantine_stream(spark, run, lateness_ms)
-    return _run_with_flush(spark, writer, run, "detector", run.path("_control"), flush)
+    side = quarantine_stream(spark, run, lateness_ms, wait=False) if run.extra.get("quarantine", True) else None
+    query = _run_with_flush(spark, writer, run, "detector", run.path("_control"), flush)
+    if side is not None:
+        _finish(side, run)
+    return query
 
 
 # ----------------------------------------------------------------------------------------------

@@ -158,3 +158,16 @@ def _hog_loop(img):
 def test_hog_equals_loop_version():
     img = np.random.default_rng(11).integers(0, 256, (64, 64), dtype=np.uint8)
     assert np.allclose(hog.hog_batch(img[None])[0], _hog_loop(img), atol=1e-5)
+
+
+def test_fused_hog_equals_step_by_step(spark):
+    rng = np.random.default_rng(21)
+    payloads = [png.encode(rng.integers(0, 256, (32, 32, 1), dtype=np.uint8)),
+                png.encode(rng.integers(0, 256, (24, 32, 3), dtype=np.uint8)), b"not an image"]
+    dec = _decoded(spark, payloads)
+    steps = {r.frame_id: r.hog for r in images.hog_features(images.resize_frames(images.convert_color(dec))).collect()}
+    df = spark.createDataFrame([(f"f{i}", p) for i, p in enumerate(payloads)], "frame_id string, payload binary")
+    fused = {r.frame_id: r.hog for r in df.select("frame_id", images.payload_hog(images.F.col("payload")).alias("hog")).collect()}
+    assert fused["f2"] is None and set(steps) == {"f0", "f1"}
+    for k in steps:
+        assert np.allclose(fused[k], steps[k])
