@@ -54,17 +54,21 @@ def hog_batch(images: np.ndarray, window: int = WINDOW, block: int = BLOCK, stri
     flat = np.bincount(base + b0.ravel(), weights=(mag * (1.0 - frac)).ravel(), minlength=b0.size * bins)
     flat += np.bincount(base + b1.ravel(), weights=(mag * frac).ravel(), minlength=b0.size * bins)
     votes = flat.reshape(b0.shape + (bins,)).astype(np.float32)
-    gauss = _gaussian(block)[None, :, :, None]
     per_side = (window - block) // stride + 1
     cells = block // cell
+    gauss = _gaussian(block)[None, :, :, None]
     out = np.empty((n, per_side, per_side, cells * cells * bins), dtype=np.float32)
     for by in range(per_side):
         for bx in range(per_side):
             y0, x0 = by * stride, bx * stride
             patch = votes[:, y0:y0 + block, x0:x0 + block, :] * gauss
             hist = patch.reshape(n, cells, cell, cells, cell, bins).sum(axis=(2, 4)).reshape(n, -1)
-            norm = np.sqrt((hist * hist).sum(axis=1, keepdims=True)) + 1e-6
-            hist = np.minimum(hist / norm, 0.2)
-            norm = np.sqrt((hist * hist).sum(axis=1, keepdims=True)) + 1e-6
-            out[:, by, bx, :] = hist / norm
+            out[:, by, bx, :] = _l2hys(hist)
     return out.reshape(n, -1)
+
+
+def _l2hys(hist: np.ndarray) -> np.ndarray:
+    norm = np.sqrt((hist * hist).sum(axis=-1, keepdims=True)) + 1e-6
+    hist = np.minimum(hist / norm, 0.2)
+    norm = np.sqrt((hist * hist).sum(axis=-1, keepdims=True)) + 1e-6
+    return hist / norm
