@@ -23,7 +23,7 @@ INLINE_MAX_FEATURES = 32
 def mean_vector(seq: Column) -> Column:
     """Element-wise mean of an ``array<array<number>>`` over its outer axis."""
     n = F.size(seq)
-    first = F.element_at(seq, 1)
+    first = F.try_element_at(seq, F.lit(1))
     return F.transform(first, lambda _, j: F.try_divide(
         F.aggregate(seq, F.lit(0.0), lambda acc, v: acc + v[j].cast("double")), n))
 

@@ -122,7 +122,8 @@ def sliding_sequences_stream(spark: SparkSession, run: Run, length: int = 16, la
     decoded = _on_time_decoded(spark, run, lateness_ms, pixels=False).filter(F.col("error").isNull())
     frames = decoded.withColumn("values", F.array().cast("array<double>"))
     control = seqstream.control_stream(spark, run.path("_control"))
-    seqs = seqstream.stream_sequences(frames, control, length, lateness_ms).drop("values_seq")
+    seqs = (seqstream.stream_sequences(frames, control, length, lateness_ms)
+            .filter(F.col("kind") == "sequence").drop("kind", "values_seq"))
     writer = seqs.writeStream.format("parquet").option("path", run.path("sequences")).outputMode("append")
     return _run_with_flush(spark, writer, run, "sequences", run.path("_control"), flush)
 
@@ -148,21 +149,19 @@ def _alert_sinks(run: Run, jdbc: dict | None):
 
 
 def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000, wait: bool = True) -> StreamingQuery:
-    """Frames the detector does not use, with one reason each, appended to ``<out>/quarantine``.
+    """Messages the detector cannot use before decoding, appended to ``<out>/quarantine``.
 
-    Reasons: the validation reasons of :func:`fraywatch.operators.records.classify_frame_messages`,
-    ``late`` (more than ``lateness_ms`` after capture) and ``undecodable``.  Stateless, so it runs as
-    its own query beside the detector, with its own checkpoint.
+    Reasons: the validation reasons of :func:`fraywatch.operators.records.classify_frame_messages`
+    and ``late`` (more than ``lateness_ms`` after capture).  No payload is decoded here; undecodable
+    frames are reported by the detector itself, from its one decoding pass, under
+    ``<out>/quarantine_undecodable``.  Runs as its own query with its own checkpoint.
     """
     raw = (_frames_stream(spark, run).withWatermark("timestamp", "10 minutes")
            .dropDuplicatesWithinWatermark(records.MESSAGE_ID))  # landing copies are one message
     msgs = records.classify_frame_messages(raw)
     late_us = F.unix_micros("record_ts") - F.unix_micros("ts")
-    shape = F.when(F.col("reason").isNull() & (late_us <= F.lit(lateness_ms * 1000)),
-                   images.image_shape(F.col("payload"))["error"])
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-              .when(late_us > F.lit(lateness_ms * 1000), F.lit("late"))
-              .otherwise(shape))
+              .when(late_us > F.lit(lateness_ms * 1000), F.lit("late")))
     out = msgs.select("partition", "offset", "camera_id", "frame_id", reason.alias("reason"))
     writer = (out.filter(F.col("reason").isNotNull()).writeStream.format("parquet")
               .option("path", run.path("quarantine")).outputMode("append"))
@@ -189,20 +188,28 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
         feature = images.payload_hog(F.col("payload")).cast("array<double>")
     else:
         feature = F.array(images.payload_intensity(F.col("payload")))
-    feats = (valid.select("camera_id", "frame_id", "ts", "record_ts", feature.alias("values"))
-             .filter(F.col("values").isNotNull() & F.forall("values", lambda v: v.isNotNull())))
+    # undecodable frames keep a null feature vector: the window reports them instead of using them
+    usable = F.col("_v").isNotNull() & F.forall("_v", lambda v: v.isNotNull())
+    feats = (valid.select("camera_id", "frame_id", "ts", "record_ts", feature.alias("_v"))
+             .select("camera_id", "frame_id", "ts", "record_ts", F.when(usable, F.col("_v")).alias("values")))
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = seqstream.stream_sequences(feats, control, length, lateness_ms)
-    with_feat = seqs.select("camera_id", "frame_id", "event_time",
+    with_feat = seqs.select("kind", "camera_id", "frame_id", "event_time",
                             scoring.mean_vector(F.col("values_seq")).alias("features"))
     sink = _alert_sinks(run, jdbc)
 
     def score_and_publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        _write_batch(batch.filter(F.col("kind") == "undecodable").select(
+            "camera_id", "frame_id", F.col("event_time").alias("ts"), F.lit("undecodable").alias("reason")),
+            run.path("quarantine_undecodable"), batch_id)
         # scored per micro-batch, so a Python head runs as an ordinary batch stage
-        scored = scoring.score_features(spark, batch, F.col("features"), head)
+        windows = batch.filter(F.col("kind") == "sequence")
+        scored = scoring.score_features(spark, windows, F.col("features"), head)
         alerts = records.filter_alerts(scored, "Fight", threshold).select(
             "camera_id", "frame_id", "event_time", "label", "confidence")
         sink(alerts, batch_id)
+        batch.unpersist()
 
     writer = with_feat.writeStream.foreachBatch(score_and_publish)
     query = _run_with_flush(spark, writer, run, "detector", run.path("_control"), flush)

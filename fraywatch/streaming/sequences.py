@@ -46,6 +46,7 @@ STATE = T.StructType([
 ])
 
 OUTPUT = T.StructType([
+    T.StructField("kind", T.StringType()),
     T.StructField("camera_id", T.StringType()),
     T.StructField("frame_id", T.StringType()),
     T.StructField("event_us", T.LongType()),
@@ -68,6 +69,7 @@ def _window_function(length: int, lateness_ms: int):
             pending = {i: (int(t), list(v)) for i, t, v in zip(pend_ids or [], pend_us or [], pend_vals or [])}
         else:
             hist_ids, hist_vals, last_us, last_id, pending, max_rec = [], [], None, None, {}, None
+        rejected = []
         if not state.hasTimedOut:
             for pdf in batches:
                 if pdf.empty:
@@ -75,6 +77,9 @@ def _window_function(length: int, lateness_ms: int):
                 for fid, t, r, vals in zip(pdf["frame_id"], pdf["ts_us"], pdf["record_us"], pdf["values"]):
                     t, r = int(t), int(r)
                     max_rec = r if max_rec is None else max(max_rec, r)
+                    if vals is None:
+                        rejected.append((fid, t))  # no features (undecodable): reported, never windowed
+                        continue
                     if last_us is not None and (t, fid) <= (last_us, last_id):
                         continue  # a resend or copy of a frame already released
                     if fid in pending:
@@ -99,8 +104,15 @@ def _window_function(length: int, lateness_ms: int):
                       [v[1] for _, v in rest], max_rec))
         if rest:
             state.setTimeoutTimestamp(max(rest[0][1][0] // 1000, state.getCurrentWatermarkMs() + 1))
+        if rejected:
+            yield pd.DataFrame({
+                "kind": ["undecodable"] * len(rejected), "camera_id": [camera] * len(rejected),
+                "frame_id": [f for f, _ in rejected], "event_us": np.array([t for _, t in rejected], dtype="int64"),
+                "frame_ids": [[] for _ in rejected], "values_seq": [[] for _ in rejected],
+            })
         if out_rows:
             yield pd.DataFrame({
+                "kind": ["sequence"] * len(out_rows),
                 "camera_id": [r[0] for r in out_rows],
                 "frame_id": [r[1] for r in out_rows],
                 "event_us": np.array([r[2] for r in out_rows], dtype="int64"),
@@ -145,8 +157,10 @@ def stream_sequences(frames: DataFrame, control: DataFrame | None = None, length
     """Per-camera count windows over a stream of on-time frames.
 
     ``frames``: ``camera_id, frame_id, ts, record_ts, values`` (``values`` an ``array<double>``
-    feature vector, possibly empty).  Returns ``camera_id, frame_id, event_time, frame_ids,
-    values_seq`` in append mode.
+    feature vector, possibly empty; null for a frame without features, such as an undecodable one).
+    Returns ``kind, camera_id, frame_id, event_time, frame_ids, values_seq`` in append mode, where
+    ``kind`` is ``sequence`` for a window or ``undecodable`` for a frame without features, reported
+    in the micro-batch it arrives and kept out of every window.
     """
     src = frames.select(*INPUT_COLUMNS)
     if control is not None:
@@ -160,5 +174,5 @@ def stream_sequences(frames: DataFrame, control: DataFrame | None = None, length
              .withColumn("ts_us", F.unix_micros("ts")).withColumn("record_us", F.unix_micros("record_ts")))
     out = keyed.groupBy("camera_id").applyInPandasWithState(
         _window_function(length, lateness_ms), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select("camera_id", "frame_id", F.timestamp_micros("event_us").alias("event_time"), "frame_ids",
-                      "values_seq")
+    return out.select("kind", "camera_id", "frame_id", F.timestamp_micros("event_us").alias("event_time"),
+                      "frame_ids", "values_seq")

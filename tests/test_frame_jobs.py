@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraywatch.plans import frames, records, streams
 
@@ -90,8 +91,12 @@ def test_detector_quarantine(spark, odd, scratch):
     jobs.detect_fights_stream(spark, run, head, flush=True)
     q = spark.read.parquet(run.path("quarantine")).collect()
     assert len(q) == len({(r.partition, r.offset) for r in q})
+    q = q + spark.read.parquet(run.path("quarantine_undecodable")).select(
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), "camera_id", "frame_id",
+        "reason").collect()
     invalid = {(r.partition, r.offset) for r in records.frame_rejects(spark, odd).collect() if r.reason != "repeat"}
     assert {(r.partition, r.offset) for r in q if r.reason not in ("late", "undecodable")} == invalid
+    assert not any(r.reason == "undecodable" and r.frame_id in {x.frame_id for x in q if x.reason == "late"} for r in q)
     late = {r.frame_id for r in records.late_frames(spark, odd).collect()}
     assert late <= {r.frame_id for r in q if r.reason == "late"}
     undecodable = {r.frame_id for r in frames.decode_frames(spark, odd).collect() if r.error}
