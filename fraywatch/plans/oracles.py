@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating exactly what some jobs return.
+"""SQL (DuckDB dialect) stating exactly what some jobs return.
 
 Each text runs over the landed tables registered as views under their own names
 (``frame_records``, ``alert_records``, ``video_files``) and is written independently of the

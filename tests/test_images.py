@@ -60,6 +60,7 @@ def test_png_all_filters_round_trip(channels):
 
 
 def test_decode_flags_damaged_payloads(spark):
+    # made-up payloads for the test: a good PNG, then a wrong checksum, a cut-off file, junk and text
     good = png.encode(np.arange(12, dtype=np.uint8).reshape(3, 4))
     bad_crc = bytearray(good)
     bad_crc[-5] ^= 0xFF

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Each job with a SQL statement of its result returns exactly the rows DuckDB computes from the same tables."""
 
 import os
 
@@ -26,7 +26,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_duckdb_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     got = spark_rows(JOBS[name](spark, root))
     want = rows(duck(root, ORACLE_SQL[name]))

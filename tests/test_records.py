@@ -5,6 +5,7 @@ from fraywatch.operators import highlights, records
 
 
 def test_frame_validation_reasons_and_repeats(spark):
+    # made-up frame messages for the test, with broken headers, empty payloads and resends
     t = T0
     rows = [
         frame_row("cam-a", "f1", t, 1),
@@ -42,6 +43,7 @@ def test_late_frames_use_strict_limit(spark):
 
 
 def test_alert_parsing_defaults_and_dead_letters(spark):
+    # made-up alert messages for the test, including broken JSON and bytes that are not UTF-8
     vals = {
         0: b"{}",
         1: b'{"camera_id":"a","event_time":"2024-01-01T00:00:01.234Z","label":"Fight","confidence":0.7}',
