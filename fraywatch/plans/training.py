@@ -19,6 +19,7 @@ from fraywatch.operators.training import FitConfig, fit_dense_head
 from fraywatch.plans import videos as vplans
 from fraywatch.session import materialize, read_table, work_dir
 from fraywatch.sources import models as model_store
+from fraywatch.sources import sinks
 
 CLASSES = ("NonFight", "Fight")
 CLIP_FRAMES = 10
@@ -180,10 +181,5 @@ def replay_videos_to_topic(spark: SparkSession, root: str, fps: float = 10.0,
     # frame ids are drawn once: the frames are stored, then read back for the topic and the result
     encoded.write.mode("overwrite").parquet(os.path.join(out, "frames"))
     stored = spark.read.parquet(os.path.join(out, "frames"))
-    ordered = stored.repartition("camera_id").sortWithinPartitions("camera_id", "ts")
-    topic = records.to_frame_records(ordered)
-    if target:
-        topic.write.format(target["format"]).options(**target.get("options", {})).mode("append").save()
-    else:
-        topic.write.mode("overwrite").parquet(os.path.join(out, "topic"))
+    sinks.write_frames(stored, target or os.path.join(out, "topic"))
     return stored.select("camera_id", "frame_idx", "ts", "frame_id", "value")

@@ -37,11 +37,33 @@ def read_topic(spark: SparkSession, source: str, schema, *, stream: bool = False
     return spark.read.schema(schema).parquet(source)
 
 
-def read_frames(spark: SparkSession, source: str, **kw) -> DataFrame:
-    """The frame topic: key = camera id, value = encoded image, headers ``ts`` and ``frame_id``."""
-    return read_topic(spark, source, schemas.FRAME_TOPIC, **kw)
+def _kafka(kw: dict, start: str | None, max_per_batch: int | None) -> dict:
+    opts = kw.get("kafka_options")
+    if opts is not None and kw.get("stream"):
+        opts = dict(opts)
+        if start is not None:
+            opts.setdefault("startingOffsets", start)
+        if max_per_batch is not None:
+            opts.setdefault("maxOffsetsPerTrigger", str(max_per_batch))
+        kw = {**kw, "kafka_options": opts}
+    return kw
 
 
-def read_alerts(spark: SparkSession, source: str, **kw) -> DataFrame:
-    """The alert topic: key = camera id, value = JSON alert."""
-    return read_topic(spark, source, schemas.ALERT_TOPIC, **kw)
+def read_frames(spark: SparkSession, source: str, start: str | None = "latest", max_per_batch: int | None = None,
+                **kw) -> DataFrame:
+    """The frame topic: key = camera id, value = encoded image, headers ``ts`` and ``frame_id``.
+
+    On Kafka, ``start`` sets the starting offsets (the detector starts at the latest) and
+    ``max_per_batch`` caps the records per micro-batch.
+    """
+    return read_topic(spark, source, schemas.FRAME_TOPIC, **_kafka(kw, start, max_per_batch))
+
+
+def read_alerts(spark: SparkSession, source: str, start: str | None = "earliest", max_per_batch: int | None = 500,
+                **kw) -> DataFrame:
+    """The alert topic: key = camera id, value = JSON alert.
+
+    On Kafka the consumer starts at the earliest offset and takes at most ``max_per_batch`` records
+    per micro-batch; the monitor passes ``start='latest'``.
+    """
+    return read_topic(spark, source, schemas.ALERT_TOPIC, **_kafka(kw, start, max_per_batch))

@@ -102,3 +102,22 @@ def test_alert_records_round_trip(spark):
                          records.F.current_timestamp().alias("timestamp"), records.F.lit(0).alias("timestampType"))
     back = records.parse_alert_records(topic).collect()[0]
     assert (back.camera_id, back.event_time_ms, back.label, back.confidence) == ("a", 1704067201234, "Fight", 0.75)
+
+
+def test_sinks_round_trip(spark, scratch):
+    from fraywatch.sources import sinks
+    frames = spark.createDataFrame([("cam", T0 + dt.timedelta(milliseconds=100 * i), f"f{i}", image(i)) for i in range(5)],
+                                   "camera_id string, ts timestamp, frame_id string, value binary")
+    sinks.write_frames(frames, scratch + "/topic")
+    topic = spark.read.parquet(scratch + "/topic").select(
+        "key", "value", "topic", records.F.lit(0).alias("partition"),
+        records.F.monotonically_increasing_id().alias("offset"), records.F.current_timestamp().alias("timestamp"),
+        records.F.lit(0).alias("timestampType"), "headers")
+    back = sorted((r.frame_id, r.ts) for r in records.parse_frame_records(topic).collect())
+    assert back == [(f"f{i}", T0 + dt.timedelta(milliseconds=100 * i)) for i in range(5)]
+    msgs = alerts_df(spark, [alert_row(b'{"camera_id":"a","event_time":1,"label":"Fight","confidence":0.9}', 0),
+                             alert_row(b"{x", 1)])
+    ok, dead = sinks.route_dead_letters(msgs)
+    assert [r.offset for r in ok.collect()] == [0] and [(r.offset, r.reason) for r in dead.collect()] == [(1, "not_object")]
+    sinks.write_alert_table(ok, path=scratch + "/table")
+    assert spark.read.parquet(scratch + "/table").columns == ["camera_id", "event_time", "probability"]
