@@ -54,14 +54,20 @@ def classify_frame_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_frame_records(records: DataFrame) -> DataFrame:
+def parse_frame_records(records: DataFrame, time: str = "header") -> DataFrame:
     """Validated frames, one row per ``(camera_id, frame_id)``.
 
     Among valid messages carrying the same camera and frame id (resends and landing copies) the
     one with the lowest ``(partition, offset)`` is kept.  ``ts`` is the capture time from the
-    ``ts`` header, ``record_ts`` the time the message reached the topic.
+    ``ts`` header, or with ``time='record'`` the time the message reached the topic;
+    ``record_ts`` is always the latter.
+
+    The de-duplication is an aggregate rather than a window: its partial step runs in every map
+    task, so a frame sent many times (or a landing read many times) is reduced before the shuffle.
     """
     valid = classify_frame_messages(records).filter(F.col("reason").isNull())
+    if time == "record":
+        valid = valid.withColumn("ts", F.col("record_ts"))
     first = F.min(F.struct("partition", "offset", "topic", "ts", "record_ts", "payload")).alias("m")
     return (valid.groupBy("camera_id", "frame_id").agg(first)
             .select("camera_id", "frame_id", "m.ts", "m.record_ts", "m.partition", "m.offset", "m.payload"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraywatch import schemas
-from fraywatch.operators import highlights, images, monitor, records, scoring
+from fraywatch.operators import highlights, images, models, monitor, records, scoring
 from fraywatch.sources import topics
 from fraywatch.sources.models import DenseHead
 from fraywatch.streaming import sequences as seqstream
@@ -171,11 +171,13 @@ def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000, wa
 
 def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length: int = 16, lateness_ms: int = 5000,
                          threshold: float = 0.6, jdbc: dict | None = None, flush: bool = False,
-                         features: str = "intensity") -> StreamingQuery:
+                         features: str = "intensity", recurrent: dict | None = None) -> StreamingQuery:
     """The detector: frame stream → features → 16-frame sequences → head → Fight alerts → sinks.
 
     ``features`` is ``'intensity'`` (mean brightness, one value per frame) or ``'hog'`` (gray,
-    resized to 64 × 64, 1,764-value gradient histogram); the head scores the mean of the sequence.
+    resized to 64 × 64, 1,764-value gradient histogram); the head scores the mean of the sequence,
+    or, with ``recurrent`` parameters (see :func:`fraywatch.functions.nn.hog_classifier`), the
+    bidirectional recurrent network with self-attention scores the whole sequence.
 
     Undecodable and invalid frames are quarantined by :func:`ingest_frames_stream`; here they are
     simply not used.  Alerts go to ``<out>/alerts`` (full rows), the alert topic (key camera, JSON
@@ -195,7 +197,8 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = seqstream.stream_sequences(feats, control, length, lateness_ms)
     with_feat = seqs.select("kind", "camera_id", "frame_id", "event_time",
-                            scoring.mean_vector(F.col("values_seq")).alias("features"))
+                            (F.col("values_seq") if recurrent else scoring.mean_vector(F.col("values_seq")))
+                            .alias("features"))
     sink = _alert_sinks(run, jdbc)
 
     def score_and_publish(batch: DataFrame, batch_id: int) -> None:
@@ -205,7 +208,13 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
             run.path("quarantine_undecodable"), batch_id)
         # scored per micro-batch, so a Python head runs as an ordinary batch stage
         windows = batch.filter(F.col("kind") == "sequence")
-        scored = scoring.score_features(spark, windows, F.col("features"), head)
+        if recurrent:
+            probs = models.classify_hog_sequences(spark, F.col("features"), recurrent, length)
+            label, conf = scoring.top_class(F.col("_p"), head.classes)
+            scored = (windows.withColumn("_p", probs).withColumn("label", label)
+                      .withColumn("confidence", conf).drop("_p"))
+        else:
+            scored = scoring.score_features(spark, windows, F.col("features"), head)
         alerts = records.filter_alerts(scored, "Fight", threshold).select(
             "camera_id", "frame_id", "event_time", "label", "confidence")
         sink(alerts, batch_id)
