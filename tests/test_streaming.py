@@ -92,3 +92,44 @@ def test_ingest_lands_each_frame_once(spark, data_dir, scratch):
     quarantined = sorted((r.partition, r.offset, r.reason) for r in spark.read.parquet(run.path("quarantine")).collect())
     rejects = sorted((r.partition, r.offset, r.reason) for r in records.frame_rejects(topic).collect())
     assert quarantined == rejects
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.randoms(use_true_random=False), st.integers(2, 5), st.integers(1, 2))
+def test_stream_equals_batch_for_random_cuts(spark, rnd, parts, per_trigger):
+    """Made-up frames with arrival disorder, resends and late frames, cut at random into batches."""
+    import datetime as dt
+    import tempfile
+    from builders import T0, frame_row
+    rows, offset = [], 0
+    for cam in ("a", "b", "B"):
+        for i in range(rnd.randint(10, 40)):
+            capture = T0 + dt.timedelta(milliseconds=100 * i + rnd.randint(0, 50))
+            delay = rnd.choice([20, 30, 1500, 4500, 4999]) if rnd.random() > 0.05 else rnd.choice([5001, 60000])
+            rows.append(frame_row(cam, f"{cam}{i:03d}", capture, offset, delay_ms=delay))
+            offset += 1
+            if rnd.random() < 0.05:  # a resend of the same frame, later
+                rows.append(frame_row(cam, f"{cam}{i:03d}", capture, offset, delay_ms=delay + 700))
+                offset += 1
+    pdf = pd.DataFrame(rows).sort_values(["timestamp", "offset"]).reset_index(drop=True)
+    topic = spark.createDataFrame(pdf, schemas.FRAME_TOPIC)
+    frames = records.on_time(records.parse_frame_records(topic))
+    want = {(r.camera_id, r.frame_id, tuple(r.frame_ids))
+            for r in sequences.sliding_sequences(frames.select("camera_id", "frame_id", "ts")).collect()}
+    work = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(work, "topic")
+    cuts = sorted(rnd.sample(range(1, len(pdf)), parts - 1))
+    bounds = [0] + cuts + [len(pdf)]
+    run = jobs.Run(source=src, out=os.path.join(work, "out"), checkpoint=os.path.join(work, "ck"),
+                   max_files_per_trigger=per_trigger, available_now=True)
+    for k, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
+        spark.createDataFrame(pdf.iloc[lo:hi], schemas.FRAME_TOPIC).coalesce(1).write.mode("append").parquet(src)
+        if k == len(bounds) // 2 - 1:
+            jobs.sliding_sequences_stream(spark, run)  # stop and restart midway
+    jobs.sliding_sequences_stream(spark, run, flush=True)
+    got = [(r.camera_id, r.frame_id, tuple(r.frame_ids)) for r in spark.read.parquet(run.path("sequences")).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
