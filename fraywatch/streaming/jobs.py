@@ -221,10 +221,11 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
         batch.unpersist()
 
     writer = with_feat.writeStream.foreachBatch(score_and_publish)
+    # the quarantine decodes nothing, so it runs beside the detector as its own query
+    side = quarantine_stream(spark, run, lateness_ms, wait=False) if run.extra.get("quarantine", True) else None
     query = _run_with_flush(spark, writer, run, "detector", run.path("_control"), flush)
-    if run.extra.get("quarantine", True):
-        # its own query with its own checkpoint; on a live stream both run side by side
-        quarantine_stream(spark, run, lateness_ms)
+    if side is not None:
+        _finish(side, run)
     return query
 
 
