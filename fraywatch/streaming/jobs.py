@@ -179,9 +179,11 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     or, with ``recurrent`` parameters (see :func:`fraywatch.functions.nn.hog_classifier`), the
     bidirectional recurrent network with self-attention scores the whole sequence.
 
-    Undecodable and invalid frames are quarantined by :func:`ingest_frames_stream`; here they are
-    simply not used.  Alerts go to ``<out>/alerts`` (full rows), the alert topic (key camera, JSON
-    value; Kafka when ``run.kafka_options`` names a broker, else ``<out>/alert_topic``) and the alert
+    Each frame is decoded once.  Invalid and late messages are quarantined by
+    :func:`quarantine_stream`, which runs beside the detector; undecodable frames pass through the
+    window as frames without features and are written to ``<out>/quarantine_undecodable``.  Alerts
+    go to ``<out>/alerts`` (full rows), the alert topic (key camera, JSON value; the
+    ``run.extra['alert_topic']`` sink, for example Kafka, else ``<out>/alert_topic``) and the alert
     table (JDBC when ``jdbc`` is given, else ``<out>/alert_table``).
     """
     msgs = records.classify_frame_messages(_frames_stream(spark, run))
@@ -203,22 +205,24 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
 
     def score_and_publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _write_batch(batch.filter(F.col("kind") == "undecodable").select(
-            "camera_id", "frame_id", F.col("event_time").alias("ts"), F.lit("undecodable").alias("reason")),
-            run.path("quarantine_undecodable"), batch_id)
-        # scored per micro-batch, so a Python head runs as an ordinary batch stage
-        windows = batch.filter(F.col("kind") == "sequence")
-        if recurrent:
-            probs = models.classify_hog_sequences(spark, F.col("features"), recurrent, length)
-            label, conf = scoring.top_class(F.col("_p"), head.classes)
-            scored = (windows.withColumn("_p", probs).withColumn("label", label)
-                      .withColumn("confidence", conf).drop("_p"))
-        else:
-            scored = scoring.score_features(spark, windows, F.col("features"), head)
-        alerts = records.filter_alerts(scored, "Fight", threshold).select(
-            "camera_id", "frame_id", "event_time", "label", "confidence")
-        sink(alerts, batch_id)
-        batch.unpersist()
+        try:
+            _write_batch(batch.filter(F.col("kind") == "undecodable").select(
+                "camera_id", "frame_id", F.col("event_time").alias("ts"), F.lit("undecodable").alias("reason")),
+                run.path("quarantine_undecodable"), batch_id)
+            # scored per micro-batch, so a Python head runs as an ordinary batch stage
+            windows = batch.filter(F.col("kind") == "sequence")
+            if recurrent:
+                probs = models.classify_hog_sequences(spark, F.col("features"), recurrent, length)
+                label, conf = scoring.top_class(F.col("_p"), head.classes)
+                scored = (windows.withColumn("_p", probs).withColumn("label", label)
+                          .withColumn("confidence", conf).drop("_p"))
+            else:
+                scored = scoring.score_features(spark, windows, F.col("features"), head)
+            alerts = records.filter_alerts(scored, "Fight", threshold).select(
+                "camera_id", "frame_id", "event_time", "label", "confidence")
+            sink(alerts, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = with_feat.writeStream.foreachBatch(score_and_publish)
     # the quarantine decodes nothing, so it runs beside the detector as its own query
