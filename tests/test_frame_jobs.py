@@ -101,3 +101,35 @@ def test_detector_quarantine(spark, odd, scratch):
     assert late <= {r.frame_id for r in q if r.reason == "late"}
     undecodable = {r.frame_id for r in frames.decode_frames(spark, odd).collect() if r.error}
     assert undecodable - late <= {r.frame_id for r in q if r.reason == "undecodable"}
+
+
+def test_fill_missing_frames_brute_force(spark, odd):
+    got = {(r.camera_id, r.frame_id): r.source_frame_id for r in frames.fill_missing_frames(spark, odd).collect()}
+    dec = frames.decode_frames(spark, odd).collect()
+    want = {}
+    by_cam = {}
+    for r in dec:
+        by_cam.setdefault(r.camera_id, []).append(r)
+    for cam, rows in by_cam.items():
+        last = None
+        for r in sorted(rows, key=lambda r: (r.ts, r.frame_id)):
+            if r.error is None:
+                last = r.frame_id
+            if last is not None:
+                want[(cam, r.frame_id)] = last
+    assert got == want
+
+
+def test_score_sequences_formula(spark, odd):
+    import math
+    scored = {(r.camera_id, r.frame_id): r for r in frames.score_sequences(spark, odd).collect()}
+    inten = {(r.camera_id, r.frame_id): (r.ts, r.intensity) for r in frames.frame_intensity(spark, odd).collect()}
+    seqs = frames.sliding_sequences(spark, odd).collect()
+    assert len(seqs) == len(scored)
+    for s in seqs:
+        m = sum(inten[(s.camera_id, f)][1] for f in s.frame_ids) / 16
+        p = 1 / (1 + math.exp(5 - m / 10))
+        r = scored[(s.camera_id, s.frame_id)]
+        assert r.p_fight == pytest.approx(p, abs=1e-9)
+        assert r.label == ("Fight" if p > 0.5 else "NonFight")
+        assert r.confidence == pytest.approx(max(p, 1 - p), abs=1e-6)
