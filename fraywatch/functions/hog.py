@@ -56,6 +56,8 @@ def hog_batch(images: np.ndarray, window: int = WINDOW, block: int = BLOCK, stri
     votes = flat.reshape(b0.shape + (bins,)).astype(np.float32)
     per_side = (window - block) // stride + 1
     cells = block // cell
+    if cells == 2 and stride == cell and window % cell == 0:
+        return _quadrant_blocks(votes, block, cell, bins, per_side)
     gauss = _gaussian(block)[None, :, :, None]
     out = np.empty((n, per_side, per_side, cells * cells * bins), dtype=np.float32)
     for by in range(per_side):
@@ -72,3 +74,25 @@ def _l2hys(hist: np.ndarray) -> np.ndarray:
     hist = np.minimum(hist / norm, 0.2)
     norm = np.sqrt((hist * hist).sum(axis=-1, keepdims=True)) + 1e-6
     return hist / norm
+
+
+def _quadrant_blocks(votes: np.ndarray, block: int, cell: int, bins: int, per_side: int) -> np.ndarray:
+    """All blocks of 2 × 2 cells at a one-cell stride, without a loop over blocks.
+
+    A cell sits in up to four blocks, once in each quadrant position, and a pixel's Gaussian weight
+    depends only on that position.  Four weighted cell-histogram grids, one per quadrant, therefore
+    hold every block: block (by, bx) takes quadrant (0,0) from cell (by, bx), (0,1) from (by, bx+1),
+    (1,0) from (by+1, bx) and (1,1) from (by+1, bx+1).
+    """
+    n, h, w, _ = votes.shape
+    g = _gaussian(block)
+    grids = []
+    for qy in (0, 1):
+        for qx in (0, 1):
+            tile = np.tile(g[qy * cell:(qy + 1) * cell, qx * cell:(qx + 1) * cell], (h // cell, w // cell))
+            weighted = votes * tile[None, :, :, None]
+            grids.append(weighted.reshape(n, h // cell, cell, w // cell, cell, bins).sum(axis=(2, 4)))
+    k = per_side
+    blocks = np.concatenate([grids[0][:, :k, :k], grids[1][:, :k, 1:k + 1],
+                             grids[2][:, 1:k + 1, :k], grids[3][:, 1:k + 1, 1:k + 1]], axis=-1)
+    return _l2hys(blocks).astype(np.float32).reshape(n, -1)
