@@ -156,3 +156,19 @@ def test_replay_round_trip(spark, scratch):
     for i in range(20):
         px, ts = got[("/r/train/Fight/a.avi", i)]
         assert px == a[i].tobytes() and ts == start + dt.timedelta(milliseconds=100 * i)
+
+
+def test_corpus_read_from_files(spark, scratch):
+    import os
+    root = os.path.join(scratch, "corpus")
+    for split, cls, name, n in (("train", "Fight", "a.avi", 18), ("val", "NonFight", "b.mp4", 5)):
+        os.makedirs(os.path.join(root, split, cls), exist_ok=True)
+        with open(os.path.join(root, split, cls, name), "wb") as fh:
+            fh.write(_clip_bytes(np.full((n, 2, 2, 3), 7, np.uint8)))
+    with open(os.path.join(root, "train", "Fight", "notes.txt"), "w") as fh:  # a stray file in a class folder
+        fh.write("x")
+    files = videos.read_corpus(spark, root)
+    listed = {r.path.split("/")[-1]: r for r in videos.scan_videos(files, keep_content=True).collect()}
+    assert set(listed) == {"a.avi", "b.mp4"} and listed["a.avi"].label == 1 and listed["b.mp4"].split == "val"
+    probed = {r.path.split("/")[-1]: r.n_frames for r in videos.probe_videos(videos.scan_videos(files, keep_content=True)).collect()}
+    assert probed == {"a.avi": 18, "b.mp4": 5}
