@@ -133,3 +133,21 @@ def test_score_sequences_formula(spark, odd):
         assert r.p_fight == pytest.approx(p, abs=1e-9)
         assert r.label == ("Fight" if p > 0.5 else "NonFight")
         assert r.confidence == pytest.approx(max(p, 1 - p), abs=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_confidence_quantiles_within_rank_tolerance(spark, data_dir, folder):
+    import math
+    root = os.path.join(data_dir, folder)
+    got = {r.camera_id: r for r in frames.alert_confidence_quantiles(spark, root).collect()}
+    alerts = [a for a in records.parse_alert_records(spark, root).collect() if a.label == "Fight"]
+    cams = {a.camera_id for a in alerts}
+    assert set(got) == cams
+    for cam in cams:
+        vals = sorted(a.confidence for a in alerts if a.camera_id == cam)
+        n = len(vals)
+        assert got[cam].n == n
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo = min(max(math.floor((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert vals[lo - 1] <= getattr(got[cam], name) <= vals[hi - 1]

@@ -121,3 +121,10 @@ def test_sinks_round_trip(spark, scratch):
     assert [r.offset for r in ok.collect()] == [0] and [(r.offset, r.reason) for r in dead.collect()] == [(1, "not_object")]
     sinks.write_alert_table(ok, path=scratch + "/table")
     assert spark.read.parquet(scratch + "/table").columns == ["camera_id", "event_time", "probability"]
+
+
+def test_parse_frames_with_record_time(spark):
+    t = T0
+    df = frames_df(spark, [frame_row("c", "f1", t, 1, delay_ms=250)])
+    r = records.parse_frame_records(df, time="record").collect()[0]
+    assert r.ts == r.record_ts == t + dt.timedelta(milliseconds=250)
