@@ -12,6 +12,7 @@ and stops (a bounded replay), otherwise the query triggers every ``trigger`` unt
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -134,14 +135,23 @@ def _alert_sinks(run: Run, jdbc: dict | None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(batch, alerts_path, batch_id)
-            _publish(records.to_alert_records(batch), run.extra.get("alert_topic"), topic_path, batch_id)
+            _write_batch(batch, alerts_path, batch_id)  # computes and caches the batch's alerts
             table_rows = batch.select("camera_id", "event_time", F.col("confidence").alias("probability"))
-            if jdbc:
-                table_rows.write.jdbc(jdbc["url"], jdbc.get("table", "fight_events"), mode="append",
-                                      properties=jdbc.get("properties", {}))
-            else:
-                _write_batch(table_rows, table_path, batch_id)
+
+            def topic() -> None:
+                _publish(records.to_alert_records(batch), run.extra.get("alert_topic"), topic_path, batch_id)
+
+            def table() -> None:
+                if jdbc:
+                    table_rows.write.jdbc(jdbc["url"], jdbc.get("table", "fight_events"), mode="append",
+                                          properties=jdbc.get("properties", {}))
+                else:
+                    _write_batch(table_rows, table_path, batch_id)
+
+            # the two remaining sinks read the cached rows, so they run as concurrent Spark jobs
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                for done in [pool.submit(topic), pool.submit(table)]:
+                    done.result()
         finally:
             batch.unpersist()
 
