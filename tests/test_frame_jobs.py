@@ -151,3 +151,12 @@ def test_confidence_quantiles_within_rank_tolerance(spark, data_dir, folder):
             lo = min(max(math.floor((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert vals[lo - 1] <= getattr(got[cam], name) <= vals[hi - 1]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_stream_monitor_equals_batch(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert sorted(map(tuple, streams.recent_alerts(spark, root).collect())) == \
+        sorted(map(tuple, frames.recent_alerts(spark, root).collect()))
+    assert sorted(map(tuple, streams.camera_status(spark, root).collect())) == \
+        sorted(map(tuple, frames.camera_status(spark, root).collect()))
