@@ -184,3 +184,85 @@ ORACLE_SQL = {
     "encode_labels": ENCODE_LABELS_SQL,
     "class_distribution": CLASS_DISTRIBUTION_SQL,
 }
+
+# Listed clips with the NPY header read from the hex text of the bytes (versions 1 to 3).
+_PROBE = _SCAN + r"""
+, f AS (
+  SELECT s.path, s.split, s.class_name, s.label, hex(v.content) AS h, octet_length(v.content) AS len
+  FROM scanned s JOIN video_files v USING (path)
+), g AS (
+  SELECT *,
+    CASE WHEN len >= 10 AND substr(h, 1, 12) = '934E554D5059' AND substr(h, 13, 2) = '01'
+           THEN ('0x' || substr(h, 17, 2))::BIGINT + 256 * ('0x' || substr(h, 19, 2))::BIGINT
+         WHEN len >= 12 AND substr(h, 1, 12) = '934E554D5059' AND substr(h, 13, 2) IN ('02', '03')
+           THEN ('0x' || substr(h, 17, 2))::BIGINT + 256 * ('0x' || substr(h, 19, 2))::BIGINT
+                + 65536 * ('0x' || substr(h, 21, 2))::BIGINT + 16777216 * ('0x' || substr(h, 23, 2))::BIGINT
+    END AS hlen,
+    CASE WHEN substr(h, 13, 2) = '01' THEN 10 ELSE 12 END AS start
+  FROM f
+), hd AS (
+  SELECT *, CASE WHEN hlen IS NOT NULL AND len >= start + hlen
+                 THEN try(decode(unhex(substr(h, 2 * start + 1, 2 * hlen)))) END AS header
+  FROM g
+), sh AS (
+  SELECT *,
+    TRY_CAST(regexp_extract(header, '''shape'': \(([0-9]+), ([0-9]+), ([0-9]+), 3\)', 1) AS BIGINT) AS n,
+    TRY_CAST(regexp_extract(header, '''shape'': \(([0-9]+), ([0-9]+), ([0-9]+), 3\)', 2) AS BIGINT) AS hh,
+    TRY_CAST(regexp_extract(header, '''shape'': \(([0-9]+), ([0-9]+), ([0-9]+), 3\)', 3) AS BIGINT) AS ww,
+    regexp_matches(header, '''descr'': ''[|<>]?u1''') AND regexp_matches(header, '''fortran_order'': False') AS ok
+  FROM hd
+), probed AS (
+  SELECT path, split, class_name, label,
+         coalesce(ok AND n IS NOT NULL AND len = start + hlen + n * hh * ww * 3, false) AS readable, n, hh, ww
+  FROM sh
+)
+"""
+
+PROBE_VIDEOS_SQL = _PROBE + """
+SELECT path, readable, CAST(CASE WHEN readable THEN n ELSE 0 END AS INTEGER) AS n_frames,
+       CAST(CASE WHEN readable THEN hh END AS INTEGER) AS height,
+       CAST(CASE WHEN readable THEN ww END AS INTEGER) AS width
+FROM probed
+"""
+
+SAMPLE_UNIFORM_SQL = _PROBE + """
+SELECT path, CAST(pos AS INTEGER) AS pos, CAST(pos * greatest(n // 16, 1) AS INTEGER) AS frame_idx
+FROM probed, range(16) AS r(pos)
+WHERE readable AND n >= 16
+"""
+
+# Seeded start: the first 52 bits of md5('42' || chr(1) || path) as a fraction of 2^52.
+SAMPLE_CONTIGUOUS_SQL = _PROBE + """
+, starts AS (
+  SELECT path, n,
+    CASE WHEN n >= 10 THEN CAST(floor(CAST(('0x' || substr(md5('42' || chr(1) || path), 1, 13))::BIGINT AS DOUBLE)
+                                      / 4503599627370496.0 * (n - 9)) AS BIGINT)
+         ELSE 0 END AS s
+  FROM probed WHERE readable AND n > 0
+)
+SELECT path, CAST(pos AS INTEGER) AS pos, CAST(least(s + pos, n - 1) AS INTEGER) AS frame_idx
+FROM starts, range(10) AS r(pos)
+"""
+
+RETIME_FRAMES_SQL = _PROBE + """
+SELECT path, CAST(i AS INTEGER) AS frame_idx,
+       make_timestamp((epoch_ms(TIMESTAMP '2026-03-02 18:00:00') + CAST(floor(i * 1000 / 10) AS BIGINT)) * 1000) AS ts
+FROM probed, range(n) AS r(i)
+WHERE readable
+"""
+
+VALIDATION_SPLIT_SQL = _PROBE + """
+, usable AS (SELECT path FROM probed WHERE split = 'train' AND readable AND n >= 16)
+SELECT path,
+       CASE WHEN row_number() OVER (ORDER BY path) - 1 < floor(count(*) OVER () * 0.8) THEN 'train'
+            ELSE 'validation' END AS subset
+FROM usable
+"""
+
+ORACLE_SQL.update({
+    "probe_videos": PROBE_VIDEOS_SQL,
+    "sample_uniform": SAMPLE_UNIFORM_SQL,
+    "sample_contiguous": SAMPLE_CONTIGUOUS_SQL,
+    "retime_frames": RETIME_FRAMES_SQL,
+    "validation_split": VALIDATION_SPLIT_SQL,
+})
