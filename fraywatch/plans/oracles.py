@@ -266,3 +266,74 @@ ORACLE_SQL.update({
     "retime_frames": RETIME_FRAMES_SQL,
     "validation_split": VALIDATION_SPLIT_SQL,
 })
+
+# Clip brightness: every data byte of every frame, averaged, × 100 / 255; P(Fight) of the intensity
+# head stated as 1 / (1 + exp(5 - m / 10)).
+_SCORED = _PROBE + r"""
+, sized AS (
+  SELECT p.path, p.label, p.n, p.hh, p.ww, g.h, g.start, g.hlen
+  FROM probed p JOIN g USING (path) WHERE p.readable
+), summed AS (
+  SELECT path, label, n * hh * ww * 3 AS nbytes,
+         list_sum(list_transform(regexp_extract_all(substr(h, 2 * (start + hlen) + 1), '..'),
+                                 lambda b: ('0x' || b)::BIGINT)) AS total
+  FROM sized
+), scored AS (
+  SELECT path, CAST(label AS INTEGER) AS label,
+         1.0 / (1.0 + exp(5.0 - (CAST(total AS DOUBLE) * 100.0 / (255.0 * nbytes)) / 10.0)) AS p_fight
+  FROM summed
+), preds AS (
+  SELECT path, label, p_fight, CAST(CASE WHEN p_fight >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS predicted FROM scored
+)
+"""
+
+SCORE_VIDEOS_SQL = _SCORED + "SELECT path, label, p_fight, predicted FROM preds"
+
+ACCURACY_SQL = _SCORED + """
+SELECT count(*) AS n, count(*) FILTER (WHERE label = predicted) AS correct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE label = predicted) / count(*) END AS accuracy
+FROM preds
+"""
+
+CROSS_ENTROPY_SQL = _SCORED + """
+SELECT count(*) AS n,
+       avg(-ln(least(greatest(CASE WHEN label = 1 THEN p_fight ELSE 1 - p_fight END, 1e-7), 1 - 1e-7))) AS loss
+FROM preds
+"""
+
+CONFUSION_MATRIX_SQL = _SCORED + """
+, grid AS (SELECT CAST(t AS INTEGER) AS true_label, CAST(p AS INTEGER) AS predicted FROM range(2) a(t), range(2) b(p))
+SELECT g.true_label, g.predicted, count(x.path) AS count
+FROM grid g LEFT JOIN preds x ON x.label = g.true_label AND x.predicted = g.predicted
+GROUP BY g.true_label, g.predicted
+"""
+
+_ROC = _SCORED + """
+, per AS (
+  SELECT p_fight AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM preds GROUP BY p_fight
+), tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM per
+), cum AS (
+  SELECT threshold, pos, neg, sum(pos) OVER (ORDER BY threshold DESC) AS cp, sum(neg) OVER (ORDER BY threshold DESC) AS cn
+  FROM per
+)
+"""
+
+ROC_CURVE_SQL = _ROC + """
+SELECT threshold, CASE WHEN N > 0 THEN cn / N END AS fpr, CASE WHEN P > 0 THEN cp / P END AS tpr FROM cum, tot
+UNION ALL
+SELECT 'Infinity'::DOUBLE, CASE WHEN N > 0 THEN 0.0 END, CASE WHEN P > 0 THEN 0.0 END FROM tot
+"""
+
+ROC_AUC_SQL = _ROC + """
+SELECT CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * (2 * cp - pos) / (2.0 * P * N)) END AS auc FROM cum, tot
+"""
+
+ORACLE_SQL.update({
+    "score_videos": SCORE_VIDEOS_SQL,
+    "accuracy": ACCURACY_SQL,
+    "cross_entropy": CROSS_ENTROPY_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "roc_curve": ROC_CURVE_SQL,
+    "roc_auc": ROC_AUC_SQL,
+})
