@@ -337,3 +337,50 @@ ORACLE_SQL.update({
     "roc_curve": ROC_CURVE_SQL,
     "roc_auc": ROC_AUC_SQL,
 })
+
+# Per-class counts and rates over a prediction set named `ev` (defined by the caller's CTE).
+_REPORT_PARTS = """
+, rc AS (
+  SELECT k AS cls, count(*) FILTER (WHERE ev.label = k AND ev.predicted = k) AS tp,
+         count(*) FILTER (WHERE ev.predicted = k) AS pp, count(*) FILTER (WHERE ev.label = k) AS ap
+  FROM range(2) r(k) LEFT JOIN ev ON true GROUP BY k
+), rm AS (
+  SELECT cls, ap, CASE WHEN pp > 0 THEN tp / pp ELSE 0.0 END AS prec, CASE WHEN ap > 0 THEN tp / ap ELSE 0.0 END AS rec
+  FROM rc
+), rf AS (SELECT *, CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0.0 END AS f1 FROM rm
+), rtot AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = predicted) AS ok FROM ev)
+"""
+
+CLASSIFICATION_REPORT_SQL = _SCORED + ", ev AS (SELECT * FROM preds)" + _REPORT_PARTS + """
+SELECT CASE cls WHEN 0 THEN 'NonFight' ELSE 'Fight' END AS "row", prec AS precision, rec AS recall, f1, ap AS support
+FROM rf
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n > 0 THEN ok / n ELSE 0.0 END, n FROM rtot
+UNION ALL SELECT 'macro avg', avg(prec), avg(rec), avg(f1), max(n) FROM rf, rtot
+UNION ALL SELECT 'weighted avg', CASE WHEN max(n) > 0 THEN sum(prec * ap) / max(n) ELSE 0.0 END,
+                 CASE WHEN max(n) > 0 THEN sum(rec * ap) / max(n) ELSE 0.0 END,
+                 CASE WHEN max(n) > 0 THEN sum(f1 * ap) / max(n) ELSE 0.0 END, max(n) FROM rf, rtot
+"""
+
+EVALUATE_VIDEO_CLASSIFIER_SQL = _SCORED + """
+, ev AS (SELECT x.* FROM preds x JOIN probed p USING (path) WHERE p.split = 'val')
+""" + _REPORT_PARTS + """
+, per AS (
+  SELECT p_fight AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM ev GROUP BY p_fight
+), pn AS (SELECT sum(pos) AS P, sum(neg) AS N FROM per
+), cum AS (SELECT pos, neg, sum(pos) OVER (ORDER BY threshold DESC) AS cp FROM per
+), auc AS (SELECT CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * (2 * cp - pos) / (2.0 * P * N)) END AS auc
+           FROM cum, pn
+), loss AS (
+  SELECT avg(-ln(least(greatest(CASE WHEN label = 1 THEN p_fight ELSE 1 - p_fight END, 1e-7), 1 - 1e-7))) AS loss
+  FROM ev
+)
+SELECT rtot.n, CASE WHEN rtot.n > 0 THEN rtot.ok / rtot.n END AS accuracy, loss.loss, auc.auc,
+       (SELECT avg(f1) FROM rf) AS macro_f1
+FROM rtot, loss, auc
+"""
+
+ORACLE_SQL.update({
+    "classification_report": CLASSIFICATION_REPORT_SQL,
+    "evaluate_video_classifier": EVALUATE_VIDEO_CLASSIFIER_SQL,
+})
