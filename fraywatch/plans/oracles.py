@@ -384,3 +384,11 @@ ORACLE_SQL.update({
     "classification_report": CLASSIFICATION_REPORT_SQL,
     "evaluate_video_classifier": EVALUATE_VIDEO_CLASSIFIER_SQL,
 })
+
+EXPLODE_FRAMES_SQL = _SCORED + """
+SELECT path, CAST(i AS INTEGER) AS frame_idx, CAST(hh AS INTEGER) AS height, CAST(ww AS INTEGER) AS width,
+       unhex(substr(h, 2 * (start + hlen + i * hh * ww * 3) + 1, 2 * hh * ww * 3)) AS pixels
+FROM sized, range(n) AS r(i)
+"""
+
+ORACLE_SQL["explode_frames"] = EXPLODE_FRAMES_SQL
