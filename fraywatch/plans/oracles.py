@@ -392,3 +392,24 @@ FROM sized, range(n) AS r(i)
 """
 
 ORACLE_SQL["explode_frames"] = EXPLODE_FRAMES_SQL
+
+# Seeded draw per frame: the first 52 bits of md5('42' || chr(1) || path || chr(1) || frame_idx) over
+# 2^52, below one half flips; a flip reverses the 3-byte pixels of every row.
+RANDOM_FLIP_SQL = _SCORED + """
+, frames AS (
+  SELECT path, i AS frame_idx, ww, substr(h, 2 * (start + hlen + i * hh * ww * 3) + 1, 2 * hh * ww * 3) AS px
+  FROM sized, range(n) AS r(i)
+), drawn AS (
+  SELECT *, CAST(('0x' || substr(md5('42' || chr(1) || path || chr(1) || CAST(frame_idx AS VARCHAR)), 1, 13))::BIGINT
+                 AS DOUBLE) / 4503599627370496.0 < 0.5 AS flipped
+  FROM frames
+)
+SELECT path, CAST(frame_idx AS INTEGER) AS frame_idx, flipped,
+       unhex(CASE WHEN flipped THEN array_to_string(list_transform(
+                 regexp_extract_all(px, '.{' || CAST(6 * ww AS VARCHAR) || '}'),
+                 lambda rowhex: array_to_string(list_reverse(regexp_extract_all(rowhex, '.{6}')), '')), '')
+            ELSE px END) AS pixels
+FROM drawn
+"""
+
+ORACLE_SQL["random_flip"] = RANDOM_FLIP_SQL
