@@ -5,7 +5,7 @@ A document is taken ``target / size of its source`` times on average: the whole
 rest is an inclusion probability.  The cube method turns these probabilities into decisions while it keeps
 the expected number of documents and words: it moves three undecided documents at a time along the one
 direction that changes neither total, until one of them reaches 0 or 1.  Only the last two of a group are
-left to chance.
+left to chance.  Large documents go first, so these two are small.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0, do
     schema = T.StructType(docs.schema.fields + added.fields)
 
     def decide(table: pa.Table) -> pa.Table:
-        table = table.take(pc.sort_indices(table, [("_order", "ascending"), (doc_id, "ascending")]))
+        table = table.take(pc.sort_indices(table, [("size", "descending"), ("_order", "ascending")]))
         size = table["size"].to_pylist()
         own, target = table["source_size"][0].as_py(), table["target"][0].as_py()
         rate = target / own if own else 0.0
