@@ -7,6 +7,7 @@ any border without unpacking the rest.  Only the ids' own width (2 or 4 bytes) d
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 
@@ -24,6 +25,7 @@ SHARD_BYTES = 256 << 20
 _MAGIC = b"IDS1"
 _HEADER = "<4sBxxxQQQ"  # magic, bytes per id, documents, documents without an id, ids
 _CACHE_WORDS = 1_000_000
+_CALL_WORDS = 10_000  # an encoding takes about a kilobyte until its ids are copied out
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13, 28, 29, 30, 31]] = True
 _PLAIN = ~_SPACE & (np.arange(256) < 128)
@@ -89,6 +91,7 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark spreads the work
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self._reset()
@@ -116,7 +119,8 @@ class Encoder:
         if len(new):
             raw = data.tobytes()
             texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]], ends[first[new]])]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [e.ids for i in range(0, len(texts), _CALL_WORDS) for e in self.tokenizer.encode_batch_fast(
+                texts[i:i + _CALL_WORDS], add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             at[new] = np.arange(len(new)) + len(self.known)
             self.known.update(zip(hashes[new].tolist(), at[new].tolist()))
