@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraywatch.llm import mixing, tokens, warc
+from fraywatch.llm import language, leaks, mixing, quality, tokens, warc
 from fraywatch.session import read_table, work_dir
 
 END_OF_TEXT = 2
@@ -38,3 +38,34 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     docs = mixing.with_sizes(read_table(spark, root, "documents").select("doc_id", "source", "text")).drop("text")
     return mixing.mix(docs).select("doc_id", "source", "size", "source_size", "target",
                                    (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _held_out(modulus: int, remainder: int) -> Column:
+    """Whether a document is kept out of training: a fixed class of the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder, F.lit(False))
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents by a classifier that learns from four fifths of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels")
+    model = quality.fit_quality(docs, labels.filter(~_held_out(5, 0)))
+    scored = quality.score_quality(docs, model).withColumn("held_out", _held_out(5, 0))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document by a model that learns from two thirds of the marked ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.fit_languages(docs.filter(~_held_out(3, 1)))
+    found = language.identify(docs.drop("lang"), model).withColumn("held_out", _held_out(3, 1))
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that lie in 10-word phrases of benchmark items, and the items they come from."""
+    phrases = leaks.store_phrases(read_table(spark, root, "benchmark"))
+    found = leaks.find_leaks(read_table(spark, root, "documents").select("doc_id", "text"), phrases).drop("text")
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
