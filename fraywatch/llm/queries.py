@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraywatch.llm import language, leaks, mixing, quality, tokens, warc
+from fraywatch.llm import language, leaks, mixing, near_duplicates, quality, tokens, warc
 from fraywatch.session import read_table, work_dir
 
 END_OF_TEXT = 2
@@ -69,3 +69,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
