@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraywatch.llm import language, leaks, mixing, near_duplicates, quality, tokens, warc
+from fraywatch.llm import language, leaks, mixing, near_duplicates, neighbours, quality, tokens, warc
 from fraywatch.session import read_table, work_dir
 
 END_OF_TEXT = 2
@@ -74,3 +74,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    table = read_table(spark, root, "embeddings")
+    return neighbours.nearest(table, table.filter("vec_id % 50 = 0"), k=5)
