@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraywatch.llm import language, leaks, mixing, near_duplicates, neighbours, quality, tokens, warc
+from fraywatch.llm import language, leaks, mixing, near_duplicates, neighbours, quality, repeats, tokens, warc
 from fraywatch.session import read_table, work_dir
 
 END_OF_TEXT = 2
@@ -80,3 +80,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     table = read_table(spark, root, "embeddings")
     return neighbours.nearest(table, table.filter("vec_id % 50 = 0"), k=5)
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents hold."""
+    return repeats.without_repeats(read_table(spark, root, "documents"))
