@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraywatch.llm import language, leaks, mixing, near_duplicates, neighbours, quality, repeats, tokens, warc
+from fraywatch.llm import language, leaks, mixing, near_duplicates, neighbours, quality, repeats, scoring, tokens, warc
 from fraywatch.session import read_table, work_dir
 
 END_OF_TEXT = 2
@@ -85,3 +85,10 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that earlier documents hold."""
     return repeats.without_repeats(read_table(spark, root, "documents"))
+
+
+def model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scores = scoring.score_texts(docs, ~_held_out(10, 0)).withColumn("held_out", _held_out(10, 0))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
