@@ -21,7 +21,7 @@ from fraywatch.llm import files
 from fraywatch.llm.tables import take_ragged
 from fraywatch.llm.text import Pack, packs, prefix_hash, range_hash
 
-SHARD_BYTES = 256 << 20
+SHARD_BYTES = 64 << 20
 _MAGIC = b"IDS1"
 _HEADER = "<4sBxxxQQQ"  # magic, bytes per id, documents, documents without an id, ids
 _CACHE_WORDS = 1_000_000
