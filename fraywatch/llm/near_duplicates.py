@@ -5,8 +5,9 @@ looks for partners under the rarest fifth of its own.  Documents under one shing
 tile compares its members with its smallest one first.  Only members that are in different groups after
 that are compared among each other, so a tile of thousands of copies costs thousands of comparisons.
 
-A comparison first checks the sizes, then bounds the overlap from above with hashed bitmaps: every bit in
-which they differ stands for a shingle that only one set holds.  Pairs that pass are decided by
+A comparison first checks the sizes, then bounds the overlap from above with hashed bitmaps, in which a bit says
+whether the number of shingles hashed to it is odd: every bit in which two bitmaps differ stands for a shingle
+that only one set holds.  Bitmaps grow with their sets, and the wider of two is folded.  Pairs that pass are decided by
 intersecting the sorted sets themselves.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,6 @@ from fraywatch.llm.text import packs, shingle_sets
 
 SHINGLE = 5
 PERCENT = 80
-BITMAP_BYTES = 128
 FREQUENT = 50
 MAX_FREQUENT = 1 << 17
 _TILE_ROWS = 500
@@ -65,10 +66,11 @@ def signatures(docs: DataFrame) -> DataFrame:
         place = np.where(late, (sizes - n_late)[row] + rank_late, place - rank_late)
         wanted = np.where(sizes > 0, sizes - (sizes * PERCENT + 99) // 100 + 1, 0)
         key = place < wanted[row]
-        bits = np.zeros((len(pack), BITMAP_BYTES * 8), np.uint8)
-        bits[row, (hashes >> np.uint64(7)) % np.uint64(BITMAP_BYTES * 8)] = 1
-        packed = np.packbits(bits, axis=1)
-        bitmap = pa.FixedSizeBinaryArray.from_buffers(pa.binary(BITMAP_BYTES), len(pack), [None, pa.py_buffer(packed)])
+        width = np.maximum(256, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+        edges = np.concatenate([[0], np.cumsum(width)])
+        bit = edges[row] + ((hashes >> np.uint64(7)).astype(np.int64) & (width[row] - 1))
+        packed = np.packbits((np.bincount(bit, minlength=edges[-1]) & 1).astype(np.uint8))
+        bitmap = pa.Array.from_buffers(pa.binary(), len(pack), [None, pa.py_buffer((edges // 8).astype(np.int32)), pa.py_buffer(packed)])
         total = np.concatenate([[0], np.cumsum(hashes * (hashes | np.uint64(1)))]).astype(np.uint64)
         # 44 bits keep the shuffled keys short; keys that collide only add comparisons
         keys = ragged((hashes[key] >> np.uint64(20)).astype(np.int64), np.concatenate([[0], np.cumsum(key)])[offsets])
@@ -77,6 +79,20 @@ def signatures(docs: DataFrame) -> DataFrame:
     return with_text_columns(docs, "text", "n long, whole long, bitmap binary, keys array<long>", sign, drop=("text",))
 
 
+def _differing(x: pa.Array, y: pa.Array) -> np.ndarray:
+    """In how many bits the bitmaps of each pair differ, once the wider is folded to the width of the other."""
+    widths = np.stack([np.asarray(pc.binary_length(a)) for a in (x, y)], 1)
+    out = np.zeros(len(x), np.int64)
+    for pair in np.unique(widths, axis=0):
+        rows = np.flatnonzero((widths == pair).all(axis=1))
+        folded = []
+        for a in (x, y):
+            bits = np.frombuffer(b"".join(a.take(pa.array(rows)).to_pylist()), np.uint64).reshape(len(rows), -1, pair.min() // 8)
+            folded.append(np.bitwise_xor.reduce(bits, axis=1))
+        out[rows] = np.bitwise_count(folded[0] ^ folded[1]).sum(axis=1, dtype=np.int64)
+    return out
+
+
 def _passing(pairs: DataFrame, signs: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` whose sizes and bitmaps allow a link, with ``same`` for equal sets."""
     side = lambda c: signs.select(F.col("doc").alias(c), F.struct("n", "whole", "bitmap").alias(f"_{c}"))
@@ -86,8 +102,7 @@ def _passing(pairs: DataFrame, signs: DataFrame) -> DataFrame:
         for batch in batches:
             x, y = batch["_a"], batch["_b"]
             n, m = (np.asarray(s.field("n")) for s in (x, y))
-            bits = [np.frombuffer(b"".join(s.field("bitmap").to_pylist()), np.uint64).reshape(len(s), -1) for s in (x, y)]
-            differ = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+            differ = _differing(x.field("bitmap"), y.field("bitmap"))
             overlap = np.minimum((n + m - differ) // 2, np.minimum(n, m))
             keep = 100 * overlap >= PERCENT * (n + m - overlap)
             same = (n == m) & (np.asarray(x.field("whole")) == np.asarray(y.field("whole")))
