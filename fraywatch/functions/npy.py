@@ -26,7 +26,7 @@ def clip_shape(data: bytes | None) -> tuple[int, int, int, int] | None:
         return None
     try:
         header = ast.literal_eval(bytes(data[start:start + hlen]).decode("latin1"))
-    except (ValueError, SyntaxError, UnicodeDecodeError, MemoryError, RecursionError):
+    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return None
     if not isinstance(header, dict) or header.get("descr") not in ("|u1", "u1", "<u1", ">u1"):
         return None

@@ -42,8 +42,9 @@ def cut_clips(alerts: DataFrame, frames: DataFrame, before_ms: int = 2000, after
     """
     a = alerts.select("partition", "offset", "camera_id", F.unix_micros("event_time").alias("t_us"))
     cuttable = a.filter(F.col("camera_id").isNotNull() & (F.col("camera_id") != "") & F.col("t_us").isNotNull())
-    lo = F.col("t_us") - F.lit(before_ms * 1000)
-    hi = F.col("t_us") + F.lit(after_ms * 1000)
+    # an event at the very end of the accepted times has a clip that ends there
+    lo = F.coalesce(F.try_subtract("t_us", F.lit(before_ms * 1000).cast("bigint")), F.lit(-(1 << 63)))
+    hi = F.coalesce(F.try_add("t_us", F.lit(after_ms * 1000).cast("bigint")), F.lit((1 << 63) - 1))
     slot_us = slot_ms * 1000
     a_slots = cuttable.withColumn("slot", F.explode(F.sequence(F.floor(lo / slot_us), F.floor((hi - 1) / slot_us))))
     f = frames.select(F.col("camera_id").alias("f_camera"), "frame_id", F.unix_micros("ts").alias("f_us"))

@@ -31,14 +31,18 @@ LUMA = (0.299, 0.587, 0.114)
 
 
 def _decode_one(data) -> tuple | None:
+    """Size and pixels of an encoded image, or None; whatever is wrong with one image never stops a job."""
     if data is None or len(data) == 0:
         return None
     try:
         img = png.decode(bytes(data))
-    except png.NotAnImage:
+    except Exception:
         if cv2 is None:
             return None
-        arr = cv2.imdecode(np.frombuffer(data, np.uint8), cv2.IMREAD_UNCHANGED)
+        try:
+            arr = cv2.imdecode(np.frombuffer(data, np.uint8), cv2.IMREAD_UNCHANGED)
+        except Exception:
+            return None
         if arr is None:
             return None
         img = arr[:, :, ::-1] if arr.ndim == 3 else arr[:, :, None]

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraywatch.session import materialize
+
 _ID_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -37,6 +39,7 @@ def with_global_index(df: DataFrame, order: list[Column], groups: tuple[str, ...
     ix = (ranged.withColumn("_mid", mid)
           .withColumn("_pid", F.shiftright("_mid", _ID_SHIFT))
           .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _ID_SHIFT)))
+    ix = materialize(ix)  # range borders are sampled, so a second run of this step could cut elsewhere
     counts = ix.groupBy("_pid", *groups).agg(F.min("_local").alias("_start"), F.count("*").alias("_cnt"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *groups, "_start",
@@ -76,7 +79,7 @@ def running_sums(df: DataFrame, order_col: str, sum_cols: list[str], descending:
                     carry[c] = int(s.iloc[-1])
             yield pdf
 
-    local = ranged.mapInPandas(local_sums, out_schema)
+    local = materialize(ranged.mapInPandas(local_sums, out_schema))
     totals = local.groupBy("_pid").agg(*[F.max(f"cum_{c}").alias(f"_t_{c}") for c in sum_cols])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

@@ -27,7 +27,7 @@ def _first_header(name: str) -> Column:
 
 def _epoch_ms_from_digits(text: Column) -> Column:
     """Epoch ms from text made of ASCII digits only; null otherwise or when out of range."""
-    ms = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    ms = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
     return F.when(ms <= F.lit(_MAX_EPOCH_MS), ms)
 
 
@@ -124,8 +124,8 @@ def to_frame_records(frames: DataFrame, topic: str = "raw-frames", camera_col: s
 # ----------------------------------------------------------------------------------------------
 # Alerts
 
-_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMERIC_TYPES = ("BIGINT", "DOUBLE", "DECIMAL", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -142,11 +142,14 @@ def classify_alert_messages(records: DataFrame) -> DataFrame:
     ``Z`` or an offset.  Confidence may be a number or a string holding a decimal number.  Anything
     else in those two fields dead-letters the message, as does a value that is not one UTF-8 JSON
     object.  Parsing goes through Spark's VARIANT type so that a JSON number, a numeric string and
-    a JSON null can be told apart.
+    a JSON null can be told apart.  Of a repeated key the last value counts.
     """
-    doc = F.when(F.col("value").isNotNull() & F.expr("is_valid_utf8(cast(value as string))"),
-                 F.expr("try_parse_json(cast(value as string))"))
-    with_doc = records.withColumn("_doc", doc)
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value.  As the first of two array elements, the value must be all there is.
+    pair = F.when(F.col("value").isNotNull() & F.expr("is_valid_utf8(cast(value as string))"),
+                  F.expr("""try_parse_json(concat('[', cast(value as string), ',"#end"]'))"""))
+    alone = F.expr("try_variant_get(_pair, '$[1]', 'string') = '#end' AND variant_get(_pair, '$[2]') IS NULL")
+    with_doc = records.withColumn("_pair", pair).withColumn("_doc", F.when(alone, F.expr("variant_get(_pair, '$[0]')")))
     is_object = F.coalesce(F.expr("schema_of_variant(_doc)").startswith("OBJECT"), F.lit(False))
 
     def field(name: str) -> tuple[Column, Column, Column]:
@@ -163,8 +166,8 @@ def classify_alert_messages(records: DataFrame) -> DataFrame:
 
     _, t_present, t_kind = field("event_time")
     t_text = F.expr("try_variant_get(_doc, '$.event_time', 'string')")
-    t_number = F.expr("try_cast(try_variant_get(_doc, '$.event_time', 'decimal(38,6)') as bigint)")
-    t_digits = F.when(t_text.rlike("^[0-9]+$"), t_text.try_cast("bigint"))
+    t_number = F.expr("try_cast(try_variant_get(_doc, '$.event_time', 'decimal(38,18)') as bigint)")
+    t_digits = F.when(t_text.rlike(r"\A[0-9]+\z"), t_text.try_cast("bigint"))
     t_iso = F.when(t_text.rlike(_ISO_INSTANT), F.unix_millis(t_text.try_cast("timestamp")))
     event_ms = (F.when(~t_present, F.lit(0).cast("bigint"))
                 .when(_is_numeric(t_kind), t_number)
