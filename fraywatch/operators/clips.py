@@ -164,7 +164,7 @@ def _jitter_one(x: np.ndarray, b: float, c: float, s: float, hue: float) -> np.n
 
 def color_jitter(frames: DataFrame, strength: float = 0.1, p: float = 0.6, seed: int = 42) -> DataFrame:
     """``path, frame_idx, jittered, pixels``: random brightness, contrast, saturation (×[1−s, 1+s]) and
-    hue (±s/2 turn) with probability ``p`` per frame, drawn from the seed, path and frame index."""
+    hue (±s turn) with probability ``p`` per frame, drawn from the seed, path and frame index."""
     def draw(tag: str) -> Column:
         return seeded_unit(seed, "path", "frame_idx", F.lit(tag))
 
@@ -173,7 +173,7 @@ def color_jitter(frames: DataFrame, strength: float = 0.1, p: float = 0.6, seed:
                        (1 - strength + 2 * strength * draw("b")).alias("_b"),
                        (1 - strength + 2 * strength * draw("c")).alias("_c"),
                        (1 - strength + 2 * strength * draw("s")).alias("_s"),
-                       ((draw("h") - 0.5) * strength).alias("_h"))
+                       ((2 * draw("h") - 1) * strength).alias("_h"))
 
     @F.pandas_udf(T.BinaryType())
     def _jitter(pixels: pd.Series, h: pd.Series, w: pd.Series, on: pd.Series, b: pd.Series, c: pd.Series,

@@ -61,8 +61,8 @@ def _finish(query: StreamingQuery, run: Run) -> StreamingQuery:
     return query
 
 
-def _frames_stream(spark: SparkSession, run: Run) -> DataFrame:
-    return topics.read_frames(spark, run.source, stream=True, kafka_options=run.kafka_options,
+def _frames_stream(spark: SparkSession, run: Run, start: str = "latest") -> DataFrame:
+    return topics.read_frames(spark, run.source, start, stream=True, kafka_options=run.kafka_options,
                               max_files_per_trigger=run.max_files_per_trigger)
 
 
@@ -166,14 +166,14 @@ def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000, wa
     frames are reported by the detector itself, from its one decoding pass, under
     ``<out>/quarantine_undecodable``.  Runs as its own query with its own checkpoint.
     """
-    raw = (_frames_stream(spark, run).withWatermark("timestamp", "10 minutes")
-           .dropDuplicatesWithinWatermark(records.MESSAGE_ID))  # landing copies are one message
-    msgs = records.classify_frame_messages(raw)
+    msgs = records.classify_frame_messages(_frames_stream(spark, run))
     late_us = F.unix_micros("record_ts") - F.unix_micros("ts")
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
               .when(late_us > F.lit(lateness_ms * 1000), F.lit("late")))
-    out = msgs.select("partition", "offset", "camera_id", "frame_id", reason.alias("reason"))
-    writer = (out.filter(F.col("reason").isNotNull()).writeStream.format("parquet")
+    out = msgs.select("topic", "partition", "offset", "camera_id", "frame_id", reason.alias("reason"))
+    # landing copies are one message, however late they come; only rejects are remembered
+    out = out.filter(F.col("reason").isNotNull()).dropDuplicates(records.MESSAGE_ID).drop("topic")
+    writer = (out.writeStream.format("parquet")
               .option("path", run.path("quarantine")).outputMode("append"))
     query = _start(writer, run, "quarantine")
     return _finish(query, run) if wait else query
@@ -287,7 +287,7 @@ def ingest_frames_stream(spark: SparkSession, run: Run) -> StreamingQuery:
         finally:
             batch.unpersist()
 
-    writer = _frames_stream(spark, run).writeStream.foreachBatch(land)
+    writer = _frames_stream(spark, run, "earliest").writeStream.foreachBatch(land)
     return _finish(_start(writer, run, "ingest"), run)
 
 
@@ -361,26 +361,22 @@ def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> St
 # Monitor
 
 
-def stream_counts_stream(spark: SparkSession, frames_run: Run, alerts_source: str, threshold: float = 0.6,
-                         dedup_delay: str = "10 minutes") -> StreamingQuery:
+def stream_counts_stream(spark: SparkSession, frames_run: Run, alerts_source: str, threshold: float = 0.6) -> StreamingQuery:
     """Running totals of decodable frame messages and of alerts at or above ``threshold``.
 
-    Both topics are read as streams; landing copies of a message are removed within
-    ``dedup_delay`` of record time.  The totals are a streaming aggregate kept in the checkpoint,
+    Both topics are read as streams; a landing copy of a message counts once,
+    however late it comes.  For that the state holds each message's topic, partition and offset, so use the
+    RocksDB state store for long runs.  Images and texts are reduced to a flag before any shuffle.  The totals are a streaming aggregate kept in the checkpoint,
     rewritten to ``<out>/counts`` after each trigger.
     """
-    def distinct(df: DataFrame) -> DataFrame:
-        return (df.withWatermark("timestamp", dedup_delay)
-                .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-
-    f = distinct(_frames_stream(spark, frames_run)).select(
-        images.is_image("value").cast("long").alias("f"), F.lit(0).cast("long").alias("a"))
+    f = _frames_stream(spark, frames_run, "earliest").select(
+        *records.MESSAGE_ID, images.is_image("value").cast("long").alias("f"), F.lit(0).cast("long").alias("a"))
     alert_run = Run(alerts_source, frames_run.out, frames_run.checkpoint, frames_run.kafka_options,
                     frames_run.max_files_per_trigger, frames_run.trigger, frames_run.available_now)
-    parsed = records.classify_alert_messages(distinct(_alerts_stream(spark, alert_run)))
-    a = parsed.select(F.lit(0).cast("long").alias("f"),
+    parsed = records.classify_alert_messages(_alerts_stream(spark, alert_run))
+    a = parsed.select(*records.MESSAGE_ID, F.lit(0).cast("long").alias("f"),
                       (F.col("reason").isNull() & (F.col("confidence") >= F.lit(threshold))).cast("long").alias("a"))
-    totals = f.unionByName(a).agg(F.sum("f").alias("frames"), F.sum("a").alias("alerts"))
+    totals = f.unionByName(a).dropDuplicates(records.MESSAGE_ID).agg(F.sum("f").alias("frames"), F.sum("a").alias("alerts"))
     out = frames_run.path("counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
