@@ -25,8 +25,8 @@ from fraywatch.llm.text import packs, shingle_sets
 
 SHINGLE = 5
 PERCENT = 80
-FREQUENT = 50
-MAX_FREQUENT = 1 << 17
+FREQUENT = 10
+MAX_FREQUENT = 1 << 19
 _TILE_ROWS = 500
 
 
@@ -39,12 +39,12 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             sets = [shingle_sets(p, SHINGLE)[0] for p in packs(batch["text"])]
             values, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts > 2
+            often = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["h", "n"])
 
     found = docs.select("text").mapInArrow(task, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
     top = found.filter(F.col("n") > FREQUENT).orderBy(F.desc("n"), "h").limit(MAX_FREQUENT)
-    return np.sort(np.array([r[0] for r in top.select("h").collect()], np.int64).view(np.uint64))
+    return np.sort(np.asarray(top.select("h").toArrow()["h"]).astype(np.int64).view(np.uint64))
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -73,7 +73,9 @@ def signatures(docs: DataFrame) -> DataFrame:
         bitmap = pa.Array.from_buffers(pa.binary(), len(pack), [None, pa.py_buffer((edges // 8).astype(np.int32)), pa.py_buffer(packed)])
         total = np.concatenate([[0], np.cumsum(hashes * (hashes | np.uint64(1)))]).astype(np.uint64)
         # 44 bits keep the shuffled keys short; keys that collide only add comparisons
-        keys = ragged((hashes[key] >> np.uint64(20)).astype(np.int64), np.concatenate([[0], np.cumsum(key)])[offsets])
+        order = np.flatnonzero(key)
+        order = order[np.lexsort((place[order], row[order]))]
+        keys = ragged((hashes[order] >> np.uint64(20)).astype(np.int64), np.concatenate([[0], np.cumsum(key)])[offsets])
         return sizes, (total[offsets[1:]] - total[offsets[:-1]]).view(np.int64), bitmap, keys
 
     return with_text_columns(docs, "text", "n long, whole long, bitmap binary, keys array<long>", sign, drop=("text",))
@@ -160,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     signs = stored(signatures(docs), "signatures")
     one = signs.filter("n > 0 AND doc IS NOT NULL")
-    keys = one.select("doc", "n", F.explode("keys").alias("key"))
+    keys = one.select("doc", "n", F.posexplode("keys").alias("place", "key"))
     tiles = keys.groupBy("key").agg(F.min("doc").alias("head"), F.max("doc").alias("last")).filter("head < last")
     shared = stored(keys.join(stored(tiles.drop("last"), "tiles"), "key"), "tile-members")
     docs = docs.filter("doc IS NOT NULL")
@@ -172,10 +174,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     open_rows = shared.join(groups, "doc", "left").withColumn("group", F.coalesce("component", "doc"))
     mixed = open_rows.filter("doc > head").groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h")
     open_rows = stored(open_rows.filter("doc > head").join(stored(mixed.select("key"), "mixed"), "key").select(
-        "key", "doc", "n", "group"), "open-members")
+        "key", "doc", "n", "group", "place"), "open-members")
+    # The first shingle that a linked pair shares leaves room for the whole overlap after it, so later ones need no look.
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = x.join(y, F.expr(f"""x.key = y.key AND x.doc > y.doc AND x.group <> y.group
-        AND 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"""))
+        AND 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)
+        AND {100 + PERCENT} * least(x.n - x.place, y.n - y.place) >= {PERCENT} * (x.n + y.n)"""))
     rest = _linked(rest.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct(), narrow, docs)
     groups = stored(components(links.union(rest)), "groups")
     out = signs.select("doc", "n").join(groups, signs["doc"] == groups["node"], "left")
