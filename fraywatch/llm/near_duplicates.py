@@ -152,6 +152,49 @@ def _linked(pairs: DataFrame, signs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(found.union(passing.filter("same").select("a", "b")), "found-links")
 
 
+def tile_members(keys: DataFrame) -> DataFrame:
+    """Rows ``key``, ``doc``, ``n``, ``place`` of keys that several documents hold, with the smallest such ``doc`` as ``head``.
+
+    The keys are sorted once over all tasks, by key and document, so a frequent key spreads over several tasks.
+    Each task drops the keys it sees once.  Only its first and last key may go on in other tasks: these rows stay, and the
+    heads that tasks report for them, at most two each, are compared afterwards.
+    """
+    names = ["key", "doc", "n", "place"]
+
+    def task(batches):
+        head = first = last = None  # of the key read last, and the first and last key of the task
+        held = np.zeros((4, 0), np.int64)  # a row that opened its key at the end of a batch
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([np.asarray(batch[c]).astype(np.int64) for c in names])], axis=1)
+            if not rows.shape[1]:
+                continue
+            key, doc = rows[0], rows[1]
+            opens = np.ones(len(key), bool)
+            opens[1:] = key[1:] != key[:-1]
+            opens[0] = held.shape[1] > 0 or last is None or key[0] != last
+            run = np.maximum.accumulate(np.where(opens, np.arange(len(key)), -1))
+            heads = np.where(run < 0, 0 if head is None else head, doc[run])
+            if first is None:
+                first = (key[0], doc[0])
+            keep = ~opens
+            keep[:-1] |= ~opens[1:]
+            keep |= key == first[0]
+            held = rows[:, -1:] if opens[-1] else rows[:, :0]
+            keep[-1] &= not opens[-1]
+            head, last = heads[-1], key[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (*rows, heads)], [*names, "head"])
+        if last is not None:
+            ends = np.array([first, (last, head)], np.int64)
+            nothing = pa.nulls(2, pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), *[nothing] * 3, pa.array(ends[:, 1])], [*names, "head"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*held, held[1])], [*names, "head"])
+
+    rows = keys.select(names).repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")
+    found = stored(rows.mapInArrow(task, "key long, doc long, n long, place long, head long"), "tile-members")
+    ends = stored(found.filter("doc IS NULL").groupBy("key").agg(F.min("head").alias("least")), "tile-ends")
+    return found.filter("doc IS NOT NULL").join(ends, "key", "left").select(*names, F.coalesce("least", "head").alias("head"))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links, for every row.
 
@@ -163,8 +206,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     signs = stored(signatures(docs), "signatures")
     one = signs.filter("n > 0 AND doc IS NOT NULL")
     keys = one.select("doc", "n", F.posexplode("keys").alias("place", "key"))
-    tiles = keys.groupBy("key").agg(F.min("doc").alias("head"), F.max("doc").alias("last")).filter("head < last")
-    shared = stored(keys.join(stored(tiles.drop("last"), "tiles"), "key"), "tile-members")
+    shared = tile_members(keys)
     docs = docs.filter("doc IS NOT NULL")
     narrow = one.select("doc", "n", "whole", "bitmap")
     first = shared.filter("doc > head").select(F.col("doc").alias("a"), F.col("head").alias("b")).distinct()

@@ -61,6 +61,20 @@ def test_near_duplicate_groups(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_tile_members_over_any_batches_and_tasks(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([7, rng.randrange(200)]), i, 9, i % 3) for i in range(400)]
+    holders = Counter(r[0] for r in rows)
+    heads = {k: min(r[1] for r in rows if r[0] == k) for k in holders}
+    keys = spark.createDataFrame(rows, "key long, doc long, n long, place int").repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = [tuple(r) for r in near_duplicates.tile_members(keys).filter("doc > head").collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(got) == sorted((*r, heads[r[0]]) for r in rows if r[1] > heads[r[0]])
+
+
 def test_repeated_strings_are_removed(docs, texts, empty):
     first, want = {}, {}
     for i, t in enumerate(texts):
