@@ -75,15 +75,19 @@ def _run_with_flush(spark: SparkSession, writer, run: Run, name: str, control_di
     """Run a query that keeps per-camera windows; with ``flush`` end the input afterwards.
 
     A bounded replay without a rate limit reads all its input in the first micro-batch, so the
-    end-of-input markers can be in place before it starts (they only take effect from the second
-    batch on).  Otherwise the query runs first and is started once more after the markers.
+    end-of-input markers can be in place before it starts.  Otherwise the query runs first and is
+    started once more after the markers.
     """
+    def end_input() -> None:
+        topic = topics.read_frames(spark, run.source, kafka_options=run.kafka_options)
+        seqstream.flush(records.classify_frame_messages(topic), control_dir)
+
     single_pass = flush and run.available_now and run.max_files_per_trigger is None and run.kafka_options is None
     if single_pass:
-        seqstream.flush(spark, control_dir)
+        end_input()
     query = _finish(_start(writer, run, name), run)
     if flush and run.available_now and not single_pass:
-        seqstream.flush(spark, control_dir)
+        end_input()
         query = _finish(_start(writer, run, name), run)
     return query
 
@@ -105,13 +109,11 @@ def _publish(df: DataFrame, target: dict | None, path: str, batch_id: int) -> No
 # Sequences and the detector
 
 
-def _on_time_decoded(spark: SparkSession, run: Run, lateness_ms: int, pixels: bool = True) -> DataFrame:
-    """Valid, on-time frames of the stream with their decoded image (or only its shape and error
-    flag when ``pixels`` is false); undecodable frames kept."""
+def _on_time_probed(spark: SparkSession, run: Run, lateness_ms: int) -> DataFrame:
+    """Valid, on-time frames of the stream with the shape of their image; undecodable frames have an ``error``."""
     msgs = records.classify_frame_messages(_frames_stream(spark, run))
     valid = records.on_time(msgs.filter(F.col("reason").isNull()), lateness_ms)
-    frames = valid.select("camera_id", "frame_id", "ts", "record_ts", "payload")
-    return images.decode_frames(frames) if pixels else images.probe_frames(frames)
+    return images.probe_frames(valid.select("camera_id", "frame_id", "ts", "record_ts", "partition", "offset", "payload"))
 
 
 def sliding_sequences_stream(spark: SparkSession, run: Run, length: int = 16, lateness_ms: int = 5000,
@@ -120,8 +122,8 @@ def sliding_sequences_stream(spark: SparkSession, run: Run, length: int = 16, la
 
     With ``flush`` the input is treated as finished after this run: waiting frames are released.
     """
-    decoded = _on_time_decoded(spark, run, lateness_ms, pixels=False).filter(F.col("error").isNull())
-    frames = decoded.withColumn("values", F.array().cast("array<double>"))
+    frames = _on_time_probed(spark, run, lateness_ms).withColumn(
+        "values", F.when(F.col("error").isNull(), F.array().cast("array<double>")))
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = (seqstream.stream_sequences(frames, control, length, lateness_ms)
             .filter(F.col("kind") == "sequence").drop("kind", "values_seq"))
@@ -204,8 +206,8 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
         feature = F.array(images.payload_intensity(F.col("payload")))
     # undecodable frames keep a null feature vector: the window reports them instead of using them
     usable = F.col("_v").isNotNull() & F.forall("_v", lambda v: v.isNotNull())
-    feats = (valid.select("camera_id", "frame_id", "ts", "record_ts", feature.alias("_v"))
-             .select("camera_id", "frame_id", "ts", "record_ts", F.when(usable, F.col("_v")).alias("values")))
+    feats = (valid.select("camera_id", "frame_id", "ts", "record_ts", "partition", "offset", feature.alias("_v"))
+             .select("camera_id", "frame_id", "ts", "record_ts", "partition", "offset", F.when(usable, F.col("_v")).alias("values")))
     control = seqstream.control_stream(spark, run.path("_control"))
     seqs = seqstream.stream_sequences(feats, control, length, lateness_ms)
     with_feat = seqs.select("kind", "camera_id", "frame_id", "event_time",

@@ -6,18 +6,21 @@ Spark has no row-count window on streams, so each camera keeps state (``applyInP
 - the frames still waiting, because an earlier frame of the camera might still arrive.
 
 A frame may arrive up to ``lateness`` after its capture time; later ones are dropped before any
-state sees them (:func:`fraywatch.operators.records.on_time`).  A waiting frame is released once
-no earlier on-time frame can still come: when the event-time watermark (newest capture time minus
-the lateness) has passed it, or when the camera has already delivered a frame recorded more than
-``lateness`` after it.  Released frames extend the history in ``(ts, frame_id)`` order, and every
-release at position ``length`` or later emits one sequence.  Resends and copies of a frame are
-recognised (same id waiting, or not newer than the last released frame) and dropped.  The emitted
-rows therefore equal :func:`fraywatch.operators.sequences.sliding_sequences` over the on-time
-frames, however the input is cut into micro-batches and across restarts from the checkpoint.
-
-End of input: a bounded replay is closed by :func:`flush`, which adds one control row with a
-capture time far in the future.  It moves the watermark past every waiting frame, so the timeouts
-of all cameras fire and release them.  After a flush the stream is finished.
+state sees them (:func:`fraywatch.operators.records.on_time`).  A waiting frame is released once its
+own camera has delivered a frame recorded more than ``lateness`` after it, as no earlier on-time frame
+can still come then.  A topic keeps the messages of one key in order, so neither other cameras, their clocks
+nor partitions that lag behind matter.  Released frames extend the history in ``(ts, frame_id)``
+order, and every release at position ``length`` or later emits one sequence.
+
+Of several messages with one frame, the one with the lowest ``(partition, offset)`` counts.  A frame
+without features (an undecodable one) waits like any other, so a good resend does not take its
+place; it is reported when released and enters no sequence.  The emitted rows therefore equal
+:func:`fraywatch.operators.sequences.sliding_sequences` over the on-time frames, however the input
+is cut into micro-batches and across restarts from the checkpoint.
+
+End of input: :func:`flush` writes one marker per camera, which releases all its waiting frames.
+Without it, the newest frames of a camera that falls silent wait for its next ones, and frames stamped ahead
+of the record time wait until that time has passed.
 """
 
 from __future__ import annotations
@@ -31,9 +34,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-CONTROL_KEY = "\u0000flush"
-FLUSH_TS = "9999-01-01 00:00:00"
-
 STATE = T.StructType([
     T.StructField("hist_ids", T.ArrayType(T.StringType())),
     T.StructField("hist_vals", T.ArrayType(T.ArrayType(T.DoubleType()))),
@@ -41,6 +41,8 @@ STATE = T.StructType([
     T.StructField("last_id", T.StringType()),
     T.StructField("pend_ids", T.ArrayType(T.StringType())),
     T.StructField("pend_us", T.ArrayType(T.LongType())),
+    T.StructField("pend_partitions", T.ArrayType(T.LongType())),
+    T.StructField("pend_offsets", T.ArrayType(T.LongType())),
     T.StructField("pend_vals", T.ArrayType(T.ArrayType(T.DoubleType()))),
     T.StructField("max_record_us", T.LongType()),
 ])
@@ -54,7 +56,7 @@ OUTPUT = T.StructType([
     T.StructField("values_seq", T.ArrayType(T.ArrayType(T.DoubleType()))),
 ])
 
-INPUT_COLUMNS = ["camera_id", "frame_id", "ts", "record_ts", "values"]
+CONTROL = T.StructType([T.StructField("camera_id", T.StringType())])
 
 
 def _window_function(length: int, lateness_ms: int):
@@ -63,47 +65,40 @@ def _window_function(length: int, lateness_ms: int):
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         camera = key[0]
+        hist_ids, hist_vals, last, max_rec, pending, ended = [], [], None, None, {}, False
         if state.exists:
-            (hist_ids, hist_vals, last_us, last_id, pend_ids, pend_us, pend_vals, max_rec) = state.get
-            hist_ids, hist_vals = list(hist_ids or []), [list(v) for v in (hist_vals or [])]
-            pending = {i: (int(t), list(v)) for i, t, v in zip(pend_ids or [], pend_us or [], pend_vals or [])}
-        else:
-            hist_ids, hist_vals, last_us, last_id, pending, max_rec = [], [], None, None, {}, None
-        rejected = []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if pdf.empty:
+            ids, vals, last_us, last_id, *waiting, max_rec = state.get
+            hist_ids, hist_vals = list(ids), [list(v) for v in vals]
+            last = None if last_us is None else (last_us, last_id)
+            pending = {i: (int(t), (int(p), int(o)), v) for i, t, p, o, v in zip(*waiting)}
+        for pdf in batches:
+            for fid, t, r, part, off, vals in zip(pdf["frame_id"], pdf["ts_us"], pdf["record_us"], pdf["partition"],
+                                                  pdf["offset"], pdf["values"]):
+                if fid is None:
+                    ended = True
                     continue
-                for fid, t, r, vals in zip(pdf["frame_id"], pdf["ts_us"], pdf["record_us"], pdf["values"]):
-                    t, r = int(t), int(r)
-                    max_rec = r if max_rec is None else max(max_rec, r)
-                    if vals is None:
-                        rejected.append((fid, t))  # no features (undecodable): reported, never windowed
-                        continue
-                    if last_us is not None and (t, fid) <= (last_us, last_id):
-                        continue  # a resend or copy of a frame already released
-                    if fid in pending:
-                        continue  # a resend or copy of a waiting frame
-                    pending[fid] = (t, [float(x) for x in vals] if vals is not None else [])
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        order = sorted(pending.items(), key=lambda kv: (kv[1][0], kv[0]))
-        out_rows = []
-        for fid, (t, vals) in order:
-            safe = t <= watermark_us or (max_rec is not None and t + lateness_us < max_rec)
-            if not safe:
+                t, at = int(t), (int(part), int(off))
+                max_rec = int(r) if max_rec is None else max(max_rec, int(r))
+                if last is not None and (t, fid) <= last:
+                    continue  # a resend or copy of a frame already released
+                if fid not in pending or at < pending[fid][1]:
+                    pending[fid] = (t, at, vals)
+        rejected, out_rows = [], []
+        for fid, (t, _, vals) in sorted(pending.items(), key=lambda kv: (kv[1][0], kv[0])):
+            if not ended and t + lateness_us >= max_rec:
                 break
             del pending[fid]
+            last = (t, fid)
+            if vals is None:
+                rejected.append((fid, t))
+                continue
             hist_ids.append(fid)
-            hist_vals.append(vals)
+            hist_vals.append([float(x) for x in vals])
             if len(hist_ids) >= length:
                 out_rows.append((camera, fid, t, hist_ids[-length:], hist_vals[-length:]))
             hist_ids, hist_vals = hist_ids[-keep:], hist_vals[-keep:]
-            last_us, last_id = t, fid
-        rest = sorted(pending.items(), key=lambda kv: (kv[1][0], kv[0]))
-        state.update((hist_ids, hist_vals, last_us, last_id, [k for k, _ in rest], [v[0] for _, v in rest],
-                      [v[1] for _, v in rest], max_rec))
-        if rest:
-            state.setTimeoutTimestamp(max(rest[0][1][0] // 1000, state.getCurrentWatermarkMs() + 1))
+        rest = [(i, t, *at, None if v is None else [float(x) for x in v]) for i, (t, at, v) in pending.items()]
+        state.update((hist_ids, hist_vals, *(last or (None, None)), *([r[c] for r in rest] for c in range(5)), max_rec))
         if rejected:
             yield pd.DataFrame({
                 "kind": ["undecodable"] * len(rejected), "camera_id": [camera] * len(rejected),
@@ -123,56 +118,40 @@ def _window_function(length: int, lateness_ms: int):
     return step
 
 
-def control_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("camera_id", T.StringType()),
-        T.StructField("frame_id", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("record_ts", T.TimestampType()),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ])
-
-
 def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
-    """Control rows (end-of-input markers) written by :func:`flush`; creates the folder if needed."""
-    spark.createDataFrame([], control_schema()).write.mode("append").parquet(control_dir)
-    return spark.readStream.schema(control_schema()).option("maxFilesPerTrigger", "1").parquet(control_dir)
+    """End-of-input markers written by :func:`flush`; creates the folder if needed."""
+    spark.createDataFrame([], CONTROL).write.mode("append").parquet(control_dir)
+    return spark.readStream.schema(CONTROL).parquet(control_dir)
 
 
-def flush(spark: SparkSession, control_dir: str) -> None:
-    """Append the end-of-input markers; the next run of the query releases every waiting frame.
+def flush(cameras: DataFrame, control_dir: str) -> None:
+    """Write the end-of-input marker of every ``camera_id`` in ``cameras``.
 
-    Call it only once the query has consumed all input.  Two markers are written as two files, read
-    one per micro-batch: the first moves the watermark to the far future, and the second batch
-    applies that watermark, which fires the timeout of every camera still holding frames.
+    The micro-batch that reads a camera's marker releases all its waiting frames, so no input may
+    come after that batch.
     """
-    marker = spark.createDataFrame([(CONTROL_KEY, CONTROL_KEY, None, None, [])], control_schema()) \
-        .withColumn("ts", F.to_timestamp(F.lit(FLUSH_TS))).withColumn("record_ts", F.to_timestamp(F.lit(FLUSH_TS)))
-    for _ in range(2):
-        marker.coalesce(1).write.mode("append").parquet(control_dir)
+    cameras.select("camera_id").distinct().write.mode("append").parquet(control_dir)
 
 
 def stream_sequences(frames: DataFrame, control: DataFrame | None = None, length: int = 16,
                      lateness_ms: int = 5000) -> DataFrame:
     """Per-camera count windows over a stream of on-time frames.
 
-    ``frames``: ``camera_id, frame_id, ts, record_ts, values`` (``values`` an ``array<double>``
+    ``frames``: ``camera_id, frame_id, ts, record_ts, partition, offset, values`` (``values`` an ``array<double>``
     feature vector, possibly empty; null for a frame without features, such as an undecodable one).
     Returns ``kind, camera_id, frame_id, event_time, frame_ids, values_seq`` in append mode, where
-    ``kind`` is ``sequence`` for a window or ``undecodable`` for a frame without features, reported
-    in the micro-batch it arrives and kept out of every window.
+    ``kind`` is ``sequence`` for a window or ``undecodable`` for a frame without features, kept out
+    of every window.
     """
-    src = frames.select(*INPUT_COLUMNS)
+    # times travel to Python as epoch microseconds: any year fits, and no time zone matters
+    src = frames.select("camera_id", "frame_id", F.unix_micros("ts").alias("ts_us"),
+                        F.unix_micros("record_ts").alias("record_us"), "partition", "offset", "values")
     if control is not None:
-        src = src.unionByName(control.select(*INPUT_COLUMNS))
-    watermarked = src.withWatermark("ts", f"{lateness_ms} milliseconds")
-    # times travel to Python as epoch microseconds, independent of the session time zone
-    # the predicate mentions the event-time column, so it stays above the watermark: control rows
-    # must reach the watermark before they are removed
-    is_frame = ~((F.col("camera_id") == F.lit(CONTROL_KEY)) & F.col("ts").isNotNull())
-    keyed = (watermarked.filter(is_frame)
-             .withColumn("ts_us", F.unix_micros("ts")).withColumn("record_us", F.unix_micros("record_ts")))
-    out = keyed.groupBy("camera_id").applyInPandasWithState(
-        _window_function(length, lateness_ms), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        # markers have no frame id; zeros keep the time columns whole numbers in pandas
+        nothing = {"ts_us": 0, "record_us": 0, "partition": 0, "offset": 0, "frame_id": None, "values": None}
+        src = src.unionByName(control.select("camera_id", *[F.lit(v).cast(src.schema[c].dataType).alias(c)
+                                                            for c, v in nothing.items()]))
+    out = src.groupBy("camera_id").applyInPandasWithState(
+        _window_function(length, lateness_ms), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
     return out.select("kind", "camera_id", "frame_id", F.timestamp_micros("event_us").alias("event_time"),
                       "frame_ids", "values_seq")

@@ -47,6 +47,46 @@ def test_stream_sequences_equal_batch_across_cuts_and_restart(spark, data_dir, s
     assert set(got) == want
 
 
+def test_stream_sequences_with_one_partition_per_batch(spark, data_dir, scratch):
+    pdf = _topic(spark, data_dir)
+    src = os.path.join(scratch, "topic")
+    for _, part in pdf.groupby("partition"):
+        _land(spark, part, src, 1)
+    run = jobs.Run(source=src, out=os.path.join(scratch, "out"), checkpoint=os.path.join(scratch, "ck"),
+                   max_files_per_trigger=1, available_now=True)
+    jobs.sliding_sequences_stream(spark, run, flush=True)
+    got = [(r.camera_id, r.frame_id, tuple(r.frame_ids)) for r in spark.read.parquet(run.path("sequences")).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == _batch_sequences(spark, data_dir)
+
+
+def test_odd_clocks_and_broken_frames_leave_other_frames_alone(spark, scratch):
+    """Made-up cameras: ``a`` is healthy, ``ahead`` runs in 2100, ``far`` has a frame of the year 5138, and ``broken``
+    sends a damaged image and then a good one under the same frame id."""
+    import datetime as dt
+    from builders import T0, frame_row
+    rows = []
+    for i in range(80):
+        now = T0 + dt.timedelta(milliseconds=100 * i)
+        for part, cam in enumerate(["a", "ahead", "far", "broken"]):
+            capture = now.replace(year=2100) if cam == "ahead" else now.replace(year=5138) if (cam, i) == ("far", 5) else now
+            damaged = {"value": b"damaged"} if (cam, i) == ("broken", 20) else {}
+            rows.append(frame_row(cam, f"f{i:02d}", capture, 2 * i, part, **damaged) | {"timestamp": now})
+            if damaged:
+                rows.append(frame_row(cam, f"f{i:02d}", capture, 2 * i + 1, part) | {"timestamp": now})
+    src = os.path.join(scratch, "topic")
+    _land(spark, pd.DataFrame(rows), src, 4)
+    run = jobs.Run(source=src, out=os.path.join(scratch, "out"), checkpoint=os.path.join(scratch, "ck"),
+                   max_files_per_trigger=1, available_now=True)
+    jobs.sliding_sequences_stream(spark, run, flush=True)
+    got = spark.read.parquet(run.path("sequences")).select("camera_id", "frame_id", "frame_ids").collect()
+    ids = {c: [f"f{i:02d}" for i in range(80)] for c in ("a", "ahead", "far", "broken")}
+    ids["far"].append(ids["far"].pop(5))
+    ids["broken"].remove("f20")
+    want = {(c, f[i], tuple(f[i - 15:i + 1])) for c, f in ids.items() for i in range(15, len(f))}
+    assert sorted((r.camera_id, r.frame_id, tuple(r.frame_ids)) for r in got) == sorted(want)
+
+
 def test_late_frame_dropped_on_time_frame_reordered(spark, scratch):
     from builders import T0, frame_row
     import datetime as dt
