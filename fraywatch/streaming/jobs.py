@@ -327,7 +327,7 @@ def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> St
     def consume(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            parsed = records.classify_alert_messages(records.distinct_messages(batch))
+            parsed = records.classify_alert_messages(batch)
             _publish(parsed.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
                      run.extra.get("dead_letters"), run.path("dead_letters"), batch_id)
             ok = parsed.filter(F.col("reason").isNull()).select(
@@ -355,7 +355,9 @@ def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> St
         finally:
             batch.unpersist()
 
-    writer = _alerts_stream(spark, run).writeStream.foreachBatch(consume)
+    # a landing copy is the same message, however late it comes
+    messages = _alerts_stream(spark, run).dropDuplicates(records.MESSAGE_ID)
+    writer = messages.writeStream.foreachBatch(consume)
     return _finish(_start(writer, run, "alerts"), run)
 
 
@@ -434,7 +436,7 @@ def monitor_stream(spark: SparkSession, frames_run: Run, alerts_source: str, hol
                 top = top.unionByName(prev_recent.select(*top.columns))
             order = [F.col("timestamp").desc(), F.col("event_time").desc(), F.col("partition").desc(),
                      F.col("offset").desc()]
-            merged = top.orderBy(*order).limit(n_recent)
+            merged = top.dropDuplicates(["partition", "offset"]).orderBy(*order).limit(n_recent)
             _write_batch(merged, recent_path, batch_id)
             # per-camera status: latest frame and latest alert, merged with the previous table
             last = dec.groupBy("camera_id").agg(F.max(F.struct("ts", "frame_id")).alias("last_frame"))

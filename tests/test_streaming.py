@@ -106,6 +106,26 @@ def test_late_frame_dropped_on_time_frame_reordered(spark, scratch):
     assert len(got) == 21 - 15
 
 
+def test_alert_copies_in_later_batches_change_nothing(spark, scratch):
+    """Made-up alerts, the first of which is landed again in the next micro-batch."""
+    from builders import T0, alert_row, alerts_df, frame_row, frames_df
+    value = b'{"camera_id": "c", "event_time": 1772474400000, "label": "Fight", "confidence": 0.9}'
+    alerts, frames = os.path.join(scratch, "alerts"), os.path.join(scratch, "frames")
+    for offsets in ([0, 1], [0, 2]):
+        alerts_df(spark, [alert_row(value, i) for i in offsets]).coalesce(1).write.mode("append").parquet(alerts)
+    frames_df(spark, [frame_row("c", "f0", T0, 0)]).coalesce(1).write.parquet(frames)
+
+    def run(source, name):
+        return jobs.Run(source=source, out=os.path.join(scratch, name), checkpoint=os.path.join(scratch, name, "ck"),
+                        max_files_per_trigger=1, available_now=True)
+
+    consumer, dashboard = run(alerts, "consumer"), run(frames, "dashboard")
+    jobs.handle_alerts_stream(spark, consumer, spark.createDataFrame([("c", "f0", T0)], "camera_id string, frame_id string, ts timestamp"))
+    jobs.monitor_stream(spark, dashboard, alerts)
+    for rows in (spark.read.parquet(consumer.path("highlights")), jobs.latest_batch(spark, dashboard.path("recent"))):
+        assert sorted(r.offset for r in rows.select("offset").collect()) == [0, 1, 2]
+
+
 def test_stream_counts_equal_batch(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     run = jobs.Run(source=os.path.join(root, "frame_records.parquet"), out=os.path.join(scratch, "out"),
