@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraywatch.llm.graph import components
-from fraywatch.llm.tables import ragged, stored, with_text_columns
+from fraywatch.llm.tables import likely_in, ragged, stored, with_text_columns
 from fraywatch.llm.text import packs, shingle_sets
 
 SHINGLE = 5
@@ -127,7 +127,8 @@ def _linked(pairs: DataFrame, signs: DataFrame, docs: DataFrame) -> DataFrame:
         F.col("a").alias("doc"), "b", F.pmod(F.xxhash64("a"), "tiles").alias("tile"), F.lit(1).alias("part"))
     firsts = tiles.select(F.col("b").alias("doc"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias(
         "tile"), F.lit(0).alias("part"))
-    rows = docs.join(stored(members.union(firsts), "tile-rows"), "doc")
+    wanted = stored(members.union(firsts), "tile-rows")
+    rows = likely_in(docs, wanted, "doc").join(wanted, "doc")
     rows = rows.repartition("b", "tile").sortWithinPartitions("b", "tile", "part")
 
     def task(batches):
@@ -213,10 +214,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = _linked(first, narrow, docs)
     # members of a tile that are still in different groups
     groups = components(links).withColumnRenamed("node", "doc")
-    open_rows = shared.join(groups, "doc", "left").withColumn("group", F.coalesce("component", "doc"))
-    mixed = open_rows.filter("doc > head").groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h")
-    open_rows = stored(open_rows.filter("doc > head").join(stored(mixed.select("key"), "mixed"), "key").select(
-        "key", "doc", "n", "group", "place"), "open-members")
+    grouped = stored(shared.filter("doc > head").join(groups, "doc", "left").select(
+        "key", "doc", "n", "place", F.coalesce("component", "doc").alias("group")), "grouped-members")
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h")
+    open_rows = stored(grouped.join(stored(mixed.select("key"), "mixed"), "key"), "open-members")
     # The first shingle that a linked pair shares leaves room for the whole overlap after it, so later ones need no look.
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = x.join(y, F.expr(f"""x.key = y.key AND x.doc > y.doc AND x.group <> y.group

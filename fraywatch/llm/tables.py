@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from fraywatch.llm.text import Pack, packs
 from fraywatch.session import work_dir
 
+FILTER_WORDS = 1 << 19
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
@@ -26,6 +28,19 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may occur in that of ``ids``, to drop wide rows before a join shuffles them.
+
+    This is a Bloom filter with one hash: no row with a match is lost, and some without one pass.  At most
+    ``FILTER_WORDS`` rows are broadcast, however many ids there are; with very many, more rows pass.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(64 * FILTER_WORDS))
+    words = ids.select(bit.alias("_bit")).groupBy(F.expr("shiftright(_bit, 6)").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(_bit % 64 AS INT)))").alias("_set"))
+    marked = df.withColumn("_bit", bit).join(F.broadcast(words), F.expr("shiftright(_bit, 6) = _word"))
+    return marked.filter("(shiftright(_set, CAST(_bit % 64 AS INT)) & 1) = 1").select(df.columns)
+
+
 def with_text_columns(df: DataFrame, text: str, columns: str, compute: Callable[[Pack], tuple],
                       drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``columns`` (a DDL string), computed by ``compute`` from packs of whole texts.

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraywatch.llm import language, leaks, mixing, near_duplicates, neighbours, quality, repeats, scoring, tokens, warc
+from fraywatch.llm.tables import likely_in
 from fraywatch.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -75,6 +76,14 @@ def test_tile_members_over_any_batches_and_tasks(spark):
     assert sorted(got) == sorted((*r, heads[r[0]]) for r in rows if r[1] > heads[r[0]])
 
 
+def test_filter_before_a_join_loses_no_match(spark):
+    ids = spark.range(0, 3000, 3).withColumnRenamed("id", "doc")
+    rows = spark.range(-500, 3000).select(F.col("id").alias("doc"), F.lit("x").alias("text"))
+    got = {r["doc"] for r in likely_in(rows, ids, "doc").collect()}
+    assert got >= set(range(0, 3000, 3)) and len(got) < 1100
+    assert likely_in(rows, ids.limit(0), "doc").count() == 0
+
+
 def test_repeated_strings_are_removed(docs, texts, empty):
     first, want = {}, {}
     for i, t in enumerate(texts):
