@@ -79,9 +79,12 @@ def frame_rejects(records: DataFrame) -> DataFrame:
     Besides the validation reasons, a valid message is a ``repeat`` when a lower
     ``(partition, offset)`` carries the same camera and frame id.
     """
-    msgs = (classify_frame_messages(records)
-            .select(*MESSAGE_ID, "camera_id", "frame_id", "reason")
-            .dropDuplicates(MESSAGE_ID))
+    return message_rejects(classify_frame_messages(records))
+
+
+def message_rejects(msgs: DataFrame) -> DataFrame:
+    """:func:`frame_rejects` for messages that :func:`classify_frame_messages` has already judged."""
+    msgs = msgs.select(*MESSAGE_ID, "camera_id", "frame_id", "reason").dropDuplicates(MESSAGE_ID)
     keep = (msgs.filter(F.col("reason").isNull())
             .groupBy("camera_id", "frame_id")
             .agg(F.min(F.struct("partition", "offset", "topic")).alias("kept")))

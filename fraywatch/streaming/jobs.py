@@ -250,42 +250,19 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
 
 
 def ingest_frames_stream(spark: SparkSession, run: Run) -> StreamingQuery:
-    """Land the frame topic into ``<out>/frames`` once per frame; rejects go to ``<out>/quarantine``.
+    """Land the frame topic; read it with :func:`landed_frames` and :func:`landed_rejects`.
 
-    Each micro-batch keeps the lowest ``(partition, offset)`` copy of every ``(camera_id,
-    frame_id)`` and drops keys the table already holds.  The frames table is partitioned by capture
-    hour, and only the hours present in the batch are read for that check, so the work per batch
-    follows the batch, not the table.  Rows are written under ``batch_id=<n>``: a re-run batch
-    replaces its own attempt and skips only keys landed by earlier batches.
+    Each micro-batch writes its own lowest ``(partition, offset)`` copy of every frame to
+    ``<out>/frames`` and what it found about every message, without images, to ``<out>/messages``.
+    Copies of a frame in different batches are settled when the tables are read, so the order in
+    which messages arrive never matters and a batch costs what its own input costs.  Both are
+    written under ``batch_id=<n>``, so a batch that runs again replaces its own attempt.
     """
-    frames_path, quarantine_path = run.path("frames"), run.path("quarantine")
-
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            msgs = (records.classify_frame_messages(batch)
-                    .dropDuplicates(records.MESSAGE_ID))  # landing copies of one message are one message
-            msgs.persist()
-            first = (msgs.filter(F.col("reason").isNull()).groupBy("camera_id", "frame_id")
-                     .agg(F.min(F.struct("partition", "offset", "ts", "record_ts", "payload")).alias("m"))
-                     .select("camera_id", "frame_id", "m.*")
-                     .withColumn("ts_hour", F.date_trunc("hour", "ts")))
-            first.persist()
-            hours = [r[0] for r in first.select("ts_hour").distinct().collect()]
-            existing = _landed(spark, frames_path, hours, batch_id)
-            new = first
-            if existing is not None:
-                new = first.join(existing.select("camera_id", "frame_id"), ["camera_id", "frame_id"], "left_anti")
-            kept = new.select("partition", "offset")
-            # rejects: invalid messages, and valid ones that are not the kept copy of their frame
-            invalid = msgs.filter(F.col("reason").isNotNull()).select("partition", "offset", "camera_id", "reason")
-            repeats = (msgs.filter(F.col("reason").isNull()).join(kept, ["partition", "offset"], "left_anti")
-                       .select("partition", "offset", "camera_id", F.lit("repeat").alias("reason")))
-            _write_batch(invalid.unionByName(repeats), quarantine_path, batch_id)
-            (new.write.mode("overwrite").partitionBy("ts_hour")
-             .parquet(f"{frames_path}/batch_id={batch_id}"))
-            first.unpersist()
-            msgs.unpersist()
+            _write_batch(records.parse_frame_records(batch), run.path("frames"), batch_id)
+            _write_batch(records.classify_frame_messages(batch).drop("payload"), run.path("messages"), batch_id)
         finally:
             batch.unpersist()
 
@@ -293,21 +270,24 @@ def ingest_frames_stream(spark: SparkSession, run: Run) -> StreamingQuery:
     return _finish(_start(writer, run, "ingest"), run)
 
 
-def _landed(spark: SparkSession, frames_path: str, hours: list, batch_id: int) -> DataFrame | None:
-    """Frames landed by earlier batches in the given capture hours, or None when nothing is landed."""
-    try:
-        table = spark.read.parquet(frames_path)
-    except AnalysisException:  # the table does not exist before the first batch
-        return None
-    if "batch_id" not in table.columns:
-        return None
-    return table.filter((F.col("batch_id") < batch_id) & F.col("ts_hour").isin(hours))
-
-
 def landed_frames(spark: SparkSession, out: str) -> DataFrame:
-    """The frames table written by :func:`ingest_frames_stream`."""
-    t = spark.read.parquet(f"{out.rstrip('/')}/frames")
-    return t.select("camera_id", "frame_id", "ts", "record_ts", "partition", "offset", "payload")
+    """One row per ``(camera_id, frame_id)`` landed by :func:`ingest_frames_stream`: the lowest ``(partition, offset)``.
+
+    Frames that came in several batches are found without their images.  They are few, as a batch
+    lands a frame once, so Spark can broadcast them and leave the images where they are.
+    """
+    landed = spark.read.parquet(f"{out.rstrip('/')}/frames")
+    resent = (landed.groupBy(F.col("camera_id").alias("_camera"), F.col("frame_id").alias("_frame"))
+              .agg(F.min(F.struct("partition", "offset", "batch_id")).alias("_kept"), F.count("*").alias("_copies"))
+              .filter("_copies > 1"))
+    same = F.col("camera_id").eqNullSafe(F.col("_camera")) & (F.col("frame_id") == F.col("_frame"))
+    return (landed.join(resent, same, "left").filter("_kept IS NULL OR batch_id = _kept.batch_id")
+            .select("camera_id", "frame_id", "ts", "record_ts", "partition", "offset", "payload"))
+
+
+def landed_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Landed messages that are not in :func:`landed_frames`, as :func:`fraywatch.operators.records.frame_rejects`."""
+    return records.message_rejects(spark.read.parquet(f"{out.rstrip('/')}/messages"))
 
 
 # ----------------------------------------------------------------------------------------------

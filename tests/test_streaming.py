@@ -137,21 +137,42 @@ def test_stream_counts_equal_batch(spark, data_dir, scratch):
     assert (got.frames, got.alerts) == (want.frames, want.alerts)
 
 
-def test_ingest_lands_each_frame_once(spark, data_dir, scratch):
+def _ingested(spark, run, topic):
+    """Frames and rejects of the ingest job, each beside those of the whole topic read at once."""
+    jobs.ingest_frames_stream(spark, run)
+    key = ["camera_id", "frame_id", "partition", "offset", "ts", "record_ts", F.md5("payload").alias("image")]
+    rows = lambda df, *c: sorted(map(repr, df.select(*c).collect()))
+    return [(rows(jobs.landed_frames(spark, run.out), *key), rows(records.parse_frame_records(topic), *key)),
+            (rows(jobs.landed_rejects(spark, run.out), "*"), rows(records.frame_rejects(topic), "*"))]
+
+
+def test_ingest_lands_each_frame_once_in_any_order(spark, data_dir, scratch):
     pdf = _topic(spark, data_dir)
+    for name, order in (("arrival", pdf), ("reversed", pdf.iloc[::-1])):
+        src = os.path.join(scratch, name, "topic")
+        _land(spark, order, src, 5)
+        run = jobs.Run(source=src, out=os.path.join(scratch, name, "out"), checkpoint=os.path.join(scratch, name, "ck"),
+                       max_files_per_trigger=1, available_now=True)
+        topic = spark.read.parquet(os.path.join(data_dir, "odd", "frame_records.parquet"))
+        for got, want in _ingested(spark, run, topic):
+            assert got == want and want
+
+
+def test_ingest_takes_a_lower_offset_that_comes_later(spark, scratch):
+    """Made-up messages: a resend stamped with another hour, its original a batch later, and copies after a restart."""
+    import datetime as dt
+    from builders import T0, frame_row, frames_df, image
     src = os.path.join(scratch, "topic")
-    _land(spark, pdf, src, 5)
     run = jobs.Run(source=src, out=os.path.join(scratch, "out"), checkpoint=os.path.join(scratch, "ck"),
                    max_files_per_trigger=1, available_now=True)
-    jobs.ingest_frames_stream(spark, run)
-    got = sorted((r.camera_id, r.frame_id, r.partition, r.offset) for r in jobs.landed_frames(spark, run.out).collect())
-    topic = spark.read.parquet(os.path.join(data_dir, "odd", "frame_records.parquet"))
-    want = sorted((r.camera_id, r.frame_id, r.partition, r.offset)
-                  for r in records.parse_frame_records(topic).collect())
-    assert got == want
-    quarantined = sorted((r.partition, r.offset, r.reason) for r in spark.read.parquet(run.path("quarantine")).collect())
-    rejects = sorted((r.partition, r.offset, r.reason) for r in records.frame_rejects(topic).collect())
-    assert quarantined == rejects
+    first = frame_row("a", "f1", T0, 1, value=image(10))
+    resend = frame_row("a", "f1", T0 + dt.timedelta(hours=3), 7, value=image(20))
+    broken = frame_row("a", None, T0, 8)
+    for part in ([resend, broken], [first], [first, resend, broken]):
+        frames_df(spark, part).coalesce(1).write.mode("append").parquet(src)
+        found = _ingested(spark, run, spark.read.parquet(src))
+        assert all(got == want for got, want in found)
+    assert [len(got) for got, _ in found] == [1, 2]
 
 
 from hypothesis import given, settings
