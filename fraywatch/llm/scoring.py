@@ -1,91 +1,69 @@
-"""Language-model scores of whole documents, by context-tree weighting over the bytes of their words.
+"""Language-model scores of whole documents, by context-tree weighting over their bytes.
 
-A word is spelled byte by byte and each byte bit by bit.  For every context, from none up to the last four bytes of
-the word, each bit has a Krichevsky-Trofimov estimate.  Context-tree weighting mixes the estimates of all depths by
-how well each depth would have coded the training words.  The tree learns from distinct words, since its
-task is to price new and rare ones.  The price of a word is its own share of the training tokens, mixed with its
-spelling in the proportion of tokens seen only once.
+The model reads a document as its lower-cased words, each ended by a space, and one end mark.  It prices every byte bit
+by bit.  For every context, from none up to the last ``DEPTH`` bytes, whatever words they belong to, each bit has a
+Krichevsky-Trofimov estimate.  Context-tree weighting mixes the estimates of all depths by how well each depth would
+have coded the training texts.
 
-Word counts cover all training documents.  The commonest words are shared with every task, and all others are
-joined, so the vocabulary may grow without bound.
+Nothing that is learned has a size limit.  Texts are handled in blocks.  A block lists its distinct contexts with
+their next byte once; the lists of all blocks meet by context, where the trees are weighed, and each block
+gets back the prices of its own list.  Only the tree of the last two bytes is shared with every task.  Word counts serve
+``n_known`` and ``base_score``; the commonest words are shared with every task, and all others are joined.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraywatch.llm.tables import ragged, stored, take_ragged, with_text_columns
-from fraywatch.llm.text import packs, words
+from fraywatch.llm.text import SPACED, Pack, packs, word_bounds, words
 
-DEPTH = 4
-MAX_GRAMS = 1 << 20
+DEPTH = 5
+BLOCK_BYTES = 16 << 20
 SHARED_WORDS = 1 << 18
+_SPREAD = 40503  # odd, so it has an inverse modulo 2**16
 _U = np.uint64
 
 
-@dataclass
-class ContextTree:
-    """Per depth: node keys (context and bit prefix), the chance of a 1, and the weight of the node's own estimate.
-    ``grams`` and ``prices`` hold log10 chances of the bytes seen after each full context."""
-
-    nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-    grams: np.ndarray
-    prices: np.ndarray
-
-    def price(self, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """log10 chance of each byte after its context; below a context never seen, its parent decides."""
-        total = np.zeros(len(byte))
-        for b in range(8):
-            node = _U(1) << _U(b) | byte >> _U(8 - b)
-            one = (byte >> _U(7 - b)) & _U(1) == 1
-            p, seen = np.full(len(byte), 0.5), np.zeros(len(byte), bool)
-            for depth in range(len(self.nodes) - 1, -1, -1):
-                keys, chance, weight = self.nodes[depth]
-                if not len(keys):
-                    continue
-                key = (context >> _U(8 * (len(self.nodes) - 1 - depth))) << _U(8) | node
-                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                hit = keys[at] == key
-                own = np.where(one, chance[at], 1 - chance[at])
-                p = np.where(hit, np.where(seen, weight[at] * own + (1 - weight[at]) * p, own), p)
-                seen |= hit
-            total += np.log10(p)
-        return total
-
-    def spell(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 chance of each word."""
-        context, byte, row = spelled(data, offsets)
-        key = context << _U(8) | byte
-        at = np.minimum(np.searchsorted(self.grams, key), max(0, len(self.grams) - 1))
-        known = self.grams[at] == key if len(self.grams) else np.zeros(len(key), bool)
-        price = self.prices[at] if len(self.grams) else np.zeros(len(key))
-        rare, back = np.unique(key[~known], return_inverse=True)
-        price = np.where(known, price, 0.0)
-        price[~known] = self.price(rare >> _U(8), rare & _U(255))[back]
-        return np.bincount(row, price, len(offsets) - 1)
-
-
-def spelled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context, byte and word of every byte of the words, each ended by a space.  The nearest byte leads the context."""
-    lengths = np.diff(offsets) + 1
-    ends = np.cumsum(lengths)
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    text = np.full(int(ends[-1]) if len(ends) else 0, 32, _U)
+def spelled(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
+    """One gram, the context and the byte after it, for every byte of the folded texts, and the offsets of the texts.
+
+    The nearest byte leads the context, so contexts that end alike sort together.  The two nearest are scrambled, so
+    that equal ranges of grams hold about equally many.  A context never reaches into another text.
+    """
+    folded, starts, ends = word_bounds(pack, SPACED)
+    first = np.searchsorted(starts, pack.offsets)
+    after = np.cumsum(ends - starts + 1)
+    offsets = np.concatenate([[0], after])[first] + np.arange(len(first))
+    text = np.full(offsets[-1], 32, _U)
     inside = np.ones(len(text), bool)
-    inside[ends - 1] = False
-    text[inside] = data[offsets[0]:offsets[-1]]
-    place, context = np.arange(len(text)) - (ends - lengths)[row], np.zeros(len(text), _U)
+    inside[after - 1 + np.repeat(np.arange(len(pack)), np.diff(first))] = False
+    inside[offsets[1:] - 1] = False
+    text[inside] = folded[folded != 0]
+    text[offsets[1:] - 1] = 10
+    grams = text.copy()
     for k in range(1, DEPTH + 1):
-        back = np.zeros(len(text), _U)
-        back[k:] = text[:-k]
-        context |= np.where(place >= k, back, _U(0)) << _U(8 * (DEPTH - k))
-    return context, text, row
+        grams[k:] |= text[:-k] << _U(8 * (DEPTH - k + 1))
+    for k in range(DEPTH):
+        at = offsets[:-1] + k
+        grams[at[at < offsets[1:]]] &= _U(255 | (1 << 8 * k) - 1 << 8 * (DEPTH - k + 1))
+    return _scramble(grams, 8 * (DEPTH - 1), _SPREAD), offsets
+
+
+def _scramble(grams: np.ndarray, shift: int, factor: int) -> np.ndarray:
+    """Multiply the two nearest bytes, which begin at bit ``shift``, modulo 2**16."""
+    return ((grams >> _U(shift)) * _U(factor) & _U(0xFFFF)) << _U(shift) | grams & _U((1 << shift) - 1)
+
+
+def _merge(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, back = np.unique(np.concatenate(grams), return_inverse=True)
+    return keys, np.bincount(back, np.concatenate(counts), len(keys)).astype(np.int64), back
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -94,28 +72,174 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
         np.log(x + i) for i in range(8))
 
 
-def grow_tree(grams: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Weigh the tree of the distinct ``grams`` (context and byte), from the leaves to the root."""
-    context, byte = grams >> _U(8), grams & _U(255)
-    nodes: list = [None] * (DEPTH + 1)
-    below = None
-    for depth in range(DEPTH, -1, -1):
-        short = context >> _U(8 * (DEPTH - depth))
-        key = np.concatenate([short << _U(8) | _U(1) << _U(b) | byte >> _U(8 - b) for b in range(8)])
-        ones = np.concatenate([counts * ((byte >> _U(7 - b)) & _U(1)) for b in range(8)])
-        keys, back = np.unique(key, return_inverse=True)
-        n, n1 = np.bincount(back, np.tile(counts, 8), len(keys)), np.bincount(back, ones, len(keys))
-        own = _log_gamma(n1 + 0.5) + _log_gamma(n - n1 + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
-        if below is None:
-            mixed, weight = own, np.ones(len(keys))
+_SMALL = {x: _log_gamma(np.arange(4096) + x) for x in (0.5, 1.0)}
+
+
+def _log_gamma_of(n: np.ndarray, plus: float) -> np.ndarray:
+    out = _SMALL[plus][np.minimum(n, 4095)]
+    large = np.flatnonzero(n > 4095)
+    out[large] = _log_gamma(n[large] + plus)
+    return out
+
+
+def shorter(grams: np.ndarray, counts: np.ndarray, steps: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The sorted grams, their counts and, for each, its place among those with one context byte less; ``steps`` times."""
+    levels = []
+    for _ in range(steps):
+        keys, fewer, up = _merge([grams >> _U(16) << _U(8) | grams & _U(255)], [counts])
+        levels.append((grams, counts, up))
+        grams, counts = keys, fewer
+    return levels + [(grams, counts, np.zeros(len(grams), np.int64))]
+
+
+def weigh(levels: list, bit: int, leaves: np.ndarray | None = None) -> tuple[list, np.ndarray]:
+    """Weigh the trees of one bit from the longest contexts to the shortest.
+
+    Returns for each level, and each gram in it, the chance of its bit, the weight of that estimate against longer
+    contexts, and whether training texts hold the context.  The second result is the log likelihood of the shortest
+    contexts' trees, per gram.  ``leaves`` is that of the longest contexts where these have trees of their own.
+    """
+    out, mixed, into = [], None, None
+    for grams, counts, up in levels:
+        prefix = grams >> _U(8 - bit)
+        new = np.ones(len(grams), bool)
+        new[1:] = prefix[1:] != prefix[:-1]
+        first, node = np.flatnonzero(new), np.cumsum(new) - 1
+        one = (grams >> _U(7 - bit) & _U(1)).astype(np.int64)
+        n, ones = np.add.reduceat(counts, first), np.add.reduceat(counts * one, first)
+        own = _log_gamma_of(ones, 0.5) + _log_gamma_of(n - ones, 0.5) - _log_gamma_of(n, 1.0) - math.log(math.pi)
+        if mixed is None:
+            mixed, weight = own if leaves is None else leaves[first], np.ones(len(first))
         else:
-            parent = (below[0] >> _U(16)) << _U(8) | below[0] & _U(255)
-            mixed = np.logaddexp(own, np.bincount(np.searchsorted(keys, parent), below[1], len(keys))) - math.log(2)
+            mixed = np.logaddexp(own, np.bincount(node[into], mixed, len(first))) - math.log(2)
             weight = np.exp(own - math.log(2) - mixed)
-        below, nodes[depth] = (keys, mixed), (keys, (n1 + 0.5) / (n + 1), weight)
-    tree = ContextTree(nodes, grams[:0], np.zeros(0))
-    tree.grams, tree.prices = grams, tree.price(context, byte)
-    return tree
+        into = up[first]
+        chance = (np.where(one == 1, ones[node], (n - ones)[node]) + 0.5) / (n[node] + 1)
+        out.append((chance, weight[node], n[node] > 0))
+    return out, mixed[node]
+
+
+def descend(state: tuple, up: np.ndarray, level: tuple) -> tuple:
+    """Go to contexts one byte longer.  ``state`` is the chance mixed so far, the weight left, and the last estimate with
+    its weight; below a context that training texts lack, the last estimate gets all the weight left."""
+    done, left, chance, weight = (x[up] for x in state)
+    weight = np.where(level[2], weight, 1.0)
+    return done + left * weight * chance, left * (1 - weight), level[0], level[1]
+
+
+def _top_tree(parts: pa.Table) -> tuple[np.ndarray, list]:
+    """Grams of one context byte, and for each bit the state in which ``descend`` goes on from them."""
+    read = lambda name, kind: np.frombuffer(b"".join(parts[name].to_pylist()), kind)
+    grams = _scramble(read("grams", _U), 8, pow(_SPREAD, -1, 1 << 16))
+    order = np.argsort(grams)
+    levels = shorter(grams[order], read("counts", np.int64)[order], 2)
+    likely, states = read("likely", np.float64).reshape(-1, 8)[order], []
+    for bit in range(8):
+        (_, near, root), _ = weigh(levels, bit, likely[:, bit])
+        none = np.zeros(len(root[0]))
+        states.append(descend((none, none + 1, root[0], root[1]), levels[1][2], near))
+    return levels[1][0], states
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with their ``block``, and for each block its distinct grams with their counts in training
+    texts, in 256 parts."""
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.schema] + T.StructType.fromDDL(
+        "block long, part int, grams binary, counts binary").fields)
+    width = len(docs.columns)
+
+    def task(batches):
+        block, size, grams, counts = None, 0, [], []
+
+        def lists():
+            keys, n, _ = _merge(grams, counts)
+            cuts = np.searchsorted(keys >> _U(8 * DEPTH), np.arange(257, dtype=_U))
+            rows = [(p, np.diff(keys[a:b], prepend=_U(0)).tobytes(), n[a:b].tobytes())
+                    for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            part, packed, found = zip(*rows)
+            table = [pa.nulls(len(rows), f.type) for f in batch.schema] + [
+                pa.array([block] * len(rows), pa.int64()), pa.array(part, pa.int32()), pa.array(packed, pa.binary()),
+                pa.array(found, pa.binary())]
+            return pa.RecordBatch.from_arrays(table, schema.names)
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            block = batch["row"][0].as_py() if block is None else block
+            yield pa.RecordBatch.from_arrays(batch.columns[:width] + [
+                pa.array([block] * len(batch), pa.int64()), pa.nulls(len(batch), pa.int32()),
+                pa.nulls(len(batch), pa.binary()), pa.nulls(len(batch), pa.binary())], schema.names)
+            train = np.asarray(batch["train"])
+            for pack in packs(batch["text"]):
+                found, offsets = spelled(pack)
+                learn = np.repeat(train[pack.first:pack.first + len(pack)], np.diff(offsets))
+                for keys, factor in ((found[learn], 1), (found[~learn], 0)):
+                    keys, n = np.unique(keys, return_counts=True)
+                    grams.append(keys)
+                    counts.append(n * factor)
+                size += len(found)
+            if size >= BLOCK_BYTES:
+                yield lists()
+                block, size, grams, counts = None, 0, [], []
+        if grams:
+            yield lists()
+
+    return docs.mapInArrow(task, schema)
+
+
+def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.cumsum(np.frombuffer(x, _U), dtype=_U) for x in column.to_pylist()]
+
+
+def _tree_scores(blocks: DataFrame) -> DataFrame:
+    """``row`` and ``score``, the log10 chance of its whole text, of every row."""
+    lists = blocks.filter("part IS NOT NULL").select("block", "part", "grams", "counts")
+
+    def trees(table):
+        grams, counts, back = _merge(_unpack(table["grams"]), [np.frombuffer(x, np.int64) for x in table["counts"].to_pylist()])
+        return shorter(grams, counts, DEPTH - 2), back
+
+    def likelihood(table: pa.Table) -> pa.Table:
+        levels, _ = trees(table)
+        likely = np.stack([weigh(levels, bit)[1] for bit in range(8)], 1)
+        return pa.table({"grams": [levels[-1][0].tobytes()], "counts": [levels[-1][1].tobytes()], "likely": [likely.tobytes()]})
+
+    top = lists.groupBy("part").applyInArrow(likelihood, "grams binary, counts binary, likely binary").toArrow()
+    if not len(top):
+        return blocks.select("row", F.lit(0.0).alias("score"))
+    shared = blocks.sparkSession.sparkContext.broadcast(_top_tree(top))  # at most one entry per pair of bytes
+
+    def price(table: pa.Table) -> pa.Table:
+        levels, back = trees(table)
+        near, states = shared.value
+        pairs = _scramble(levels[-1][0], 8, pow(_SPREAD, -1, 1 << 16))
+        up = np.searchsorted(near, pairs >> _U(16) << _U(8) | pairs & _U(255))
+        total = np.zeros(len(levels[0][0]))
+        for bit in range(8):
+            state, at = states[bit], up
+            weighed, _ = weigh(levels, bit)
+            for i in range(len(levels) - 1, -1, -1):
+                state = descend(state, at, weighed[i])
+                at = levels[i - 1][2]
+            total += np.log10(state[0] + state[1] * state[2])
+        ends = np.cumsum([len(x) // 8 for x in table["grams"].to_pylist()])
+        prices = [x.astype(np.float32).tobytes() for x in np.split(total[back], ends[:-1])]
+        return pa.table({"block": table["block"], "part": table["part"], "grams": table["grams"], "prices": pa.array(prices, pa.binary())})
+
+    priced = lists.groupBy("part").applyInArrow(price, "block long, part int, grams binary, prices binary")
+
+    def add_up(texts: pa.Table, table: pa.Table) -> pa.Table:
+        table, scores = table.sort_by("part"), []
+        grams = np.concatenate(_unpack(table["grams"]))
+        prices = np.frombuffer(b"".join(table["prices"].to_pylist()), np.float32).astype(float)
+        for pack in packs(texts["text"]):
+            found, offsets = spelled(pack)
+            keys, back = np.unique(found, return_inverse=True)
+            scores.append(np.add.reduceat(prices[np.searchsorted(grams, keys)][back], offsets[:-1]))
+        return pa.table({"row": texts["row"], "score": np.concatenate(scores)})
+
+    texts = blocks.filter("part IS NULL").select("block", "row", "text")
+    return texts.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(add_up, "row long, score double")
 
 
 def count_words(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -141,57 +265,31 @@ def count_words(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     return found.groupBy("hash", "word").agg(F.sum("count").alias("count"))
 
 
-def _learn_tree(vocabulary: DataFrame) -> ContextTree:
-    def task(batches):
-        for batch in batches:
-            column = batch["word"]
-            offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-            context, byte, _ = spelled(np.frombuffer(column.buffers()[2], np.uint8), offsets)
-            grams, counts = np.unique(context << _U(8) | byte, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
-
-    grams = vocabulary.filter("count > 0").select("word").mapInArrow(task, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n"))
-    kept = grams.orderBy(F.desc("n"), "gram").limit(MAX_GRAMS).toArrow().sort_by("gram")
-    return grow_tree(np.asarray(kept["gram"]).astype(_U), np.asarray(kept["n"]).astype(float))
-
-
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``bits_per_byte`` of every row.
 
     Tokens are the lower-cased words and one end per document; whitespace and case carry no cost.  ``training``
-    marks the rows to learn from.  ``score`` is the model's log10 chance of the tokens, ``base_score`` that of a
-    unigram model with 0.1 added to each count.  Null and empty texts have the end only.  The tree holds up to
-    ``MAX_GRAMS`` contexts with their next byte, the most frequent ones.
+    marks the rows to learn from.  ``score`` is the model's log10 chance of the text, ``base_score`` that of a
+    unigram model with 0.1 added to each count.  Null and empty texts have the end only.
     """
     spark = docs.sparkSession
-    vocabulary = stored(count_words(docs, training, text), "vocabulary")
-    docs_seen = docs.filter(F.coalesce(training, F.lit(False))).count()
-    total, kinds, once = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), F.count_if(
-        F.col("count") == 1)).first()
+    blocks = stored(_blocks(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.coalesce(
+        training, F.lit(False)).alias("train"), F.col(text).alias("text"))), "text-blocks")
+    docs = blocks.filter("part IS NULL").select("row", "doc_id", "train", "text")
+    vocabulary = stored(count_words(docs, F.col("train")), "vocabulary")
+    docs_seen = docs.filter("train").count()
+    total, kinds = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     total, kinds = total + docs_seen, kinds + (docs_seen > 0)
-    fresh = (once + 1) / (total + 2)
-    tree = spark.sparkContext.broadcast(_learn_tree(vocabulary))  # at most MAX_GRAMS grams
 
-    def value(count, spelling):
-        share = (1 - fresh) * count / max(total, 1)
-        return np.log10((count + 0.1) / (total + 0.1 * (kinds + 1))), np.log10(share + fresh * 10.0 ** spelling + 1e-300)
+    def value(count):
+        return np.log10((count + 0.1) / (total + 0.1 * (kinds + 1)))
 
-    def price(batches):
-        for batch in batches:
-            column, count = batch["word"], np.asarray(batch["count"])
-            offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-            base, model = value(count, tree.value.spell(np.frombuffer(column.buffers()[2], np.uint8), offsets))
-            yield pa.RecordBatch.from_arrays([batch["hash"], batch["count"], pa.array(base), pa.array(model)],
-                                             ["hash", "count", "base", "model"])
-
-    priced = stored(vocabulary.mapInArrow(price, "hash long, count long, base double, model double"), "word-prices")
-    top = priced.orderBy(F.desc("count"), "hash").limit(SHARED_WORDS).toArrow()
+    top = vocabulary.orderBy(F.desc("count"), "hash").limit(SHARED_WORDS).select("hash", "count").toArrow()
     hashes = np.asarray(top["hash"]).astype(np.int64).view(_U)
     order = np.argsort(hashes)
-    table = np.stack([np.asarray(top["count"]) > 0, np.asarray(top["base"]), np.asarray(top["model"])], 1)[order].astype(float)
-    shared = spark.sparkContext.broadcast((hashes[order], table))  # at most SHARED_WORDS words
-    end = np.array([docs_seen > 0, *value(docs_seen, -1.0)], float)
+    count = np.asarray(top["count"]).astype(float)[order]
+    shared = spark.sparkContext.broadcast((hashes[order], np.stack([count > 0, value(count)], 1)))  # at most SHARED_WORDS words
+    end = np.array([docs_seen > 0, value(docs_seen)], float)
 
     def add_up(pack):
         common, values = shared.value
@@ -207,16 +305,15 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             sums[full] += np.add.reduceat(each, w.first[full], axis=0)
         rest = ragged(w.hashes[~known].view(np.int64), np.concatenate([[0], np.cumsum(~known)])[w.first])
         size = np.concatenate([[0], np.cumsum(w.ends - w.starts)])[w.first]
-        return w.counts + 1, np.diff(size) + w.counts + 1, sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2], rest
-
-    columns = "n_tokens long, n_bytes long, known long, base double, model double, rest array<long>"
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = stored(with_text_columns(rows, "text", columns, add_up, drop=("text",)).withColumn(
-        "row", F.monotonically_increasing_id()), "word-sums")
-    rare = rows.select("row", F.explode("rest").alias("hash")).join(priced, "hash").groupBy("row").agg(
-        F.count_if(F.col("count") > 0).alias("known2"), F.sum("base").alias("base2"), F.sum("model").alias("model2"))
+        return w.counts + 1, np.diff(size) + w.counts + 1, sums[:, 0].astype(np.int64), sums[:, 1], rest
+
+    columns = "n_tokens long, n_bytes long, known long, base double, rest array<long>"
+    rows = stored(with_text_columns(docs.drop("train"), "text", columns, add_up, drop=("text",)), "word-sums")
+    base = F.log10((F.col("count") + 0.1) / (total + 0.1 * (kinds + 1)))
+    rare = rows.select("row", F.explode("rest").alias("hash")).join(vocabulary.select("hash", "count"), "hash").groupBy("row").agg(
+        F.count_if(F.col("count") > 0).alias("known2"), F.sum(base).alias("base2"))
     plus = lambda a: F.col(a) + F.coalesce(F.col(f"{a}2"), F.lit(0))
-    out = rows.drop("rest").join(rare, "row", "left").select(
+    out = rows.drop("rest").join(rare, "row", "left").join(_tree_scores(blocks), "row").select(
         "doc_id", "n_tokens", plus("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        plus("base").alias("base_score"), plus("model").alias("score"), "n_bytes")
+        plus("base").alias("base_score"), "score", "n_bytes")
     return out.withColumn("bits_per_byte", -F.col("score") * math.log2(10) / F.col("n_bytes")).drop("n_bytes")

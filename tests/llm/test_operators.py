@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
-from math import log10
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
 import pytest
@@ -192,6 +192,60 @@ def test_scores_count_all_training_words(docs, texts, empty):
     assert scoring.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    rng = random.Random(8)
+    known = [_words(rng, 60) for _ in range(20)]
+    rows = [(i, known[i % 20]) for i in range(100)]
+    for i, t in enumerate(known):
+        loose = t.split()
+        rng.shuffle(loose)
+        rows += [(100 + i, t), (200 + i, " ".join(loose))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in scoring.score_texts(df, F.col("doc_id") < 100).collect()}
+    for i in range(20):
+        assert got[100 + i]["base_score"] == pytest.approx(got[200 + i]["base_score"])
+        assert got[100 + i]["score"] > got[200 + i]["score"] + 5
+
+
+def test_scores_are_those_of_one_tree_over_all_texts(spark):
+    texts = ["Ab  abc a", "abcab", "b\tca ab", None, "abc abd", "é a"]
+    read = lambda t: "".join(w + " " for w in (t or "").lower().split()).encode() + b"\n"
+    ones = Counter()
+    bits = lambda s: [(bytes(scoring.DEPTH) + s[:i], (c + 256) >> (8 - b), c >> (7 - b) & 1) for i, c in enumerate(s) for b in range(8)]
+    for t in texts[:4]:
+        for past, node, bit in bits(read(t)):
+            for d in range(scoring.DEPTH + 1):
+                ones[past[len(past) - d:], node, bit] += 1
+    children = {}
+    for past, node, _ in ones:
+        if past:
+            children.setdefault((past[1:], node), set()).add(past)
+    count = lambda past, node: (ones[past, node, 0], ones[past, node, 1])
+
+    def own(past, node):
+        a, b = count(past, node)
+        return lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1) - log(pi)
+
+    def tree(past, node):
+        if len(past) == scoring.DEPTH:
+            return own(past, node)
+        return float(np.logaddexp(own(past, node), sum(tree(c, node) for c in children[past, node]))) - log(2)
+
+    def chance(past, node, bit, d=0):
+        here = past[len(past) - d:]
+        n = count(here, node)
+        p = (n[bit] + 0.5) / (sum(n) + 1)
+        if d == scoring.DEPTH or not sum(count(past[len(past) - d - 1:], node)):
+            return p
+        w = exp(own(here, node) - log(2) - tree(here, node))
+        return w * p + (1 - w) * chance(past, node, bit, d + 1)
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for r in scoring.score_texts(df, F.col("doc_id") < 4).collect():
+        want = sum(log10(chance(*x)) for x in bits(read(texts[r["doc_id"]])))
+        assert r["score"] == pytest.approx(want, rel=1e-5)
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, docs, empty):
     rng = random.Random(4)
     syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ung", "ber", "ein"]}
