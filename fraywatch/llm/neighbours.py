@@ -71,15 +71,21 @@ class CentroidGraph:
 
 
 def fit_graph(vectors: np.ndarray, lists: int, seed: int = 0, rounds: int = 8) -> CentroidGraph:
-    """Centroids of ``vectors`` (unit rows) by k-means, linked into a graph."""
+    """Centroids of ``vectors`` (unit rows) by k-means, linked into a graph.
+
+    Copies count once, so however many there are, they get no more centroids than a single vector.
+    """
     rng = np.random.default_rng(seed)
+    vectors = np.unique(vectors.round(12), axis=0)
     centroids = vectors[rng.choice(len(vectors), min(lists, len(vectors)), replace=False)].copy()
     for _ in range(rounds):
         own = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in np.array_split(vectors, 1 + len(vectors) // 4096)])
         order = np.argsort(own, kind="stable")
         kinds, first = np.unique(own[order], return_index=True)
-        centroids[kinds] = np.add.reduceat(vectors[order], first, axis=0)
+        centroids = np.add.reduceat(vectors[order], first, axis=0)  # those without a vector go
         centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
+    centroids = np.unique(centroids.round(12), axis=0)
+    centroids = centroids[rng.permutation(len(centroids))]
     near = min(_NEAR, len(centroids))
     links = np.concatenate([np.argpartition(-(part @ centroids.T), near - 1, axis=1)[:, :near]
                             for part in np.array_split(centroids, 1 + len(centroids) // 1024)])

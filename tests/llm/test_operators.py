@@ -179,6 +179,26 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_neighbours_beside_a_large_group_of_copies(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(30_000, 8)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    graph = neighbours.fit_graph(unit, 75)
+    assert len(np.unique(graph.centroids.round(9), axis=0)) == len(graph.centroids) > 60
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    # queries around the copies, whose own neighbours are no copies
+    near = np.argsort(-(unit @ unit[0]), kind="stable")[10_000:10_200:4]
+    asked = df.filter(F.col("vec_id").isin(near.tolist()))
+    got = {(r[0], r[2]) for r in neighbours.nearest(df, asked).collect()}
+    hit = 0
+    for q in near.tolist():
+        score = np.round(unit @ unit[q], 12)
+        score[q] = -2
+        hit += sum((q, int(j)) in got for j in np.argsort(-score, kind="stable")[:5])
+    assert hit >= 0.95 * 5 * len(near)
+
+
 def test_scores_count_all_training_words(docs, texts, empty):
     train = [i for i in range(len(texts)) if i % 4]
     split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + ["\n"]
