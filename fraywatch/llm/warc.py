@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fraywatch.llm import files
 from fraywatch.llm.tables import stored
 
-SHARD_BYTES = 1 << 30
+SHARD_BYTES = 64 << 20  # uncompressed; each shard is written and read by a task of its own
 FILE_BYTES = 1 << 30
 SMALLEST_REVISIT = 1000
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "

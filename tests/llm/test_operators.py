@@ -127,6 +127,14 @@ def test_archives_round_trip(spark):
     assert [m["bytes"] for m in again] == [m["bytes"] for m in manifest]
 
 
+def test_archives_of_moderate_tables_spread_over_files(spark):
+    pages = spark.range(12).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.expr(
+        "repeat(CAST(id % 10 AS STRING), 12000000 + CAST(id AS INT))").alias("html"))
+    manifest = warc.write_warc(pages, work_dir(spark, "test"))
+    assert len(manifest) > 1
+    assert warc.read_warc(spark, manifest, payloads=False).count() == 12
+
+
 def test_borders_in_elias_fano_code():
     for values in ([0], [0, 0, 5, 5, 900, 100_000], list(range(0, 40_000, 7))):
         code = tokens.EliasFano.encode(np.array(values))
