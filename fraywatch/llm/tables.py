@@ -51,11 +51,11 @@ def with_text_columns(df: DataFrame, text: str, columns: str, compute: Callable[
     added = T.StructType.fromDDL(columns)
     kinds = [to_arrow_type(f.dataType) for f in added]
     kept = [f for f in df.schema if f.name not in added.names and f.name not in drop]
-    df = df.select(*[f"`{f.name}`" for f in kept], F.col(f"`{text}`").alias("_text"))
+    df = df.select(*[f"`{f.name}`" for f in kept], F.col(f"`{text}`").alias("_whole_text"))
 
     def task(batches):
         for batch in batches:
-            parts = [compute(p) for p in packs(batch["_text"])]
+            parts = [compute(p) for p in packs(batch.column(len(kept)))]
             new = [_column([p[i] for p in parts], kind) for i, kind in enumerate(kinds)]
             names = [f.name for f in kept] + added.names
             yield pa.RecordBatch.from_arrays(batch.columns[:len(kept)] + new, names)
