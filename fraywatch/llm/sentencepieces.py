@@ -174,10 +174,11 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Texts of the id lists that ``offsets`` marks; ids outside the vocabulary fail."""
-        take, ends = take_ragged(self.text_offsets, ids)
-        text, ends = self.text[take], ends[offsets]
+        take, of_id = take_ragged(self.text_offsets, ids)
+        text, ends = self.text[take], of_id[offsets]
         first = ends[:-1][np.diff(ends) > 0]
-        drop = first[text[first] == 32]  # the space that encoding puts before each text
+        piece = ids[np.searchsorted(of_id, first, "right") - 1]
+        drop = first[(text[first] == 32) & (piece != self.bytes[32])]  # the space that encoding puts before each text
         text = np.delete(text, drop)
         ends = ends - np.searchsorted(drop, ends)
         raw = text.tobytes()

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fraywatch.llm import files
-from fraywatch.llm.tables import take_ragged
+from fraywatch.llm.piece_cache import PieceCache
 from fraywatch.llm.text import Pack, packs, prefix_hash, range_hash
 
 SHARD_BYTES = 64 << 20
 _MAGIC = b"IDS1"
 _HEADER = "<4sBxxxQQQ"  # magic, bytes per id, documents, documents without an id, ids
-_CACHE_WORDS = 1_000_000
 _CALL_WORDS = 10_000  # an encoding takes about a kilobyte until its ids are copied out
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13, 28, 29, 30, 31]] = True
@@ -94,11 +94,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark spreads the work
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
-        self._reset()
-
-    def _reset(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.offsets = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        self.cache = PieceCache()
 
     def encode(self, pack: Pack) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of the pack, and their offsets by text."""
@@ -110,24 +106,24 @@ class Encoder:
         cut[pack.offsets[:-1][pack.lengths > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        hashes, first, piece = np.unique(range_hash(prefix_hash(data), starts, ends), return_index=True,
-                                         return_inverse=True)
-        if len(self.known) > _CACHE_WORDS:
-            self._reset()
-        at = np.fromiter((self.known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
-        new = np.flatnonzero(at < 0)
-        if len(new):
-            raw = data.tobytes()
-            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]], ends[first[new]])]
-            found = [e.ids for i in range(0, len(texts), _CALL_WORDS) for e in self.tokenizer.encode_batch_fast(
-                texts[i:i + _CALL_WORDS], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            at[new] = np.arange(len(new)) + len(self.known)
-            self.known.update(zip(hashes[new].tolist(), at[new].tolist()))
-            self.ids = [np.concatenate([*self.ids, np.fromiter((i for x in found for i in x), np.uint32, lengths.sum())])]
-            self.offsets = [np.concatenate([*self.offsets, self.offsets[-1][-1] + np.cumsum(lengths)])]
-        take, ends_of = take_ragged(self.offsets[0], at[piece])
-        return self.ids[0][take], ends_of[np.searchsorted(starts, pack.offsets)]
+        raw = data.tobytes()
+
+        def new(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+            counts, ids = [], []
+            for i in range(0, len(texts), _CALL_WORDS):
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + _CALL_WORDS], add_special_tokens=False)]
+                counts += map(len, found)
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            return np.array(counts), np.concatenate(ids)
+
+        ids, offsets = self.cache.take(range_hash(prefix_hash(data), starts, ends), new)
+        return ids, offsets[np.searchsorted(starts, pack.offsets)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    return Encoder(tokenizer_json)  # kept by the Python worker for its next tasks
 
 
 def write_tokens(docs: DataFrame, out: str, tokenizer_json: str, end_id: int, doc_id: str = "doc_id",
@@ -144,7 +140,7 @@ def write_tokens(docs: DataFrame, out: str, tokenizer_json: str, end_id: int, do
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file: a few megabytes at most
 
     def encode(batches, roll):
-        encoder = Encoder(model.value)
+        encoder = _encoder(model.value)
         for batch in batches:
             keys, shards = batch["doc_id"], np.asarray(batch["_shard"])
             for pack in packs(batch["text"]):
