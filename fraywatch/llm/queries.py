@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraywatch.llm import (
-    language, leaks, mixing, near_duplicates, neighbours, quality, repeats, scoring, sentencepieces, tokens, warc,
+    filters, language, leaks, mixing, near_duplicates, neighbours, quality, repeats, scoring, sentencepieces, tokens, warc,
 )
 from fraywatch.session import read_table, work_dir
 
@@ -107,3 +107,8 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     encoded = sentencepieces.encode(docs, vocabulary_file("piece_bpe_32k.model"), decoded="decoded")
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"), "n_differ")
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filters.audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
