@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraywatch.llm.tables import likely_in, stored, with_text_columns
-from fraywatch.llm.text import Pack, SPACED, prefix_hash, range_hash, word_bounds
+from fraywatch.llm.text import CASED, Pack, prefix_hash, range_hash, word_bounds
 
 FILTERS = "ABCDE"
 MIN_WORDS = 200
@@ -27,8 +27,6 @@ MIN_DISTINCT_PERCENT = 50
 MAX_CAPITALS_PERCENT = 2
 MARKUP = "#$%&*|"
 _LINE_TEXTS = 4  # texts for each line of 64 cells, so an eighth of the cells are in use
-_WORD = SPACED.copy()
-_WORD[65:91] = np.arange(65, 91)  # words keep their case here
 _IS_MARKUP = np.isin(np.arange(256), list(MARKUP.encode()))
 
 
@@ -36,7 +34,7 @@ def with_failures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``failed``, a bit for each of the filters A to D that the whole text fails (1, 2, 4, 8).  Null counts as empty."""
 
     def judge(pack: Pack) -> tuple:
-        folded, starts, ends = word_bounds(pack, _WORD)
+        folded, starts, ends = word_bounds(pack, CASED)
         first = np.searchsorted(starts, pack.offsets)
         words = np.diff(first)
         text_of = np.repeat(np.arange(len(pack)), words)

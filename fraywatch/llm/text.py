@@ -23,7 +23,10 @@ _POWERS: dict[str, np.ndarray] = {}
 SPACED = np.arange(256, dtype=np.uint8)
 SPACED[[32, 9, 10, 11, 12, 13]] = 0
 SPACED[65:91] += 32
-#: The same where only letters, digits and non-ASCII characters make words.
+#: The same with words that keep their case.
+CASED = np.arange(256, dtype=np.uint8)
+CASED[[32, 9, 10, 11, 12, 13]] = 0
+#: The same as the first where only letters, digits and non-ASCII characters make words.
 ALNUM = np.arange(256, dtype=np.uint8)
 ALNUM[65:91] += 32
 ALNUM[[b for b in range(128) if not chr(b).isalnum()]] = 0
