@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PACK_BYTES = 2 << 20
+PACK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POWERS: dict[str, np.ndarray] = {}
@@ -64,6 +64,17 @@ def packs(column: pa.Array, max_bytes: int = PACK_BYTES) -> Iterator[Pack]:
         row = end
 
 
+def valid_text(pack: Pack) -> Pack:
+    """The pack with bytes that are not UTF-8 replaced, as decoding would; nearly always the pack itself."""
+    raw = pack.data.tobytes()
+    try:
+        raw.decode()
+        return pack
+    except UnicodeDecodeError:
+        texts = [raw[a:b].decode("utf-8", "replace").encode() for a, b in zip(pack.offsets[:-1], pack.offsets[1:])]
+        return Pack(pack.first, np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([*map(len, texts)])]))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit hashes over all bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -20,15 +20,18 @@ from tokenizers import Tokenizer
 
 from fraywatch.llm import files
 from fraywatch.llm.piece_cache import PieceCache
-from fraywatch.llm.text import Pack, packs, prefix_hash, range_hash
+from fraywatch.llm.tables import take_ragged
+from fraywatch.llm.text import Pack, packs, prefix_hash, range_hash, valid_text
 
 SHARD_BYTES = 64 << 20
 _MAGIC = b"IDS1"
 _HEADER = "<4sBxxxQQQ"  # magic, bytes per id, documents, documents without an id, ids
-_CALL_WORDS = 10_000  # an encoding takes about a kilobyte until its ids are copied out
+_JOIN = 50
+_CALL_TEXTS = 2000  # an encoding takes some kilobytes until its ids are copied out
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13, 28, 29, 30, 31]] = True
 _PLAIN = ~_SPACE & (np.arange(256) < 128)
+_LETTER = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
 
 
 class EliasFano:
@@ -86,8 +89,9 @@ class Encoder:
     """Encodes packs of texts, each distinct word once.
 
     The tokenizer's byte-level pre-tokenizer always cuts before a space that follows or precedes a plain
-    ASCII character, and it encodes the pieces independently.  So a text's ids are those of its pieces in
-    order, and the pieces met before come from a bounded cache.
+    ASCII character, between an ASCII letter and a punctuation mark or line end, and between a line end and a plain ASCII
+    character.  It encodes the pieces independently.  So a text's ids are those of its pieces in order, and the pieces met
+    before come from a bounded cache.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -95,31 +99,54 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.cache = PieceCache()
+        vocabulary = self.tokenizer.get_vocab()  # its pieces have one character for each byte
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())  # these stay whole
+        self.stops = np.isin(np.arange(256), [ord(c) for c in ",.;:!?'\n" if c not in special])
 
     def encode(self, pack: Pack) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of the pack, and their offsets by text."""
+        pack = valid_text(pack)
         data = pack.data
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(pack) + 1, np.int64)
         cut = np.zeros(len(data), bool)
         cut[1:-1] = (data[1:-1] == 32) & (_PLAIN[data[:-2]] | _PLAIN[data[2:]])
+        cut[1:] |= _LETTER[data[:-1]] & self.stops[data[1:]]
+        cut[2:] |= _PLAIN[data[:-2]] & (data[1:-1] == 10) & self.stops[10] & _PLAIN[data[2:]]
         cut[pack.offsets[:-1][pack.lengths > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         raw = data.tobytes()
 
         def new(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            counts, ids = [], []
-            for i in range(0, len(texts), _CALL_WORDS):
-                found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + _CALL_WORDS], add_special_tokens=False)]
-                counts += map(len, found)
-                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            return np.array(counts), np.concatenate(ids)
+            begin, end = starts[at], ends[at]
+            # words with a space before them are cut from whatever precedes, so many of them make one text
+            many = (end - begin > 1) & (data[begin] == 32) & _PLAIN[data[np.minimum(begin + 1, len(data) - 1)]]
+            order = np.argsort(many, kind="stable")
+            words = [raw[a:b] for a, b in zip(begin[order].tolist(), end[order].tolist())]
+            single = len(words) - int(many.sum())
+            groups = words[:single] + [b"".join(words[i:i + _JOIN]) for i in range(single, len(words), _JOIN)]
+            ids = self._encode(groups)
+            # each id stands for some bytes of one word
+            last = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum((end - begin)[order])) + 1
+            take, _ = take_ragged(np.concatenate([[0], last]), np.argsort(order))
+            counts = np.empty(len(at), np.int64)
+            counts[order] = np.diff(last, prepend=0)
+            return counts, ids[take]
 
         ids, offsets = self.cache.take(range_hash(prefix_hash(data), starts, ends), new)
         return ids, offsets[np.searchsorted(starts, pack.offsets)]
 
+    def _encode(self, texts: list[bytes]) -> np.ndarray:
+        parts = [np.zeros(0, np.uint32)]
+        for i in range(0, len(texts), _CALL_TEXTS):
+            call = [t.decode() for t in texts[i:i + _CALL_TEXTS]]
+            found = self.tokenizer.encode_batch_fast(call, add_special_tokens=False)
+            parts.append(np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32))
+        return np.concatenate(parts)
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
