@@ -9,7 +9,7 @@ history of its camera, so a camera holding a large share of all frames does not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,41 @@ def highlight_docs(alerts: DataFrame, clips: DataFrame, plans: DataFrame) -> Dat
             .select("partition", "offset", "camera_id", "event_time",
                     F.col("event_time_ms").alias("timestamp"), "label", "confidence",
                     F.when(F.col("n_frames") > 0, F.col("clip_path")).alias("clip_path")))
+
+
+def fight_incidents(alerts: DataFrame, join_ms: int = 4000) -> DataFrame:
+    """Merge each camera's alerts into incidents: consecutive alerts at most ``join_ms`` apart belong together.
+
+    One row per incident: ``camera_id, started, ended, alerts`` (distinct event times) and ``confidence`` (the highest).  Alerts
+    without a camera (null or empty) are left out.  Alerts within a slot of ``join_ms`` always belong together, so each
+    slot is reduced to one row before a camera's slots are put in order.
+    """
+    us, join = F.unix_micros("event_time"), join_ms * 1000
+    times = alerts.filter("camera_id <> '' AND event_time IS NOT NULL").groupBy("camera_id", us.alias("us")).agg(
+        F.max("confidence").alias("confidence"))
+    slots = times.groupBy("camera_id", F.floor(F.col("us") / join).alias("slot")).agg(
+        F.min("us").alias("first"), F.max("us").alias("last"), F.count("*").alias("n"), F.max("confidence").alias("confidence"))
+    by_camera = Window.partitionBy("camera_id").orderBy("slot")
+    before = F.lag("last").over(by_camera)
+    apart = F.coalesce(F.try_subtract("first", before) > join, before.isNotNull())  # no number holds the longest gaps
+    runs = slots.withColumn("new", apart.cast("int")).withColumn("incident", F.sum("new").over(by_camera))
+    merged = runs.groupBy("camera_id", "incident").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("alerts"), F.max("confidence").alias("confidence"))
+    return merged.select("camera_id", F.timestamp_micros("first").alias("started"), F.timestamp_micros("last").alias("ended"),
+                         "alerts", "confidence")
+
+
+def incident_frames(incidents: DataFrame, frames: DataFrame, margin_ms: int = 2000, slot_ms: int = 60_000) -> DataFrame:
+    """``clip_path, camera_id, started, frame_id, ts`` of every frame from ``margin_ms`` before an incident to as long after it.
+
+    Frames and incidents meet by camera and minute, so neither a busy camera nor a long incident becomes one task.
+    """
+    margin, slot = F.lit(margin_ms * 1000).cast("long"), lambda us: F.floor(F.col(us) / (slot_ms * 1000))
+    path = F.concat(F.lit("highlights/"), "camera_id", F.lit("_"), F.unix_millis("started").cast("string"), F.lit(".mp4"))
+    wanted = incidents.select(
+        "camera_id", "started", path.alias("clip_path"),
+        F.coalesce(F.try_subtract(F.unix_micros("started"), margin), F.lit(-(1 << 63))).alias("from"),
+        F.coalesce(F.try_add(F.unix_micros("ended"), margin), F.lit((1 << 63) - 1)).alias("to"))
+    wanted = wanted.withColumn("slot", F.explode(F.sequence(slot("from"), slot("to"))))
+    found = frames.select("camera_id", "frame_id", "ts", F.unix_micros("ts").alias("us")).withColumn("slot", slot("us"))
+    return found.join(wanted, ["camera_id", "slot"]).filter("us >= `from` AND us < `to`").select("clip_path", "camera_id", "started", "frame_id", "ts")

@@ -50,6 +50,12 @@ def _decode_one(data) -> tuple | None:
     return h, w, c, np.ascontiguousarray(img).tobytes()
 
 
+def _once(udf):
+    """Keep Spark from copying a call into filters that it pushes down, which would decode every image again."""
+    return udf.asNondeterministic()
+
+
+@_once
 @F.pandas_udf(schemas.IMAGE)
 def _decode_udf(payload: pd.Series) -> pd.DataFrame:
     rows = [_decode_one(v) for v in payload]
@@ -62,6 +68,7 @@ def _decode_udf(payload: pd.Series) -> pd.DataFrame:
     }).astype({"height": "Int32", "width": "Int32", "channels": "Int32"})
 
 
+@_once
 @F.pandas_udf(T.BooleanType())
 def _is_image_udf(payload: pd.Series) -> pd.Series:
     return pd.Series([_decode_one(v) is not None for v in payload], dtype=bool)
@@ -75,6 +82,7 @@ def is_image(payload: Column) -> Column:
 _SHAPE = T.StructType([f for f in schemas.IMAGE.fields if f.name != "pixels"])
 
 
+@_once
 @F.pandas_udf(_SHAPE)
 def _shape_udf(payload: pd.Series) -> pd.DataFrame:
     rows = [_decode_one(v) for v in payload]
@@ -138,6 +146,7 @@ def _mean_udf(pixels: pd.Series) -> pd.Series:
     return pd.Series(out).where(~np.isnan(out), None)
 
 
+@_once
 @F.pandas_udf(T.DoubleType())
 def _payload_mean_udf(payload: pd.Series) -> pd.Series:
     out = []
@@ -297,6 +306,7 @@ def _payload_hog(payload: pd.Series) -> pd.Series:
     return out
 
 
+@_once
 @F.pandas_udf(T.ArrayType(T.FloatType()))
 def _payload_hog_udf(payload: pd.Series) -> pd.Series:
     return _payload_hog(payload)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraywatch.operators import images, records
+from fraywatch.session import stored
 
 
 @F.pandas_udf(T.StringType())
@@ -40,8 +41,9 @@ def top_rank(top: DataFrame, order) -> DataFrame:
 
 def stream_counts(frame_records: DataFrame, alerts: DataFrame, threshold: float = 0.6) -> DataFrame:
     """One row: ``frames`` (distinct frame messages whose value decodes) and ``alerts`` at or above ``threshold``."""
-    frames = (records.distinct_messages(frame_records.select(*records.MESSAGE_ID, "value"))
-              .select(images.is_image("value").cast("long").alias("f"), F.lit(0).cast("long").alias("a")))
+    # images become a flag before copies meet, so none is shuffled
+    flags = frame_records.select(*records.MESSAGE_ID, images.is_image("value").cast("long").alias("f"))
+    frames = records.distinct_messages(flags).select("f", F.lit(0).cast("long").alias("a"))
     hits = alerts.select(F.lit(0).cast("long").alias("f"),
                          (F.col("confidence") >= F.lit(threshold)).cast("long").alias("a"))
     both = frames.unionByName(hits)
@@ -87,11 +89,8 @@ def camera_frame_stats(frame_records: DataFrame, lateness_ms: int = 5000) -> Dat
     Distinct messages are counted on narrow columns; only the kept copy of each frame is decoded.
     """
     classified = records.classify_frame_messages(frame_records)
-    # message counts need only narrow columns; the payload is carried only for each frame's kept copy
     msgs = classified.select(*records.MESSAGE_ID, "camera_id", "reason").dropDuplicates(records.MESSAGE_ID)
-    kept = (classified.filter(F.col("reason").isNull()).groupBy("camera_id", "frame_id")
-            .agg(F.min(F.struct("partition", "offset", "topic", "ts", "record_ts", "payload")).alias("m"))
-            .select("camera_id", "frame_id", "m.partition", "m.offset", "m.topic", "m.ts", "m.record_ts", "m.payload"))
+    kept = records.parse_frame_records(frame_records)
     late_us = F.unix_micros("record_ts") - F.unix_micros("ts")
     kept_stats = kept.select(
         "camera_id", F.lit(0).alias("messages"), F.lit(1).alias("valid"), F.lit(0).alias("rejected"),
@@ -126,3 +125,24 @@ def alert_delivery_delay(alerts: DataFrame) -> DataFrame:
     timed = alerts.filter(F.col("event_time_ms") != 0).select("camera_id", delay.alias("d"))
     return timed.groupBy("camera_id").agg(F.count("*").alias("alerts"), F.min("d").alias("min_ms"),
                                           F.avg("d").alias("avg_ms"), F.max("d").alias("max_ms"))
+
+
+def camera_outages(frames: DataFrame, limit_ms: int = 5000) -> DataFrame:
+    """When each camera stopped sending frames for more than ``limit_ms``, and when it resumed.
+
+    ``frames`` needs ``camera_id`` and ``ts``; order of arrival and equal times change nothing.  A camera that is silent
+    at the end (its last frame is more than ``limit_ms`` older than the newest of all) has no ``resumed`` and ``silent_ms``.
+
+    Frames within one slot of ``limit_ms`` have no outage between them, so each slot is reduced to its first and last
+    frame before the slots of a camera are put in order.
+    """
+    limit = limit_ms * 1000
+    us = F.unix_micros("ts")
+    slots = stored(frames.groupBy("camera_id", F.floor(us / limit).alias("slot")).agg(
+        F.min(us).alias("first"), F.max(us).alias("last")), "camera-slots")
+    newest = slots.agg(F.max("last")).first()[0]
+    after = F.lead("first").over(Window.partitionBy("camera_id").orderBy("slot"))
+    gaps = slots.select("camera_id", "last", after.alias("next")).filter(
+        F.coalesce("next", F.lit(newest)) - F.col("last") > limit)
+    return gaps.select("camera_id", F.timestamp_micros("last").alias("stopped"), F.timestamp_micros("next").alias("resumed"),
+                       F.floor((F.col("next") - F.col("last")) / 1000).alias("silent_ms"))

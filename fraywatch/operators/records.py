@@ -5,14 +5,18 @@ same on a table and on a stream and stays inside whole-stage code generation.  M
 identified by ``(topic, partition, offset)``; a landing that read a batch twice produces exact
 copies, which collapse here.  De-duplication uses aggregates (with map-side partial aggregation)
 rather than per-key windows, so a key or group of copies holding a large share of all rows is
-reduced in every map task before the shuffle.
+reduced in every map task before the shuffle.  Images stay where they are: copies are found on
+narrow columns, by the file and row that hold them.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraywatch.session import stored
+
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 # Epoch milliseconds whose microsecond value still fits a 64-bit timestamp.
@@ -31,12 +35,13 @@ def _epoch_ms_from_digits(text: Column) -> Column:
     return F.when(ms <= F.lit(_MAX_EPOCH_MS), ms)
 
 
-def classify_frame_messages(records: DataFrame) -> DataFrame:
+def classify_frame_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``camera_id, frame_id, ts, record_ts, payload`` and ``reason`` (null when valid).
 
     Reasons, first that applies: ``no_payload`` (value null or empty), ``bad_ts`` (no ``ts`` header,
     or the first one is not ASCII digits alone), ``no_frame_id`` (missing or empty ``frame_id``).
-    The camera id is the key decoded as UTF-8, kept exactly (no trimming or case folding).
+    The camera id is the key decoded as UTF-8, kept exactly (no trimming or case folding).  ``keep`` names further
+    columns to pass on.
     """
     ts_ms = _epoch_ms_from_digits(_first_header("ts"))
     frame_id = _first_header("frame_id")
@@ -50,11 +55,19 @@ def classify_frame_messages(records: DataFrame) -> DataFrame:
         F.timestamp_millis(ts_ms).alias("ts"),
         F.col("timestamp").alias("record_ts"),
         F.col("value").alias("payload"),
-        reason.alias("reason"),
+        reason.alias("reason"), *keep,
     )
 
 
-def parse_frame_records(records: DataFrame, time: str = "header") -> DataFrame:
+def _with_places(records: DataFrame) -> DataFrame | None:
+    """``records`` with the ``_file`` and ``_row`` that hold each message, or None if they don't come straight from files."""
+    try:
+        return records.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+
+
+def parse_frame_records(records: DataFrame, time: str = "header", landed: bool = True) -> DataFrame:
     """Validated frames, one row per ``(camera_id, frame_id)``.
 
     Among valid messages carrying the same camera and frame id (resends and landing copies) the
@@ -62,15 +75,26 @@ def parse_frame_records(records: DataFrame, time: str = "header") -> DataFrame:
     ``ts`` header, or with ``time='record'`` the time the message reached the topic;
     ``record_ts`` is always the latter.
 
-    The de-duplication is an aggregate rather than a window: its partial step runs in every map
-    task, so a frame sent many times (or a landing read many times) is reduced before the shuffle.
+    For a topic landed as files, frames that occur more than once are found first, without their images, and stored.
+    Each message is then checked against that small table where it lies.  Otherwise an aggregate keeps the first message;
+    its partial step runs in every map task.  ``landed=False`` says at once that ``records`` are no files, but a micro-batch.
     """
-    valid = classify_frame_messages(records).filter(F.col("reason").isNull())
-    if time == "record":
-        valid = valid.withColumn("ts", F.col("record_ts"))
-    first = F.min(F.struct("partition", "offset", "topic", "ts", "record_ts", "payload")).alias("m")
-    return (valid.groupBy("camera_id", "frame_id").agg(first)
-            .select("camera_id", "frame_id", "m.ts", "m.record_ts", "m.partition", "m.offset", "m.payload"))
+    placed = _with_places(records) if landed else None
+    if placed is not None:
+        valid = classify_frame_messages(placed, ("_file", "_row")).filter(F.col("reason").isNull())
+        place = F.struct("partition", "offset", "topic", "_file", "_row")
+        resent = (valid.groupBy(F.col("camera_id").alias("_camera"), F.col("frame_id").alias("_frame"))
+                  .agg(F.min(place).alias("_first"), F.count("*").alias("_copies")).filter("_copies > 1")
+                  .select("_camera", "_frame", F.col("_first._file").alias("_first_file"), F.col("_first._row").alias("_first_row")))
+        same = F.col("camera_id").eqNullSafe(F.col("_camera")) & (F.col("frame_id") == F.col("_frame"))
+        valid = valid.join(stored(resent, "resent-frames"), same, "left").filter(
+            "_first_row IS NULL OR (_row = _first_row AND _file = _first_file)")
+    else:
+        valid = classify_frame_messages(records).filter(F.col("reason").isNull())
+        first = F.min(F.struct("partition", "offset", "topic", "ts", "record_ts", "payload")).alias("m")
+        valid = valid.groupBy("camera_id", "frame_id").agg(first).select("camera_id", "frame_id", "m.*")
+    ts = F.col("record_ts") if time == "record" else F.col("ts")
+    return valid.select("camera_id", "frame_id", ts.alias("ts"), "record_ts", "partition", "offset", "payload")
 
 
 def frame_rejects(records: DataFrame) -> DataFrame:
@@ -110,10 +134,12 @@ def on_time(frames: DataFrame, lateness_ms: int = 5000) -> DataFrame:
 
 
 def to_frame_records(frames: DataFrame, topic: str = "raw-frames", camera_col: str = "camera_id",
-                     ts_col: str = "ts", frame_id_col: str = "frame_id", value_col: str = "value") -> DataFrame:
+                     ts_col: str = "ts", frame_id_col: str = "frame_id", value_col: str = "value",
+                     record_time: str | None = None) -> DataFrame:
     """Shape frames as topic records: key = camera, value = image, headers ``ts`` (epoch ms) and ``frame_id``.
 
-    A missing frame id is replaced by a random UUID.
+    A missing frame id is replaced by a random UUID.  ``record_time`` names the column to send as the record's own time;
+    without it the topic sets that.
     """
     frame_id = F.coalesce(F.col(frame_id_col), F.expr("uuid()"))
     headers = F.array(
@@ -121,19 +147,46 @@ def to_frame_records(frames: DataFrame, topic: str = "raw-frames", camera_col: s
         F.struct(F.lit("frame_id").alias("key"), frame_id.cast("binary").alias("value")),
     )
     return frames.select(F.col(camera_col).cast("binary").alias("key"), F.col(value_col).alias("value"),
-                         F.lit(topic).alias("topic"), headers.alias("headers"))
+                         F.lit(topic).alias("topic"), headers.alias("headers"),
+                         *([F.col(record_time).alias("timestamp")] if record_time else []))
 
 
 # ----------------------------------------------------------------------------------------------
 # Alerts
 
-_ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
-_DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_NUMERIC_TYPES = ("BIGINT", "DOUBLE", "DECIMAL", "FLOAT", "INT", "SMALLINT", "TINYINT")
-
-
-def _is_numeric(kind: Column) -> Column:
-    return F.regexp_extract(kind, r"^([A-Z]+)", 1).isin(*_NUMERIC_TYPES)
+_ISO_INSTANT = r"\\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\\z"
+_DECIMAL_TEXT = r"\\A[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+_NUMERIC = "regexp_extract({0}, '^([A-Z]+)', 1) IN ('BIGINT', 'DOUBLE', 'DECIMAL', 'FLOAT', 'INT', 'SMALLINT', 'TINYINT')"
+_TEXT_FIELD = "CASE WHEN {0} IS NULL THEN '' WHEN schema_of_variant({0}) <> 'VOID' THEN try_variant_get({0}, '$', 'string') END"
+
+# Each lambda names the result of the step before, so the text is parsed once.  The parser stops after the first value:
+# as the first of two array elements, the value must be all there is.
+_PARSE_ALERT = f"""inline(transform(transform(transform(transform(
+    array(IF(is_valid_utf8(CAST(value AS STRING)), try_parse_json(concat('[', CAST(value AS STRING), ',"#end"]')), NULL)),
+    pair -> IF(try_variant_get(pair, '$[1]', 'string') = '#end' AND variant_get(pair, '$[2]') IS NULL,
+               variant_get(pair, '$[0]'), NULL)),
+    doc -> named_struct(
+        'is_object', coalesce(schema_of_variant(doc) LIKE 'OBJECT%', false),
+        'camera', variant_get(doc, '$.camera_id'), 'label', variant_get(doc, '$.label'),
+        'time', variant_get(doc, '$.event_time'), 'confidence', variant_get(doc, '$.confidence'))),
+    d -> named_struct(
+        'd', d, 'time_kind', schema_of_variant(d.time), 'time_text', try_variant_get(d.time, '$', 'string'),
+        'confidence_kind', schema_of_variant(d.confidence),
+        'confidence_text', try_variant_get(d.confidence, '$', 'string'))),
+    x -> named_struct(
+        'is_object', x.d.is_object,
+        'camera_id', {_TEXT_FIELD.format("x.d.camera")}, 'label', {_TEXT_FIELD.format("x.d.label")},
+        'event_time_ms', CASE
+            WHEN x.d.time IS NULL THEN 0L
+            WHEN {_NUMERIC.format("x.time_kind")} THEN try_cast(try_variant_get(x.d.time, '$', 'decimal(38,18)') AS BIGINT)
+            WHEN x.time_kind <> 'STRING' THEN NULL
+            WHEN x.time_text RLIKE '\\\\A[0-9]+\\\\z' THEN try_cast(x.time_text AS BIGINT)
+            WHEN x.time_text RLIKE '{_ISO_INSTANT}' THEN unix_millis(try_cast(x.time_text AS TIMESTAMP)) END,
+        'confidence', CASE
+            WHEN x.d.confidence IS NULL THEN 0D
+            WHEN {_NUMERIC.format("x.confidence_kind")} THEN try_variant_get(x.d.confidence, '$', 'double')
+            WHEN x.confidence_kind = 'STRING' AND x.confidence_text RLIKE '{_DECIMAL_TEXT}'
+            THEN try_cast(x.confidence_text AS DOUBLE) END)))"""
 
 
 def classify_alert_messages(records: DataFrame) -> DataFrame:
@@ -148,53 +201,14 @@ def classify_alert_messages(records: DataFrame) -> DataFrame:
     a JSON null can be told apart.  Of a repeated key the last value counts.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value.  As the first of two array elements, the value must be all there is.
-    pair = F.when(F.col("value").isNotNull() & F.expr("is_valid_utf8(cast(value as string))"),
-                  F.expr("""try_parse_json(concat('[', cast(value as string), ',"#end"]'))"""))
-    alone = F.expr("try_variant_get(_pair, '$[1]', 'string') = '#end' AND variant_get(_pair, '$[2]') IS NULL")
-    with_doc = records.withColumn("_pair", pair).withColumn("_doc", F.when(alone, F.expr("variant_get(_pair, '$[0]')")))
-    is_object = F.coalesce(F.expr("schema_of_variant(_doc)").startswith("OBJECT"), F.lit(False))
-
-    def field(name: str) -> tuple[Column, Column, Column]:
-        v = F.expr(f"variant_get(_doc, '$.{name}')")
-        present = v.isNotNull()
-        kind = F.expr(f"schema_of_variant(variant_get(_doc, '$.{name}'))")
-        return v, present, kind
-
-    def text_field(name: str) -> Column:
-        v, present, kind = field(name)
-        value = F.when(kind == "VOID", F.lit(None).cast("string")).otherwise(
-            F.expr(f"try_variant_get(_doc, '$.{name}', 'string')"))
-        return F.when(present, value).otherwise(F.lit(""))
-
-    _, t_present, t_kind = field("event_time")
-    t_text = F.expr("try_variant_get(_doc, '$.event_time', 'string')")
-    t_number = F.expr("try_cast(try_variant_get(_doc, '$.event_time', 'decimal(38,18)') as bigint)")
-    t_digits = F.when(t_text.rlike(r"\A[0-9]+\z"), t_text.try_cast("bigint"))
-    t_iso = F.when(t_text.rlike(_ISO_INSTANT), F.unix_millis(t_text.try_cast("timestamp")))
-    event_ms = (F.when(~t_present, F.lit(0).cast("bigint"))
-                .when(_is_numeric(t_kind), t_number)
-                .when(t_kind == "STRING", F.coalesce(t_digits, t_iso)))
-    event_ms = F.when(F.abs(event_ms) <= F.lit(_MAX_EPOCH_MS), event_ms)
-
-    _, c_present, c_kind = field("confidence")
-    c_text = F.expr("try_variant_get(_doc, '$.confidence', 'string')")
-    confidence = (F.when(~c_present, F.lit(0.0))
-                  .when(_is_numeric(c_kind), F.expr("try_variant_get(_doc, '$.confidence', 'double')"))
-                  .when((c_kind == "STRING") & c_text.rlike(_DECIMAL_TEXT), c_text.try_cast("double")))
-
-    reason = (F.when(~is_object, "not_object")
+    parsed = records.select("topic", "partition", "offset", "timestamp", "value", F.expr(_PARSE_ALERT))
+    event_ms = F.when(F.abs("event_time_ms") <= F.lit(_MAX_EPOCH_MS), F.col("event_time_ms"))
+    reason = (F.when(~F.col("is_object"), "not_object")
               .when(event_ms.isNull(), "bad_event_time")
-              .when(confidence.isNull(), "bad_confidence"))
-    return with_doc.select(
-        "topic", "partition", "offset", "timestamp", "value",
-        text_field("camera_id").alias("camera_id"),
-        event_ms.alias("event_time_ms"),
-        F.timestamp_millis(event_ms).alias("event_time"),
-        text_field("label").alias("label"),
-        confidence.alias("confidence"),
-        reason.alias("reason"),
-    )
+              .when(F.col("confidence").isNull(), "bad_confidence"))
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", "value", "camera_id", event_ms.alias("event_time_ms"),
+        F.timestamp_millis(event_ms).alias("event_time"), "label", "confidence", reason.alias("reason"))
 
 
 def distinct_messages(records: DataFrame) -> DataFrame:
@@ -238,3 +252,14 @@ def to_alert_records(alerts: DataFrame) -> DataFrame:
         "confidence",
     )
     return alerts.select(F.col("camera_id").alias("key"), F.to_json(body).alias("value"))
+
+
+def missed_alerts(expected: DataFrame, published: DataFrame) -> DataFrame:
+    """Alerts of ``expected`` that no usable Fight alert of the topic ``published`` covers.
+
+    One published alert covers all expected ones of its camera (exactly) and time (to the millisecond).
+    """
+    seen = filter_alerts(parse_alert_records(published)).select(
+        F.col("camera_id").alias("_camera"), F.col("event_time_ms").alias("_ms")).distinct()
+    same = (F.col("camera_id") == F.col("_camera")) & (F.unix_millis("event_time") == F.col("_ms"))
+    return expected.join(seen, same, "left_anti")

@@ -160,3 +160,8 @@ def alert_confidence_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def alert_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per camera: how long alerts took from the event to the alert topic (min, mean, max in ms)."""
     return monitor.alert_delivery_delay(records.parse_alert_records(alert_topic(spark, root), keep_record_time=True))
+
+
+def camera_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When each camera stopped sending frames for more than 5 s, and when it resumed."""
+    return monitor.camera_outages(valid_frames(spark, root).select("camera_id", "ts"))

@@ -1,7 +1,7 @@
 """Readers for the frame and alert topics, as tables or as streams.
 
 A live deployment reads Kafka (``format='kafka'``, headers included); landed topics and tests read
-Parquet files with the same columns.  Either way the result has the Kafka source's schema, so the
+Parquet files with the same columns, and ``log:<folder>`` names a :mod:`fraywatch.sources.topic_log`.  Either way the result has the Kafka source's schema, so the
 operators downstream do not know which one they got.
 """
 
@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fraywatch import schemas
+from fraywatch.sources import topic_log
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -27,11 +28,13 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 def read_topic(spark: SparkSession, source: str, schema, *, stream: bool = False, kafka_options: dict | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic from Kafka (``kafka_options`` given) or from landed Parquet at ``source``."""
+    """Read a topic from Kafka (``kafka_options`` given), from a log (``log:<folder>``) or from landed Parquet at ``source``."""
     if kafka_options is not None:
         opts = {"subscribe": source, "includeHeaders": "true", **kafka_options}
         reader = spark.readStream if stream else spark.read
         return reader.format("kafka").options(**opts).load().select(*[f.name for f in schema.fields])
+    if source.startswith(topic_log.PREFIX):
+        return topic_log.read(spark, source.removeprefix(topic_log.PREFIX), schema, stream, max_files_per_trigger)
     if stream:
         return _file_stream(spark, source, schema, max_files_per_trigger)
     return spark.read.schema(schema).parquet(source)

@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraywatch import schemas
 from fraywatch.operators import highlights, images, models, monitor, records, scoring
-from fraywatch.sources import topics
+from fraywatch.session import stored
+from fraywatch.sources import topic_log, topics
 from fraywatch.sources.models import DenseHead
 from fraywatch.streaming import sequences as seqstream
 
@@ -31,7 +32,7 @@ from fraywatch.streaming import sequences as seqstream
 class Run:
     """Where one streaming job reads and writes."""
 
-    source: str                      # frame or alert topic: Kafka topic name or landed Parquet path
+    source: str                      # frame or alert topic: Kafka topic name, landed Parquet path or log:<folder>
     out: str                         # output folder of the job
     checkpoint: str                  # checkpoint folder (shared storage)
     kafka_options: dict | None = None
@@ -141,7 +142,11 @@ def _alert_sinks(run: Run, jdbc: dict | None):
             table_rows = batch.select("camera_id", "event_time", F.col("confidence").alias("probability"))
 
             def topic() -> None:
-                _publish(records.to_alert_records(batch), run.extra.get("alert_topic"), topic_path, batch_id)
+                messages, target = records.to_alert_records(batch), run.extra.get("alert_topic")
+                if target:
+                    _publish(messages, target, topic_path, batch_id)
+                elif not batch.isEmpty():
+                    topic_log.publish(messages.coalesce(1), topic_path, f"batch-{batch_id}", "fight-events")
 
             def table() -> None:
                 if jdbc:
@@ -195,8 +200,9 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     :func:`quarantine_stream`, which runs beside the detector; undecodable frames pass through the
     window as frames without features and are written to ``<out>/quarantine_undecodable``.  Alerts
     go to ``<out>/alerts`` (full rows), the alert topic (key camera, JSON value; the
-    ``run.extra['alert_topic']`` sink, for example Kafka, else ``<out>/alert_topic``) and the alert
-    table (JDBC when ``jdbc`` is given, else ``<out>/alert_table``).
+    ``run.extra['alert_topic']`` sink, for example Kafka, else the log ``<out>/alert_topic``, which the alert consumer can
+    read) and the alert table (JDBC when ``jdbc`` is given, else ``<out>/alert_table``).  With ``run.extra['scores']``,
+    every scored sequence goes to ``<out>/scores``.
     """
     msgs = records.classify_frame_messages(_frames_stream(spark, run))
     valid = records.on_time(msgs.filter(F.col("reason").isNull()), lateness_ms)
@@ -230,6 +236,8 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
                           .withColumn("confidence", conf).drop("_p"))
             else:
                 scored = scoring.score_features(spark, windows, F.col("features"), head)
+            if run.extra.get("scores"):
+                _write_batch(scored.drop("kind", "features"), run.path("scores"), batch_id)
             alerts = records.filter_alerts(scored, "Fight", threshold).select(
                 "camera_id", "frame_id", "event_time", "label", "confidence")
             sink(alerts, batch_id)
@@ -261,7 +269,7 @@ def ingest_frames_stream(spark: SparkSession, run: Run) -> StreamingQuery:
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(records.parse_frame_records(batch), run.path("frames"), batch_id)
+            _write_batch(records.parse_frame_records(batch, landed=False), run.path("frames"), batch_id)
             _write_batch(records.classify_frame_messages(batch).drop("payload"), run.path("messages"), batch_id)
         finally:
             batch.unpersist()
@@ -273,15 +281,15 @@ def ingest_frames_stream(spark: SparkSession, run: Run) -> StreamingQuery:
 def landed_frames(spark: SparkSession, out: str) -> DataFrame:
     """One row per ``(camera_id, frame_id)`` landed by :func:`ingest_frames_stream`: the lowest ``(partition, offset)``.
 
-    Frames that came in several batches are found without their images.  They are few, as a batch
-    lands a frame once, so Spark can broadcast them and leave the images where they are.
+    Frames that came in several batches are found and stored without their images.  They are few, as a batch lands a
+    frame once, so Spark sees a small table, broadcasts it and leaves the images where they are.
     """
     landed = spark.read.parquet(f"{out.rstrip('/')}/frames")
     resent = (landed.groupBy(F.col("camera_id").alias("_camera"), F.col("frame_id").alias("_frame"))
               .agg(F.min(F.struct("partition", "offset", "batch_id")).alias("_kept"), F.count("*").alias("_copies"))
               .filter("_copies > 1"))
     same = F.col("camera_id").eqNullSafe(F.col("_camera")) & (F.col("frame_id") == F.col("_frame"))
-    return (landed.join(resent, same, "left").filter("_kept IS NULL OR batch_id = _kept.batch_id")
+    return (landed.join(stored(resent, "resent-frames"), same, "left").filter("_kept IS NULL OR batch_id = _kept.batch_id")
             .select("camera_id", "frame_id", "ts", "record_ts", "partition", "offset", "payload"))
 
 
@@ -386,7 +394,8 @@ def monitor_stream(spark: SparkSession, frames_run: Run, alerts_source: str, hol
     One query reads both topics.  Each batch merges its newest ``n_recent`` alerts with the
     previous top list and its per-camera latest frame and alert with the previous status table;
     both tables are small (``n_recent`` rows; one row per camera), so a batch costs what its own
-    input costs.  Snapshots are written under ``<out>/recent`` and ``<out>/status`` by batch id.
+    input costs.  Snapshots are written under ``<out>/recent`` and ``<out>/status`` by batch id.  ``<out>/broken`` keeps the
+    few damaged frames whose resends could still pass for a camera's latest frame.
     """
     topic_cols = [f.name for f in schemas.FRAME_TOPIC.fields]
     frames = _frames_stream(spark, frames_run).select(F.lit("frame").alias("kind"), *topic_cols)
@@ -396,15 +405,22 @@ def monitor_stream(spark: SparkSession, frames_run: Run, alerts_source: str, hol
         F.lit("alert").alias("kind"), *[c for c in topic_cols if c != "headers"],
         F.lit(None).cast(schemas.FRAME_TOPIC["headers"].dataType).alias("headers"))
     both = frames.unionByName(alerts)
-    recent_path, status_path = frames_run.path("recent"), frames_run.path("status")
+    recent_path, status_path, broken_path = (frames_run.path(p) for p in ("recent", "status", "broken"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             fr = batch.filter(F.col("kind") == "frame").select(*topic_cols)
             msgs = records.classify_frame_messages(fr).filter(F.col("reason").isNull())
-            dec = images.probe_frames(msgs.select("camera_id", "frame_id", "ts", "payload")).filter(
-                F.col("error").isNull())
+            dec = images.probe_frames(msgs.select("camera_id", "frame_id", "partition", "offset", "ts", "payload")).select(
+                "camera_id", "frame_id", "partition", "offset", "ts", "error")
+            prev_broken = _previous(spark, broken_path, batch_id)
+            if prev_broken is not None:
+                dec = dec.unionByName(prev_broken.select(*dec.columns))
+            # a frame counts by its first message, so a good resend doesn't replace a damaged one
+            dec = dec.groupBy("camera_id", "frame_id").agg(
+                F.min(F.struct("partition", "offset", "ts", "error")).alias("m")).select("camera_id", "frame_id", "m.*")
+            dec = dec.persist()
             al = batch.filter(F.col("kind") == "alert").select(*[c for c in topic_cols if c != "headers"])
             parsed = records.parse_alert_records(al, keep_record_time=True)
             prev_recent = _previous(spark, recent_path, batch_id)
@@ -419,7 +435,7 @@ def monitor_stream(spark: SparkSession, frames_run: Run, alerts_source: str, hol
             merged = top.dropDuplicates(["partition", "offset"]).orderBy(*order).limit(n_recent)
             _write_batch(merged, recent_path, batch_id)
             # per-camera status: latest frame and latest alert, merged with the previous table
-            last = dec.groupBy("camera_id").agg(F.max(F.struct("ts", "frame_id")).alias("last_frame"))
+            last = dec.filter("error IS NULL").groupBy("camera_id").agg(F.max(F.struct("ts", "frame_id")).alias("last_frame"))
             hot = (parsed.filter(F.col("confidence") >= F.lit(threshold)).groupBy("camera_id")
                    .agg(F.max(F.struct("event_time", "confidence")).alias("last_alert")))
             cur = last.join(hot, "camera_id", "full")
@@ -428,6 +444,12 @@ def monitor_stream(spark: SparkSession, frames_run: Run, alerts_source: str, hol
             status = cur.groupBy("camera_id").agg(F.max("last_frame").alias("last_frame"),
                                                   F.max("last_alert").alias("last_alert"))
             _write_batch(status, status_path, batch_id)
+            # only a damaged frame newer than the latest good one could still be taken for the latest
+            latest = spark.read.parquet(f"{status_path}/batch_id={batch_id}").select("camera_id", "last_frame")
+            broken = dec.filter("error IS NOT NULL").join(latest, "camera_id", "left").filter(
+                F.col("last_frame").isNull() | (F.struct("ts", "frame_id") > F.col("last_frame")))
+            _write_batch(broken.drop("last_frame"), broken_path, batch_id)
+            dec.unpersist()
         finally:
             batch.unpersist()
 
