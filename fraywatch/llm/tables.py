@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
 import numpy as np
@@ -48,10 +49,20 @@ def with_text_columns(df: DataFrame, text: str, columns: str, compute: Callable[
             new = [_column([p[i] for p in parts], kind) for i, kind in enumerate(kinds)]
             names = [f.name for f in kept] + added.names
             yield pa.RecordBatch.from_arrays(batch.columns[:len(kept)] + new, names)
+        release_memory()
 
     return df.mapInArrow(task, T.StructType(kept + added.fields))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task: Python workers live on beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except AttributeError:  # only the GNU C library keeps it until asked
+        pass
+
+
 def _column(parts: list, kind: pa.DataType) -> pa.Array:
     if not parts:
         return pa.array([], kind)
