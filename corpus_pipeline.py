@@ -17,16 +17,22 @@ from fraywatch.session import read_table, ship_package, work_dir
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and pass documents to Python in smaller batches than the default: whole texts are wide rows."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those in no language that the marked documents teach."""
-    ship_package(spark)
+    _prepare(spark)
     docs = docs.select(COLUMNS)
     return language.identify(docs, language.fit_languages(docs), "text").filter("NOT rejected").select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group; those without an id all stay."""
-    ship_package(spark)
+    _prepare(spark)
     docs = docs.select(COLUMNS)
     groups = near_duplicates.near_duplicate_groups(docs)
     kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
@@ -36,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut benchmark phrases out of the texts; a document with no other word goes."""
+    _prepare(spark)
     phrases = leaks.store_phrases(read_table(spark, folder, "benchmark"))
     found = leaks.find_leaks(docs.select(COLUMNS), phrases, "text", cleaned="cleaned")
     hit = F.col("n_hit") > 0
@@ -47,14 +54,14 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for, from not at all to three times."""
-    ship_package(spark)
+    _prepare(spark)
     mixed = mixing.mix(mixing.with_sizes(docs.select(COLUMNS)))
     return mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write all texts as token files and list the documents in them."""
-    ship_package(spark)
+    _prepare(spark)
     manifest = tokens.write_tokens(docs, work_dir(spark, "tokens"), queries.tokenizer_json(), queries.END_OF_TEXT)
     return tokens.read_tokens(spark, manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -8,7 +8,7 @@ import numpy as np
 
 from fraywatch.llm.tables import take_ragged
 
-MAX_BYTES = 48 << 20
+MAX_BYTES = 32 << 20
 
 
 class PieceCache:

@@ -35,6 +35,7 @@ from fraywatch.session import work_dir
 LENGTH = 50
 TRIGGERS = (20, 35, LENGTH)  # with the last, each phrase is one string
 BUCKET_BYTES = 64 << 20
+PACK_BYTES = 2 << 20
 _PLACE = np.uint64((1 << 22) - 1)
 _LAST = (1 << 63) - 1
 
@@ -95,7 +96,7 @@ def _requests(blocks: DataFrame, answers: list[str], buckets: int) -> DataFrame:
     def task(batches):
         for block, ids, batch in _blocks(batches):
             found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-            for pack in packs(batch["text"]):
+            for pack in packs(batch["text"], PACK_BYTES):
                 prefix = prefix_hash(pack.data)
                 runs, trigger, phrase = phrases(prefix, _judge(pack, prefix, ids, answers, block)[1], trigger_length)
                 found.append((trigger, phrase, ids[pack.first + runs.text]))
@@ -221,7 +222,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def task(batches):
         for block, ids, batch in _blocks(batches):
-            for pack in packs(batch["text"]):
+            for pack in packs(batch["text"], PACK_BYTES):
                 change = np.zeros(len(pack.data) + 1, np.int64)
                 for runs in _judge(pack, prefix_hash(pack.data), ids, answers, block)[0]:
                     np.add.at(change, runs.begin, 1)
