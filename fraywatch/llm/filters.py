@@ -18,8 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraywatch.llm.tables import likely_in, stored, with_text_columns
+from fraywatch.llm.tables import likely_in, with_text_columns
 from fraywatch.llm.text import CASED, Pack, prefix_hash, range_hash, word_bounds
+from fraywatch.session import stored
 
 FILTERS = "ABCDE"
 MIN_WORDS = 200

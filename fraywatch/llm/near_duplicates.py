@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraywatch.llm.graph import components
-from fraywatch.llm.tables import likely_in, ragged, stored, with_text_columns
+from fraywatch.llm.tables import likely_in, ragged, with_text_columns
 from fraywatch.llm.text import packs, shingle_sets
+from fraywatch.session import stored
 
 SHINGLE = 5
 PERCENT = 80

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraywatch.llm.tables import ragged, stored, take_ragged, with_text_columns
+from fraywatch.llm.tables import ragged, take_ragged, with_text_columns
 from fraywatch.llm.text import SPACED, Pack, packs, word_bounds, words
+from fraywatch.session import stored
 
 DEPTH = 5
 BLOCK_BYTES = 16 << 20

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fraywatch.llm.text import Pack, packs
-from fraywatch.session import stored
 
 FILTER_WORDS = 1 << 19
 
