@@ -2,9 +2,10 @@
 
 Dalal and Triggs (CVPR 2005) with the detector's parameters: 64×64 window, 16×16 blocks at a
 stride of 8, 8×8 cells, 9 unsigned orientation bins over 180°.  Gradients are centred
-``[-1, 0, 1]`` differences (edge pixels replicated), each pixel votes with its magnitude into the
-two nearest orientation bins, pixels are weighted by a Gaussian (σ = half the block) within each
-block, and each block is L2-Hys normalised (clip at 0.2).  7×7 blocks × 2×2 cells × 9 bins = 1,764
+``[-1, 0, 1]`` differences (edge pixels replicated).  Each pixel votes with its magnitude into the two
+nearest orientation bins and, within each block, into the nearest cells, by distance in both cases.
+Pixels are weighted by a Gaussian (σ = a quarter of the block) around the block's centre, and each
+block is L2-Hys normalised (clip at 0.2).  7×7 blocks × 2×2 cells × 9 bins = 1,764
 values per window, blocks in row-major order.  This is the published method, not a bit-exact copy
 of any particular library.
 """
@@ -25,12 +26,20 @@ def n_features(window: int = WINDOW, block: int = BLOCK, stride: int = STRIDE, c
     return per_side * per_side * (block // cell) ** 2 * bins
 
 
-def _gaussian(block: int) -> np.ndarray:
-    sigma = block / 2.0
-    c = (block - 1) / 2.0
-    r = np.arange(block) - c
-    g = np.exp(-(r[:, None] ** 2 + r[None, :] ** 2) / (2 * sigma * sigma))
-    return g.astype(np.float32)
+def _side_weights(window: int, block: int, stride: int, cell: int) -> np.ndarray:
+    """What a pixel at each place of one axis adds to each cell of each block: (window, blocks × cells of a block).
+
+    The Gaussian and the sharing between cells are products over both axes, so one such matrix serves both.
+    """
+    place = np.arange(block)
+    gauss = np.exp(-((place - (block - 1) / 2) ** 2) / (2 * (block / 4) ** 2))
+    centre = (np.arange(block // cell) + 0.5) * cell - 0.5
+    share = np.maximum(0, 1 - np.abs(place[:, None] - centre) / cell) * gauss[:, None]
+    starts = range(0, window - block + 1, stride)
+    out = np.zeros((window, len(starts), block // cell), dtype=np.float32)
+    for i, start in enumerate(starts):
+        out[start:start + block, i] = share
+    return out.reshape(window, -1)
 
 
 def hog_batch(images: np.ndarray, window: int = WINDOW, block: int = BLOCK, stride: int = STRIDE,
@@ -54,19 +63,13 @@ def hog_batch(images: np.ndarray, window: int = WINDOW, block: int = BLOCK, stri
     flat = np.bincount(base + b0.ravel(), weights=(mag * (1.0 - frac)).ravel(), minlength=b0.size * bins)
     flat += np.bincount(base + b1.ravel(), weights=(mag * frac).ravel(), minlength=b0.size * bins)
     votes = flat.reshape(b0.shape + (bins,)).astype(np.float32)
-    per_side = (window - block) // stride + 1
+    side = _side_weights(window, block, stride, cell)
+    rows = np.matmul(side.T, votes.reshape(n, window, window * bins)).reshape(n, side.shape[1], window, bins)
+    both = np.matmul(side.T, rows)  # (image, block row × cell row, block column × cell column, bin)
     cells = block // cell
-    if cells == 2 and stride == cell and window % cell == 0:
-        return _quadrant_blocks(votes, block, cell, bins, per_side)
-    gauss = _gaussian(block)[None, :, :, None]
-    out = np.empty((n, per_side, per_side, cells * cells * bins), dtype=np.float32)
-    for by in range(per_side):
-        for bx in range(per_side):
-            y0, x0 = by * stride, bx * stride
-            patch = votes[:, y0:y0 + block, x0:x0 + block, :] * gauss
-            hist = patch.reshape(n, cells, cell, cells, cell, bins).sum(axis=(2, 4)).reshape(n, -1)
-            out[:, by, bx, :] = _l2hys(hist)
-    return out.reshape(n, -1)
+    per_side = side.shape[1] // cells
+    blocks = both.reshape(n, per_side, cells, per_side, cells, bins).transpose(0, 1, 3, 2, 4, 5)
+    return _l2hys(blocks.reshape(n, per_side, per_side, -1)).astype(np.float32).reshape(n, -1)
 
 
 def _l2hys(hist: np.ndarray) -> np.ndarray:
@@ -74,25 +77,3 @@ def _l2hys(hist: np.ndarray) -> np.ndarray:
     hist = np.minimum(hist / norm, 0.2)
     norm = np.sqrt((hist * hist).sum(axis=-1, keepdims=True)) + 1e-6
     return hist / norm
-
-
-def _quadrant_blocks(votes: np.ndarray, block: int, cell: int, bins: int, per_side: int) -> np.ndarray:
-    """All blocks of 2 × 2 cells at a one-cell stride, without a loop over blocks.
-
-    A cell sits in up to four blocks, once in each quadrant position, and a pixel's Gaussian weight
-    depends only on that position.  Four weighted cell-histogram grids, one per quadrant, therefore
-    hold every block: block (by, bx) takes quadrant (0,0) from cell (by, bx), (0,1) from (by, bx+1),
-    (1,0) from (by+1, bx) and (1,1) from (by+1, bx+1).
-    """
-    n, h, w, _ = votes.shape
-    g = _gaussian(block)
-    grids = []
-    for qy in (0, 1):
-        for qx in (0, 1):
-            tile = np.tile(g[qy * cell:(qy + 1) * cell, qx * cell:(qx + 1) * cell], (h // cell, w // cell))
-            weighted = votes * tile[None, :, :, None]
-            grids.append(weighted.reshape(n, h // cell, cell, w // cell, cell, bins).sum(axis=(2, 4)))
-    k = per_side
-    blocks = np.concatenate([grids[0][:, :k, :k], grids[1][:, :k, 1:k + 1],
-                             grids[2][:, 1:k + 1, :k], grids[3][:, 1:k + 1, 1:k + 1]], axis=-1)
-    return _l2hys(blocks).astype(np.float32).reshape(n, -1)

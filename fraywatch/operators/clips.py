@@ -261,3 +261,25 @@ def rgb_clips(probed_files: DataFrame, indices: Column, size: int = 112, mean=IM
     flag = flip if flip is not None else F.lit(False)
     return with_idx.withColumn("clip", _clip("content", "data_offset", "n_frames", "height", "width", "_idx", flag)) \
         .withColumn("frames", F.size("_idx")).drop("_idx")
+
+
+def attention_pool(seq: Column, w, b: float = 0.0) -> Column:
+    """Pool an ``array<array<double>>`` sequence over time with weights ``softmax_t(tanh(w · h_t + b))``.
+
+    A null or empty sequence gives null.
+    """
+    weights = np.asarray(w, dtype=np.float64)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _pool(s: pd.Series) -> pd.Series:
+        out = []
+        for v in s:
+            if v is None or len(v) == 0:
+                out.append(None)
+                continue
+            x = np.stack([np.asarray(e, dtype=np.float64) for e in v])
+            share = np.exp(np.tanh(x @ weights + b))
+            out.append(share @ x / share.sum())
+        return pd.Series(out, dtype=object)
+
+    return _pool(seq)

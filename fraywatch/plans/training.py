@@ -1,9 +1,4 @@
-"""Named offline jobs: training sets, model fitting, stored heads and the recurrent classifiers.
-
-Without trained weights for the recurrent networks (none ship with the tables), the scoring jobs
-here use seeded initial parameters of the published architecture: they show the computation, not
-detection quality.  The dense heads in ``model_tensors`` and the heads fitted here are real.
-"""
+"""Named offline jobs: training sets, model fitting and stored heads."""
 
 from __future__ import annotations
 
@@ -13,8 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraywatch.functions import nn
-from fraywatch.operators import clips, datasets, images, metrics, models, records, scoring, sequences
+from fraywatch.operators import clips, datasets, images, metrics, scoring, sequences
 from fraywatch.operators.training import FitConfig, fit_dense_head
 from fraywatch.plans import videos as vplans
 from fraywatch.session import materialize, read_table, work_dir
@@ -24,7 +18,6 @@ from fraywatch.sources import sinks
 CLASSES = ("NonFight", "Fight")
 CLIP_FRAMES = 10
 CLIP_SIZE = 112
-EMBED_CHANNELS = 288
 
 
 def save_load_model(spark: SparkSession, root: str) -> DataFrame:
@@ -58,47 +51,6 @@ def build_clip_dataset(spark: SparkSession, root: str, seed: int = 42) -> DataFr
                         flip.alias("flipped"))
 
 
-def embed_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Per clip frame, the backbone embedding averaged over space: 288 values."""
-    ds = build_clip_dataset(spark, root)
-    emb = models.embed_clip_frames(spark, F.col("clip"), F.col("frames"), nn.init_backbone(EMBED_CHANNELS), CLIP_SIZE)
-    rows = ds.select("path", "label", emb.alias("emb"))
-    return rows.select("path", "label", F.posexplode("emb").alias("pos", "embedding"))
-
-
-def _clip_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    ds = build_clip_dataset(spark, root)
-    emb = models.embed_clip_frames(spark, F.col("clip"), F.col("frames"), nn.init_backbone(EMBED_CHANNELS), CLIP_SIZE)
-    return ds.select("path", "split", "label", emb.alias("emb"))
-
-
-def motion_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Each clip's frame embeddings scaled by the motion gate of their neighbour differences."""
-    emb = _clip_embeddings(spark, root)
-    params = nn.init_clip_head(EMBED_CHANNELS)
-    return emb.select("path", "label", models.motion_gate(spark, F.col("emb"), params).alias("gated"))
-
-
-def classify_clips(spark: SparkSession, root: str) -> DataFrame:
-    """Class logits of every clip: backbone → motion gate → BiLSTM → attention pooling → linear."""
-    emb = _clip_embeddings(spark, root)
-    logits = models.classify_clip_embeddings(spark, F.col("emb"), nn.init_clip_head(EMBED_CHANNELS), EMBED_CHANNELS)
-    return emb.select("path", "split", "label", logits.alias("logits"))
-
-
-def _hog_frame_sequences(spark: SparkSession, root: str) -> DataFrame:
-    from fraywatch.plans import frames as fplans
-    windows = images.gray64(fplans.decoded_frames(spark, root).filter(F.col("error").isNull()))
-    return sequences.sliding_sequences(materialize(images.hog_features(windows)), values=("hog",))
-
-
-def classify_hog_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Class probabilities of every 16-frame gradient-histogram sequence (BiLSTM with self-attention)."""
-    seqs = _hog_frame_sequences(spark, root)
-    probs = models.classify_hog_sequences(spark, F.col("hog_seq"), nn.init_hog_classifier())
-    return seqs.select("camera_id", "frame_id", "event_time", probs.alias("scores"))
-
-
 def attention_pool_sequences(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Every 16-frame sequence of 8 × 8 gray thumbnails pooled over time by softmax(tanh(w·h + b))."""
     from fraywatch.plans import frames as fplans
@@ -109,7 +61,7 @@ def attention_pool_sequences(spark: SparkSession, root: str, seed: int = 42) ->
     seqs = sequences.sliding_sequences(materialize(thumbs), values=("thumb",))
     w = np.random.default_rng(seed).normal(0, 1 / 8, 64)
     return seqs.select("camera_id", "frame_id", "event_time",
-                       models.attention_pool(F.col("thumb_seq"), w, 0.0).alias("pooled"))
+                       clips.attention_pool(F.col("thumb_seq"), w, 0.0).alias("pooled"))
 
 
 def _pooled_16x16(spark: SparkSession, root: str) -> DataFrame:
@@ -152,19 +104,6 @@ def train_hog_classifier(spark: SparkSession, root: str) -> DataFrame:
     return metrics.evaluate(preds)
 
 
-def train_clip_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Offline clip training: 10-frame RGB clips → backbone embeddings with motion gate → mean pooled →
-    dense head fitted on the train split with per-epoch validation on the val split."""
-    emb = _clip_embeddings(spark, root)
-    params = nn.init_clip_head(EMBED_CHANNELS)
-    gated = emb.select("split", "label", models.motion_gate(spark, F.col("emb"), params).alias("g"))
-    data = gated.select(scoring.mean_vector(F.col("g")).alias("x"), "label",
-                        (F.col("split") == "train").alias("is_train")).checkpoint()
-    head, history = fit_dense_head(spark, data, EMBED_CHANNELS, CLASSES,
-                                   FitConfig(epochs=100, scale=1.0), "clip_head", (CLIP_FRAMES, EMBED_CHANNELS))
-    return history
-
-
 def replay_videos_to_topic(spark: SparkSession, root: str, fps: float = 10.0,
                            start: str = vplans.REPLAY_START, target: dict | None = None) -> DataFrame:
     """Replay each readable clip as a camera (its path) at ``fps`` into frame-topic records.

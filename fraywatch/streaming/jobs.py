@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraywatch import schemas
-from fraywatch.operators import highlights, images, models, monitor, records, scoring
+from fraywatch.operators import highlights, images, monitor, records, scoring
 from fraywatch.session import stored
 from fraywatch.sources import topic_log, topics
 from fraywatch.sources.models import DenseHead
@@ -39,10 +39,15 @@ class Run:
     max_files_per_trigger: int | None = None
     trigger: str = "2 seconds"
     available_now: bool = False
+    silence_ms: int = 10_000         # live only: a camera silent for so long gets its waiting frames released
     # optional real sinks, each {"format": ..., "options": {...}}: "alert_topic" (e.g. Kafka with a
     # "topic" option), "highlights" (e.g. a document store), "dead_letters" (e.g. the dead-letter topic)
     extra: dict = field(default_factory=dict)
 
+    @property
+    def timer_ms(self) -> int | None:
+        return None if self.available_now else self.silence_ms
+
     def path(self, name: str) -> str:
         return f"{self.out.rstrip('/')}/{name}"
 
@@ -126,7 +131,7 @@ def sliding_sequences_stream(spark: SparkSession, run: Run, length: int = 16, la
     frames = _on_time_probed(spark, run, lateness_ms).withColumn(
         "values", F.when(F.col("error").isNull(), F.array().cast("array<double>")))
     control = seqstream.control_stream(spark, run.path("_control"))
-    seqs = (seqstream.stream_sequences(frames, control, length, lateness_ms)
+    seqs = (seqstream.stream_sequences(frames, control, length, lateness_ms, run.timer_ms)
             .filter(F.col("kind") == "sequence").drop("kind", "values_seq"))
     writer = seqs.writeStream.format("parquet").option("path", run.path("sequences")).outputMode("append")
     return _run_with_flush(spark, writer, run, "sequences", run.path("_control"), flush)
@@ -188,13 +193,11 @@ def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000, wa
 
 def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length: int = 16, lateness_ms: int = 5000,
                          threshold: float = 0.6, jdbc: dict | None = None, flush: bool = False,
-                         features: str = "intensity", recurrent: dict | None = None) -> StreamingQuery:
+                         features: str = "intensity") -> StreamingQuery:
     """The detector: frame stream → features → 16-frame sequences → head → Fight alerts → sinks.
 
     ``features`` is ``'intensity'`` (mean brightness, one value per frame) or ``'hog'`` (gray,
-    resized to 64 × 64, 1,764-value gradient histogram); the head scores the mean of the sequence,
-    or, with ``recurrent`` parameters (see :func:`fraywatch.functions.nn.hog_classifier`), the
-    bidirectional recurrent network with self-attention scores the whole sequence.
+    resized to 64 × 64, 1,764-value gradient histogram); the head scores the mean of the sequence.
 
     Each frame is decoded once.  Invalid and late messages are quarantined by
     :func:`quarantine_stream`, which runs beside the detector; undecodable frames pass through the
@@ -215,10 +218,9 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     feats = (valid.select("camera_id", "frame_id", "ts", "record_ts", "partition", "offset", feature.alias("_v"))
              .select("camera_id", "frame_id", "ts", "record_ts", "partition", "offset", F.when(usable, F.col("_v")).alias("values")))
     control = seqstream.control_stream(spark, run.path("_control"))
-    seqs = seqstream.stream_sequences(feats, control, length, lateness_ms)
+    seqs = seqstream.stream_sequences(feats, control, length, lateness_ms, run.timer_ms)
     with_feat = seqs.select("kind", "camera_id", "frame_id", "event_time",
-                            (F.col("values_seq") if recurrent else scoring.mean_vector(F.col("values_seq")))
-                            .alias("features"))
+                            scoring.mean_vector(F.col("values_seq")).alias("features"))
     sink = _alert_sinks(run, jdbc)
 
     def score_and_publish(batch: DataFrame, batch_id: int) -> None:
@@ -229,13 +231,7 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
                 run.path("quarantine_undecodable"), batch_id)
             # scored per micro-batch, so a Python head runs as an ordinary batch stage
             windows = batch.filter(F.col("kind") == "sequence")
-            if recurrent:
-                probs = models.classify_hog_sequences(spark, F.col("features"), recurrent, length)
-                label, conf = scoring.top_class(F.col("_p"), head.classes)
-                scored = (windows.withColumn("_p", probs).withColumn("label", label)
-                          .withColumn("confidence", conf).drop("_p"))
-            else:
-                scored = scoring.score_features(spark, windows, F.col("features"), head)
+            scored = scoring.score_features(spark, windows, F.col("features"), head)
             if run.extra.get("scores"):
                 _write_batch(scored.drop("kind", "features"), run.path("scores"), batch_id)
             alerts = records.filter_alerts(scored, "Fight", threshold).select(

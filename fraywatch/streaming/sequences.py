@@ -19,8 +19,9 @@ place; it is reported when released and enters no sequence.  The emitted rows th
 is cut into micro-batches and across restarts from the checkpoint.
 
 End of input: :func:`flush` writes one marker per camera, which releases all its waiting frames.
-Without it, the newest frames of a camera that falls silent wait for its next ones, and frames stamped ahead
-of the record time wait until that time has passed.
+A live job releases them with a timer too, once the camera has been silent for ``silence_ms``, so the last alert of a
+camera that stops needs no next frame.  Frames older than those released then count as seen.  In bounded replays, whose
+pace says nothing about the cameras, the timer is off and the newest frames wait for the marker.
 """
 
 from __future__ import annotations
@@ -59,13 +60,13 @@ OUTPUT = T.StructType([
 CONTROL = T.StructType([T.StructField("camera_id", T.StringType())])
 
 
-def _window_function(length: int, lateness_ms: int):
+def _window_function(length: int, lateness_ms: int, silence_ms: int | None = None):
     keep = length - 1
     lateness_us = lateness_ms * 1000
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         camera = key[0]
-        hist_ids, hist_vals, last, max_rec, pending, ended = [], [], None, None, {}, False
+        hist_ids, hist_vals, last, max_rec, pending, ended = [], [], None, None, {}, state.hasTimedOut
         if state.exists:
             ids, vals, last_us, last_id, *waiting, max_rec = state.get
             hist_ids, hist_vals = list(ids), [list(v) for v in vals]
@@ -99,6 +100,8 @@ def _window_function(length: int, lateness_ms: int):
             hist_ids, hist_vals = hist_ids[-keep:], hist_vals[-keep:]
         rest = [(i, t, *at, None if v is None else [float(x) for x in v]) for i, (t, at, v) in pending.items()]
         state.update((hist_ids, hist_vals, *(last or (None, None)), *([r[c] for r in rest] for c in range(5)), max_rec))
+        if pending and silence_ms is not None:
+            state.setTimeoutDuration(silence_ms)
         if rejected:
             yield pd.DataFrame({
                 "kind": ["undecodable"] * len(rejected), "camera_id": [camera] * len(rejected),
@@ -134,7 +137,7 @@ def flush(cameras: DataFrame, control_dir: str) -> None:
 
 
 def stream_sequences(frames: DataFrame, control: DataFrame | None = None, length: int = 16,
-                     lateness_ms: int = 5000) -> DataFrame:
+                     lateness_ms: int = 5000, silence_ms: int | None = None) -> DataFrame:
     """Per-camera count windows over a stream of on-time frames.
 
     ``frames``: ``camera_id, frame_id, ts, record_ts, partition, offset, values`` (``values`` an ``array<double>``
@@ -152,6 +155,7 @@ def stream_sequences(frames: DataFrame, control: DataFrame | None = None, length
         src = src.unionByName(control.select("camera_id", *[F.lit(v).cast(src.schema[c].dataType).alias(c)
                                                             for c, v in nothing.items()]))
     out = src.groupBy("camera_id").applyInPandasWithState(
-        _window_function(length, lateness_ms), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+        _window_function(length, lateness_ms, silence_ms), OUTPUT, STATE, "append",
+        GroupStateTimeout.NoTimeout if silence_ms is None else GroupStateTimeout.ProcessingTimeTimeout)
     return out.select("kind", "camera_id", "frame_id", F.timestamp_micros("event_us").alias("event_time"),
                       "frame_ids", "values_seq")

@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraywatch.functions import nn
 from fraywatch.operators import clips, scoring
 from fraywatch.operators.training import FitConfig, fit_dense_head
 from fraywatch.sources import models as model_store
@@ -82,17 +81,18 @@ def test_normalize_and_flip(spark):
     assert len(per_clip) == 1
 
 
-def test_network_shapes_and_zero_weights():
-    p = nn.init_hog_classifier()
-    assert nn.n_parameters(p) == 1_011_138
-    zero = {k: np.zeros_like(v) for k, v in p.items()}
-    x = np.random.default_rng(0).random((3, 16, 1764))
-    assert np.allclose(nn.hog_classifier(x, zero), 0.5)
-    emb = np.random.default_rng(1).random((2, 10, 8))
-    half = nn.motion_gate(emb, np.zeros((4, 8)), np.zeros((4, 4)), np.zeros((8, 8)))
-    assert np.allclose(half, emb / 2)
-    logits = nn.clip_head(np.random.default_rng(2).random((2, 10, 288)), nn.init_clip_head())
-    assert logits.shape == (2, 2)
+def test_attention_pooling(spark):
+    rng = np.random.default_rng(2)
+    rows = [rng.normal(size=(n, 3)).tolist() for n in (1, 16, 16)] + [[], None]
+    w, b = np.array([0.5, -1.0, 2.0]), 0.3
+    df = spark.createDataFrame(list(enumerate(rows)), "i int, seq array<array<double>>")
+    for r in df.select("i", clips.attention_pool(F.col("seq"), w, b).alias("pooled")).collect():
+        if not rows[r.i]:
+            assert r.pooled is None
+            continue
+        share = [math.exp(math.tanh(sum(a * c for a, c in zip(w, h)) + b)) for h in rows[r.i]]
+        want = [sum(s * h[k] for s, h in zip(share, rows[r.i])) / sum(share) for k in range(3)]
+        assert r.pooled == pytest.approx(want)
 
 
 def test_fit_keeps_best_epoch_and_reproduces_its_loss(spark):

@@ -143,14 +143,18 @@ def _hog_loop(img):
             frac = pos - lo
             votes[y, x, lo % 9] += mag * (1 - frac)
             votes[y, x, (lo + 1) % 9] += mag * frac
-    c = 7.5
-    g = np.array([[math.exp(-((i - c) ** 2 + (j - c) ** 2) / 128.0) for j in range(16)] for i in range(16)])
     out = []
     for by in range(7):
         for bx in range(7):
-            blk = votes[by * 8:by * 8 + 16, bx * 8:bx * 8 + 16] * g[:, :, None]
-            hist = np.concatenate([blk[cy * 8:cy * 8 + 8, cx * 8:cx * 8 + 8].sum(axis=(0, 1))
-                                   for cy in range(2) for cx in range(2)])
+            hist = np.zeros((2, 2, 9))
+            for y in range(16):
+                for x in range(16):
+                    weight = math.exp(-((y - 7.5) ** 2 + (x - 7.5) ** 2) / (2 * 4 ** 2))
+                    for cy in range(2):
+                        for cx in range(2):
+                            near = max(0, 1 - abs(y - 3.5 - 8 * cy) / 8) * max(0, 1 - abs(x - 3.5 - 8 * cx) / 8)
+                            hist[cy, cx] += weight * near * votes[by * 8 + y, bx * 8 + x]
+            hist = hist.ravel()
             hist = np.minimum(hist / (np.linalg.norm(hist) + 1e-6), 0.2)
             out.append(hist / (np.linalg.norm(hist) + 1e-6))
     return np.concatenate(out)

@@ -106,6 +106,27 @@ def test_late_frame_dropped_on_time_frame_reordered(spark, scratch):
     assert len(got) == 21 - 15
 
 
+def test_a_silent_camera_s_last_frames_are_released(spark, scratch):
+    """A live run over made-up frames of one camera, which then sends nothing more and has no end marker."""
+    import datetime as dt
+    import time
+    from builders import T0, frame_row, frames_df
+    rows = [frame_row("c", f"f{i:02d}", T0 + dt.timedelta(milliseconds=100 * i), i) for i in range(20)]
+    frames_df(spark, rows).coalesce(1).write.parquet(os.path.join(scratch, "topic"))
+    run = jobs.Run(source=os.path.join(scratch, "topic"), out=os.path.join(scratch, "out"), checkpoint=os.path.join(scratch, "ck"),
+                   trigger="1 second", silence_ms=2000)
+    query = jobs.sliding_sequences_stream(spark, run)
+    try:
+        seen, until = 0, time.time() + 90
+        while seen < 5 and time.time() < until:
+            time.sleep(1)
+            if os.path.isdir(run.path("sequences")):
+                seen = spark.read.schema("frame_id string").parquet(run.path("sequences")).count()
+    finally:
+        query.stop()
+    assert seen == 5
+
+
 def test_alert_copies_in_later_batches_change_nothing(spark, scratch):
     """Made-up alerts, the first of which is landed again in the next micro-batch."""
     from builders import T0, alert_row, alerts_df, frame_row, frames_df
