@@ -19,6 +19,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraywatch.llm.tables import release_memory
+
 MANIFEST = "shard int, part int, staged string, path string, records long, bytes long, items long"
 _SAMPLE_PER_SHARD = 200
 
@@ -98,6 +100,7 @@ def write_files(df: DataFrame, out: str, suffix: str, max_bytes: int,
         roll.close()
         if roll.rows:
             yield pa.RecordBatch.from_pylist(roll.rows, schema=_MANIFEST_ARROW)
+        release_memory()
 
     rows = [r.asDict() for r in df.mapInArrow(task, MANIFEST).collect()]  # one row per file
     rows.sort(key=lambda r: (r["shard"], r["part"]))

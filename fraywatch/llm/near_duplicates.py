@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraywatch.llm.graph import components
-from fraywatch.llm.tables import likely_in, ragged, with_text_columns
+from fraywatch.llm.tables import likely_in, ragged, release_memory, with_text_columns
 from fraywatch.llm.text import packs, shingle_sets
 from fraywatch.session import stored
 
@@ -42,6 +42,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
             values, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
             often = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["h", "n"])
+        release_memory()
 
     found = docs.select("text").mapInArrow(task, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
     top = found.filter(F.col("n") > FREQUENT).orderBy(F.desc("n"), "h").limit(MAX_FREQUENT)
