@@ -162,7 +162,6 @@ def _by_block(df: DataFrame, job: str) -> str:
     return path
 
 
-@lru_cache(maxsize=2)
 def _read_block(path: str, block: int) -> pa.Table | None:
     store, place = open_store(f"{path}/block={block}")
     if store.get_file_info(place).type == fs.FileType.NotFound:
@@ -170,7 +169,7 @@ def _read_block(path: str, block: int) -> pa.Table | None:
     return pads.dataset(place, filesystem=store, format="parquet").to_table()
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=len(TRIGGERS))  # one for each step, as every pack of a block needs them all
 def _known(path: str, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Answers to a block: sorted phrase hashes, earliest documents, and whether the phrase is opened."""
     table = _read_block(path, block)
