@@ -208,6 +208,22 @@ def clip_intensity(content: str, data_offset: str) -> Column:
     return _clip_mean_udf(content, data_offset)
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _frame_means_udf(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
+    out = []
+    for i in range(len(content)):
+        frames = _frames(content.iloc[i], int(off.iloc[i]), int(n.iloc[i]), int(h.iloc[i]), int(w.iloc[i]))
+        flat = frames.reshape(len(frames), -1)
+        out.append(flat.sum(axis=1, dtype=np.int64) * 100.0 / (255.0 * max(flat.shape[1], 1)))
+    return pd.Series(out, dtype=object)
+
+
+def frame_intensities(probed_files: DataFrame) -> DataFrame:
+    """Readable clips with ``intensities``: each frame's mean brightness (0 to 100), in place of the content."""
+    means = _frame_means_udf("content", "data_offset", "n_frames", "height", "width")
+    return probed_files.withColumn("intensities", means).drop("content", "data_offset")
+
+
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.FloatType())))
 def _hog_clip_udf(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series,
                   idx: pd.Series) -> pd.Series:

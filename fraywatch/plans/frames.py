@@ -108,13 +108,17 @@ def score_sequences(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("camera_id", "frame_id", "event_time", "p_fight", "label", "confidence")
 
 
-def detect_fights_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The detector over the landed frame table: on-time frames → windows → scores → Fight alerts."""
+def live_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every 16-frame window that the live detector scores, late frames left out, with label and confidence."""
     frames = records.on_time(valid_frames(spark, root)).select("camera_id", "frame_id", "ts", "payload")
     feats = images.frame_intensity(frames)
     head = load_head(read_table(spark, root, "model_tensors"), INTENSITY_HEAD)
-    scored = scoring.score_features(spark, intensity_sequences(spark, root, feats), F.col("features"), head)
-    alerts = records.filter_alerts(scored, "Fight", 0.6)
+    return scoring.score_features(spark, intensity_sequences(spark, root, feats), F.col("features"), head)
+
+
+def detect_fights_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The detector over the landed frame table: on-time frames → windows → scores → Fight alerts."""
+    alerts = records.filter_alerts(live_sequences(spark, root), "Fight", 0.6)
     return alerts.select("camera_id", "frame_id", "event_time", "label", "confidence")
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from fraywatch.operators import images, records
 from fraywatch.session import read_table, ship_package, work_dir
-from fraywatch.sources.models import load_head
+from fraywatch.sources.models import DenseHead, load_head
 from fraywatch.streaming import jobs
 
 INTENSITY_HEAD = "intensity_head"
+ALERTS = "camera_id string, frame_id string, event_time timestamp, label string, confidence float"
 
 
 def _run(spark: SparkSession, root: str, job: str, table: str = "frame_records") -> jobs.Run:
@@ -38,23 +39,24 @@ def sliding_sequences_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run.path("sequences")).select("camera_id", "frame_id", "event_time", "frame_ids")
 
 
+def detect_with_head(spark: SparkSession, root: str, job: str, head: DenseHead, features: str = "intensity") -> DataFrame:
+    """Run the streaming detector with ``head`` over the landed frames; returns the alerts it published."""
+    run = _run(spark, root, job)
+    jobs.detect_fights_stream(spark, run, head, flush=True, features=features)
+    return _batches(spark, run.path("alerts"), ALERTS)
+
+
 def detect_fights_intensity(spark: SparkSession, root: str) -> DataFrame:
     """The streaming detector with the stored intensity head; returns the alerts it published."""
-    run = _run(spark, root, "detect_fights_intensity")
     head = load_head(read_table(spark, root, "model_tensors"), INTENSITY_HEAD)
-    jobs.detect_fights_stream(spark, run, head, flush=True)
-    return _batches(spark, run.path("alerts"), "camera_id string, frame_id string, event_time timestamp, "
-                                               "label string, confidence float")
+    return detect_with_head(spark, root, "detect_fights_intensity", head)
 
 
 def detect_fights(spark: SparkSession, root: str) -> DataFrame:
     """The detector as deployed: gray 64 × 64 frames → gradient histograms → 16-frame sequences →
     the stored ``hog_head`` on the sequence mean → Fight alerts to the alert topic and table."""
-    run = _run(spark, root, "detect_fights")
     head = load_head(read_table(spark, root, "model_tensors"), "hog_head")
-    jobs.detect_fights_stream(spark, run, head, flush=True, features="hog")
-    return _batches(spark, run.path("alerts"), "camera_id string, frame_id string, event_time timestamp, "
-                                               "label string, confidence float")
+    return detect_with_head(spark, root, "detect_fights", head, features="hog")
 
 
 def ingest_frame_stream(spark: SparkSession, root: str) -> DataFrame:
