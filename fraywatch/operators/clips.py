@@ -192,6 +192,21 @@ def color_jitter(frames: DataFrame, strength: float = 0.1, p: float = 0.6, seed:
                      _jitter("pixels", "height", "width", "jittered", "_b", "_c", "_s", "_h").alias("pixels"))
 
 
+def augment_frames(frames: np.ndarray, rng: np.random.Generator, flip: float = 0.5, jitter: float = 0.6,
+                   strength: float = 0.1) -> np.ndarray:
+    """Frames ``(time, row, column, RGB)``, each mirrored with probability ``flip`` and its brightness, contrast,
+    saturation and hue varied by up to ``strength`` with probability ``jitter``."""
+    out = frames.copy()
+    for i in range(len(out)):
+        mirrored, varied = rng.random(2) < (flip, jitter)
+        b, c, s, hue = rng.uniform(-strength, strength, 4)
+        if mirrored:
+            out[i] = out[i][:, ::-1]
+        if varied:
+            out[i] = _jitter_one(out[i], 1 + b, 1 + c, 1 + s, hue)
+    return out
+
+
 @F.pandas_udf(T.DoubleType())
 def _clip_mean_udf(content: pd.Series, off: pd.Series) -> pd.Series:
     out = []
@@ -279,6 +294,37 @@ def rgb_clips(probed_files: DataFrame, indices: Column, size: int = 112, mean=IM
         .withColumn("frames", F.size("_idx")).drop("_idx")
 
 
+def small_clips(probed_files: DataFrame, indices: Column, size: int) -> DataFrame:
+    """``clip``: the indexed frames resized to ``size × size``, as uint8 bytes (time, row, column, RGB), in place of the content."""
+    @F.pandas_udf(T.BinaryType())
+    def _small(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series, idx: pd.Series) -> pd.Series:
+        from fraywatch.operators.images import resize_batch
+        out = []
+        for i in range(len(content)):
+            frames = _frames(content.iloc[i], int(off.iloc[i]), int(n.iloc[i]), int(h.iloc[i]), int(w.iloc[i]))
+            out.append(resize_batch(frames[np.asarray(idx.iloc[i], dtype=np.int64)], size, size).tobytes())
+        return pd.Series(out, dtype=object)
+
+    with_idx = probed_files.withColumn("_idx", indices).filter("_idx IS NOT NULL AND height > 0 AND width > 0")
+    clip = _small("content", "data_offset", "n_frames", "height", "width", "_idx")
+    return with_idx.withColumn("clip", clip).drop("_idx", "content", "data_offset")
+
+
+def clip_vector(frames: np.ndarray) -> np.ndarray:
+    """The mean over time of frames (time, row, column, RGB), normalised per channel, in (channel, row, column) order."""
+    mean = frames.mean(axis=0, dtype=np.float64) / 255.0
+    return ((mean - np.array(IMAGENET_MEAN)) / np.array(IMAGENET_STD)).transpose(2, 0, 1).ravel()
+
+
+def clip_vectors(clip: str, size: int) -> Column:
+    """:func:`clip_vector` of each clip of :func:`small_clips`, as ``array<double>``."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _vectors(c: pd.Series) -> pd.Series:
+        return pd.Series([clip_vector(np.frombuffer(v, dtype=np.uint8).reshape(-1, size, size, 3)) for v in c], dtype=object)
+
+    return _vectors(clip)
+
+
 def attention_pool(seq: Column, w, b: float = 0.0) -> Column:
     """Pool an ``array<array<double>>`` sequence over time with weights ``softmax_t(tanh(w · h_t + b))``.
 

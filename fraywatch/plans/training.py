@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraywatch.operators import clips, datasets, images, metrics, scoring, sequences
+from fraywatch.operators.augmented_training import fit_augmented_head
 from fraywatch.operators.training import FitConfig, fit_dense_head
 from fraywatch.plans import videos as vplans
-from fraywatch.session import materialize, read_table, work_dir
+from fraywatch.session import materialize, read_table, stored, work_dir
 from fraywatch.sources import models as model_store
 from fraywatch.sources import sinks
 
@@ -104,6 +105,40 @@ def train_hog_classifier(spark: SparkSession, root: str) -> DataFrame:
     return metrics.evaluate(preds)
 
 
+def train_augmented_head(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a head on 10-frame clips that are mirrored and colour-jittered anew each epoch; one row per epoch.
+
+    The most accurate epoch is kept.  The job's folder has its head under ``model``, and its results on the
+    validation clips under ``report`` (precision, recall and F1 per class) and ``confusion``.
+    """
+    return train_augmented_head_in(spark, root, work_dir(spark, "train_augmented_head"))
+
+
+def train_augmented_head_in(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """:func:`train_augmented_head` with its files under ``work``."""
+    small = clips.small_clips(vplans.readable_with_content(spark, root).filter("label IS NOT NULL"),
+                              clips.contiguous_indices(F.col("n_frames"), F.col("path"), CLIP_FRAMES), CLIP_SIZE)
+    data = stored(small.select("path", "split", "label", "clip"), "augmented-clips")
+    if data.filter("split = 'val'").isEmpty():  # hold out a part of the training clips instead
+        test = vplans.stratified_split(spark, root).filter("subset = 'test'").select("path", F.lit(False).alias("is_train"))
+        data = data.filter("split = 'train'").join(test, "path", "left").withColumn(
+            "is_train", F.coalesce("is_train", F.lit(True)))
+        data = stored(data.select("path", "label", "is_train", "clip"), "augmented-clips")
+    else:
+        data = data.filter("split IN ('train', 'val')").withColumn("is_train", F.col("split") == "train")
+    head, history = fit_augmented_head(spark, data.select("path", "label", "is_train", "clip"), CLIP_SIZE, CLASSES,
+                                       "augmented_head", (CLIP_FRAMES, 3, CLIP_SIZE, CLIP_SIZE))
+    if head is not None:
+        model_store.save_model(model_store.head_tensors(spark, head), f"{work}/model")
+        held_out = data.filter("NOT is_train").select("label", clips.clip_vectors("clip", CLIP_SIZE).alias("x"))
+        scored = scoring.score_features(spark, held_out, F.col("x"), head, label_col="top_class").select(
+            "label", "p_fight", (F.col("top_class") == "Fight").cast("int").alias("predicted"))
+        scored = stored(scored, "augmented-scores")
+        metrics.classification_report(scored).write.parquet(f"{work}/report")
+        metrics.confusion_matrix(scored).write.parquet(f"{work}/confusion")
+    return history
+
+
 def replay_videos_to_topic(spark: SparkSession, root: str, fps: float = 10.0,
                            start: str = vplans.REPLAY_START, target: dict | None = None) -> DataFrame:
     """Replay each readable clip as a camera (its path) at ``fps`` into frame-topic records.
