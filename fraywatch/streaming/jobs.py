@@ -25,6 +25,7 @@ from fraywatch.operators import highlights, images, monitor, records, scoring
 from fraywatch.session import stored
 from fraywatch.sources import topic_log, topics
 from fraywatch.sources.models import DenseHead
+from fraywatch.streaming import offsets
 from fraywatch.streaming import sequences as seqstream
 
 
@@ -48,6 +49,11 @@ class Run:
     def timer_ms(self) -> int | None:
         return None if self.available_now else self.silence_ms
 
+    @property
+    def may_repeat(self) -> bool:
+        """Whether the source can deliver a message again: only a topic landed as files can."""
+        return self.kafka_options is None and not self.source.startswith(topic_log.PREFIX)
+
     def path(self, name: str) -> str:
         return f"{self.out.rstrip('/')}/{name}"
 
@@ -111,6 +117,21 @@ def _publish(df: DataFrame, target: dict | None, path: str, batch_id: int) -> No
         _write_batch(df, path, batch_id)
 
 
+def _each_message_once(run: Run, name: str, handle):
+    """A sink that passes ``handle`` every message once, however late a landing copy comes."""
+    memory = f"{run.checkpoint.rstrip('/')}/{name}-offsets"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(offsets.new_messages(batch, memory, batch_id), batch_id)
+            offsets.remember(batch, memory, batch_id)
+        finally:
+            batch.unpersist()
+
+    return sink if run.may_repeat else handle
+
+
 # ----------------------------------------------------------------------------------------------
 # Sequences and the detector
 
@@ -182,11 +203,12 @@ def quarantine_stream(spark: SparkSession, run: Run, lateness_ms: int = 5000, wa
     late_us = F.unix_micros("record_ts") - F.unix_micros("ts")
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
               .when(late_us > F.lit(lateness_ms * 1000), F.lit("late")))
-    out = msgs.select("topic", "partition", "offset", "camera_id", "frame_id", reason.alias("reason"))
-    # landing copies are one message, however late they come; only rejects are remembered
-    out = out.filter(F.col("reason").isNotNull()).dropDuplicates(records.MESSAGE_ID).drop("topic")
-    writer = (out.writeStream.format("parquet")
-              .option("path", run.path("quarantine")).outputMode("append"))
+    found = msgs.select(*records.MESSAGE_ID, "camera_id", "frame_id", reason.alias("reason"))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.filter("reason IS NOT NULL").drop("topic"), run.path("quarantine"), batch_id)
+
+    writer = found.writeStream.foreachBatch(_each_message_once(run, "quarantine", keep))
     query = _start(writer, run, "quarantine")
     return _finish(query, run) if wait else query
 
@@ -339,9 +361,7 @@ def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> St
         finally:
             batch.unpersist()
 
-    # a landing copy is the same message, however late it comes
-    messages = _alerts_stream(spark, run).dropDuplicates(records.MESSAGE_ID)
-    writer = messages.writeStream.foreachBatch(consume)
+    writer = _alerts_stream(spark, run).writeStream.foreachBatch(_each_message_once(run, "alerts", consume))
     return _finish(_start(writer, run, "alerts"), run)
 
 
@@ -352,10 +372,9 @@ def handle_alerts_stream(spark: SparkSession, run: Run, frames: DataFrame) -> St
 def stream_counts_stream(spark: SparkSession, frames_run: Run, alerts_source: str, threshold: float = 0.6) -> StreamingQuery:
     """Running totals of decodable frame messages and of alerts at or above ``threshold``.
 
-    Both topics are read as streams; a landing copy of a message counts once,
-    however late it comes.  For that the state holds each message's topic, partition and offset, so use the
-    RocksDB state store for long runs.  Images and texts are reduced to a flag before any shuffle.  The totals are a streaming aggregate kept in the checkpoint,
-    rewritten to ``<out>/counts`` after each trigger.
+    Both topics are read as streams; a landing copy of a message counts once, however late it comes.  Images and texts
+    are reduced to a flag before any shuffle.  Each trigger adds its own counts to the totals of the one before and
+    writes them to ``<out>/counts``.
     """
     f = _frames_stream(spark, frames_run, "earliest").select(
         *records.MESSAGE_ID, images.is_image("value").cast("long").alias("f"), F.lit(0).cast("long").alias("a"))
@@ -364,15 +383,18 @@ def stream_counts_stream(spark: SparkSession, frames_run: Run, alerts_source: st
     parsed = records.classify_alert_messages(_alerts_stream(spark, alert_run))
     a = parsed.select(*records.MESSAGE_ID, F.lit(0).cast("long").alias("f"),
                       (F.col("reason").isNull() & (F.col("confidence") >= F.lit(threshold))).cast("long").alias("a"))
-    totals = f.unionByName(a).dropDuplicates(records.MESSAGE_ID).agg(F.sum("f").alias("frames"), F.sum("a").alias("alerts"))
     out = frames_run.path("counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(F.coalesce("frames", F.lit(0)).alias("frames"),
-                                  F.coalesce("alerts", F.lit(0)).alias("alerts"),
-                                  F.lit(batch_id).alias("batch")), out, batch_id)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+        counted = batch.select("f", "a")
+        if batch_id:
+            before = spark.read.parquet(f"{out}/batch_id={batch_id - 1}")
+            counted = counted.unionByName(before.select(F.col("frames").alias("f"), F.col("alerts").alias("a")))
+        _write_batch(counted.agg(F.coalesce(F.sum("f"), F.lit(0)).alias("frames"), F.coalesce(F.sum("a"), F.lit(0)).alias("alerts"),
+                                 F.lit(batch_id).alias("batch")), out, batch_id)
+
+    counted_run = alert_run if alert_run.may_repeat else frames_run  # either topic may be a landed one
+    writer = f.unionByName(a).writeStream.foreachBatch(_each_message_once(counted_run, "counts", publish))
     return _finish(_start(writer, frames_run, "counts"), frames_run)
 
 
