@@ -2,11 +2,10 @@
 
 Per-camera windows are the heart of the detector, and a camera may carry a large share of all
 frames.  A window partitioned by camera alone would put that camera in one task, so the frames
-are cut into ``(camera, time chunk)`` partitions instead.  Each chunk's first ``length - 1``
-frames need the frames just before the chunk; those come from a small table holding the last
-``length - 1`` frames of every chunk (at most that many rows per chunk), which also bridges
-chunks that are empty or short.  The result is exactly the per-camera window, with parallelism
-set by time rather than by the number of cameras.
+are cut into ``(camera, time chunk)`` partitions instead.  Windows that reach back over a chunk's start are
+formed apart, from the frames next to the borders: these are numbered within their camera and cut into blocks
+of fixed size, each with the last frames of the block before.  The result is exactly the per-camera window,
+with parallelism set by time rather than by the number of cameras.  Only one count per chunk meets by camera.
 """
 
 from __future__ import annotations
@@ -22,13 +21,15 @@ def _chunked(frames: DataFrame, key: str, id_col: str, ts_col: str, cols: list[s
 
 
 def sliding_sequences(frames: DataFrame, length: int = 16, key: str = "camera_id", id_col: str = "frame_id",
-                      ts_col: str = "ts", values: tuple[str, ...] = (), chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+                      ts_col: str = "ts", values: tuple[str, ...] = (), chunk_ms: int = DEFAULT_CHUNK_MS,
+                      block: int = 1 << 14) -> DataFrame:
     """Every window of ``length`` consecutive frames per ``key`` in ``(ts, id)`` order.
 
     One row per frame at position ``length`` or later of its key: ``key, id_col`` (the newest
     frame), ``event_time`` (its ts), ``frame_ids`` (the window's ids, oldest first) and, for each
     column ``v`` in ``values``, ``v + '_seq'`` holding that column over the window.  A key with
     ``n`` frames gives ``max(n - length + 1, 0)`` rows; gaps in time do not break a window.
+    ``chunk_ms`` and ``block`` (at least ``length``) set how the work is cut and change no result.
     """
     carry_n = length - 1
     cols = [id_col, ts_col, *values]
@@ -42,21 +43,20 @@ def sliding_sequences(frames: DataFrame, length: int = 16, key: str = "camera_id
         F.count(F.lit(1)).over(part).alias("_n"),
         F.collect_list(elem).over(ordered.rowsBetween(-carry_n, 0)).alias("_seq"),
     )
-    # the last carry_n frames of every chunk, in per-key order: the input of the next chunk
-    tails = win.filter(F.col("_p") > F.col("_n") - carry_n).select(
-        key, "_chunk", ts_col, id_col, F.element_at("_seq", -1).alias("_e"))
-    by_key = Window.partitionBy(key).orderBy(ts_col, id_col)
-    carry = (tails.select(key, "_chunk",
-                          F.lag("_chunk").over(by_key).alias("_prev"),
-                          F.collect_list("_e").over(by_key.rowsBetween(-carry_n, -1)).alias("_carry"))
-             .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("_chunk")))
-             .select(key, "_chunk", "_carry"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = base.groupBy(key, "_chunk").agg(F.count("*").alias("_c")).select(
+        key, "_chunk", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_start"))
+    # a window over a chunk's start holds only first and last frames of chunks
+    edges = win.filter((F.col("_p") < length) | (F.col("_p") > F.col("_n") - carry_n)).select(
+        key, "_chunk", id_col, ts_col, "_p", F.element_at("_seq", -1).alias("_e"))
+    placed = edges.join(starts, [key, "_chunk"]).withColumn("_at", F.col("_start") + F.col("_p") - 1)
+    own = F.floor(F.col("_at") / block)
+    shared = F.when(F.col("_at") % block >= block - carry_n, F.array(own, own + 1)).otherwise(F.array(own))
+    around = Window.partitionBy(key, "_block").orderBy("_at").rowsBetween(-carry_n, 0)
     body = win.filter(F.col("_p") >= length).select(key, id_col, ts_col, "_seq")
-    head = (win.filter(F.col("_p") < length).join(carry, [key, "_chunk"], "left")
-            .select(key, id_col, ts_col, F.concat(F.coalesce("_carry", F.array().cast(win.schema["_seq"].dataType)),
-                                                  "_seq").alias("_seq"))
-            .filter(F.size("_seq") >= length)
-            .withColumn("_seq", F.slice("_seq", -length, length)))
+    head = (placed.withColumn("_block", F.explode(shared)).withColumn("_seq", F.collect_list("_e").over(around))
+            .filter((F.col("_p") < length) & (F.col("_block") == own) & (F.size("_seq") == length))
+            .select(key, id_col, ts_col, "_seq"))
     seqs = body.unionByName(head)
     return seqs.select(
         key, id_col, F.col(ts_col).alias("event_time"),

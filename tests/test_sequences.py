@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,8 +37,19 @@ def test_equal_times_ordered_by_frame_id_and_chunks_bridged(spark):
     rows += [("a", f"y{i:02d}", T0 + dt.timedelta(hours=2, seconds=i)) for i in range(3)]
     frames = spark.createDataFrame(rows, "camera_id string, frame_id string, ts timestamp")
     for chunk in (1_000, 60_000, 10_000_000):
-        got = _got(sequences.sliding_sequences(frames, chunk_ms=chunk))
-        assert got == _brute(rows)
+        for block in (16, 19, 1 << 14):
+            assert _got(sequences.sliding_sequences(frames, chunk_ms=chunk, block=block)) == _brute(rows)
+
+
+def test_a_busy_camera_is_spread_over_tasks(spark):
+    """No window but that over the counts of chunks gathers a camera."""
+    frames = camera_frames(spark, {"busy": 6000, "b": 20}, step_ms=100)
+    seqs = sequences.sliding_sequences(frames.repartition(4), chunk_ms=2_000, block=64)
+    assert seqs.count() == 6000 - 15 + 5
+    plan = seqs._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    by_camera = [line for line in windows if re.search(r"\], \[camera_id#\d+\], \[", line)]
+    assert len(windows) > 3 and len(by_camera) == 1 and "Window [sum(_c#" in by_camera[0]  # one count per chunk
 
 
 @settings(max_examples=8, deadline=None)
@@ -45,7 +57,7 @@ def test_equal_times_ordered_by_frame_id_and_chunks_bridged(spark):
 def test_windows_equal_brute_force_for_any_chunking(spark, draws):
     rows = [(cam, f"{cam}{i:03d}", T0 + dt.timedelta(milliseconds=137 * t)) for i, (cam, t) in enumerate(draws)]
     frames = spark.createDataFrame(rows, "camera_id string, frame_id string, ts timestamp")
-    assert _got(sequences.sliding_sequences(frames, chunk_ms=3_000)) == _brute(rows)
+    assert _got(sequences.sliding_sequences(frames, chunk_ms=3_000, block=20)) == _brute(rows)
 
 
 def test_filter_valid_sequences_drops_resolution_change(spark):
