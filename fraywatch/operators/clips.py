@@ -265,15 +265,15 @@ def hog_sequences(probed_files: DataFrame, indices: Column) -> DataFrame:
 
 
 def rgb_clips(probed_files: DataFrame, indices: Column, size: int = 112, mean=IMAGENET_MEAN, std=IMAGENET_STD,
-              flip: Column | None = None) -> DataFrame:
+              draw: Column | None = None) -> DataFrame:
     """``clip``: indexed frames resized to ``size × size`` RGB, normalised, (time, channel, row, column)
-    float32, optionally mirrored (``flip`` boolean column)."""
+    float32.  Where ``draw`` holds a number, frames are augmented (:func:`augment_frames`) with draws seeded by it."""
     m = np.asarray(mean).reshape(1, 1, 1, 3)
     s = np.asarray(std).reshape(1, 1, 1, 3)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _clip(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series, idx: pd.Series,
-              mirror: pd.Series) -> pd.Series:
+              seed: pd.Series) -> pd.Series:
         from fraywatch.operators.images import resize_batch
         out = []
         for i in range(len(content)):
@@ -282,15 +282,15 @@ def rgb_clips(probed_files: DataFrame, indices: Column, size: int = 112, mean=IM
                 continue
             frames = _frames(content.iloc[i], int(off.iloc[i]), int(n.iloc[i]), int(h.iloc[i]), int(w.iloc[i]))
             picked = resize_batch(frames[np.asarray(idx.iloc[i], dtype=np.int64)], size, size)
-            if bool(mirror.iloc[i]):
-                picked = picked[:, :, ::-1, :]
+            if not pd.isna(seed.iloc[i]):
+                picked = augment_frames(picked, np.random.default_rng(int(seed.iloc[i])))
             v = (picked.astype(np.float64) / 255.0 - m) / s
             out.append(v.transpose(0, 3, 1, 2).astype(np.float32).ravel())
         return pd.Series(out, dtype=object)
 
     with_idx = probed_files.withColumn("_idx", indices).filter(F.col("_idx").isNotNull())
-    flag = flip if flip is not None else F.lit(False)
-    return with_idx.withColumn("clip", _clip("content", "data_offset", "n_frames", "height", "width", "_idx", flag)) \
+    seed = (draw if draw is not None else F.lit(None)).cast("long")
+    return with_idx.withColumn("clip", _clip("content", "data_offset", "n_frames", "height", "width", "_idx", seed)) \
         .withColumn("frames", F.size("_idx")).drop("_idx")
 
 

@@ -43,13 +43,13 @@ def build_hog_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def build_clip_dataset(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """10 consecutive frames per clip from a seeded start, RGB 112 × 112, normalised, channel-first;
-    training clips are mirrored with probability one half."""
+    frames of training clips are mirrored and colour-jittered at random, the same way on every run."""
     r = vplans.readable_with_content(spark, root)
-    flip = (F.col("split") == "train") & (sequences.seeded_unit(seed, "path", F.lit("flip")) < F.lit(0.5))
+    draw = F.when(F.col("split") == "train", F.xxhash64(F.lit(seed), "path").bitwiseAND(F.lit((1 << 31) - 1)))
     built = clips.rgb_clips(r, clips.contiguous_indices(F.col("n_frames"), F.col("path"), CLIP_FRAMES, seed),
-                            CLIP_SIZE, flip=flip)
+                            CLIP_SIZE, draw=draw)
     return built.select("path", "split", "label", "frames", F.lit(CLIP_SIZE).alias("size"), "clip",
-                        flip.alias("flipped"))
+                        draw.isNotNull().alias("augmented"))
 
 
 def attention_pool_sequences(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

@@ -89,3 +89,16 @@ def test_saved_head_reproduces_the_kept_epoch(spark, data_dir, scratch, held_out
     assert (p.argmax(axis=1) == label).mean() == kept[0].val_acc
     counts = {(r.true_label, r.predicted): r["count"] for r in spark.read.parquet(scratch + "/job/confusion").collect()}
     assert counts == {(a, b): int(((label == a) & (p.argmax(axis=1) == b)).sum()) for a in (0, 1) for b in (0, 1)}
+
+
+def test_training_clips_are_varied_and_others_are_not(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    built = {r.path: r for r in training.build_clip_dataset(spark, root).collect()}
+    again = {r.path: r.clip for r in training.build_clip_dataset(spark, root).collect()}
+    plain = clips.rgb_clips(training.vplans.readable_with_content(spark, root),
+                            clips.contiguous_indices(F.col("n_frames"), F.col("path")), 112).select("path", "clip").collect()
+    assert len(plain) == len(built) > 0
+    for r in plain:
+        row = built[r.path]
+        assert row.clip == again[r.path] and len(row.clip) == 10 * 3 * 112 * 112
+        assert row.augmented == (row.split == "train") == (row.clip != r.clip)
