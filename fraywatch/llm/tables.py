@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Callable
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from fraywatch.functions.memory import release_memory
 from fraywatch.llm.text import Pack, packs
 
 FILTER_WORDS = 1 << 19
@@ -53,15 +53,6 @@ def with_text_columns(df: DataFrame, text: str, columns: str, compute: Callable[
     return df.mapInArrow(task, T.StructType(kept + added.fields))
 
 
-def release_memory() -> None:
-    """Give freed memory back to the system at the end of a task: Python workers live on beside those of later stages."""
-    pa.default_memory_pool().release_unused()
-    try:
-        ctypes.CDLL(None).malloc_trim(0)
-    except AttributeError:  # only the GNU C library keeps it until asked
-        pass
-
-
 def _column(parts: list, kind: pa.DataType) -> pa.Array:
     if not parts:
         return pa.array([], kind)

@@ -2,19 +2,22 @@
 
 A head computes ``softmax(x · K + b)``.  For narrow inputs (the intensity feature) the whole head
 is written as native expressions with the weights as literals, so scoring runs inside generated
-code with no Python.  Wide inputs (gradient histograms) go through an Arrow-batched pandas UDF
-that multiplies a whole batch by the kernel, with the weights shipped once per executor as a
+code with no Python.  Wide inputs (gradient histograms) go through an Arrow-batched UDF
+that multiplies a slice of a batch by the kernel, with the weights shipped once per executor as a
 broadcast variable.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraywatch.functions.memory import in_slices
 from fraywatch.sources.models import DenseHead
 
 INLINE_MAX_FEATURES = 32
@@ -40,7 +43,7 @@ def class_scores(spark: SparkSession, features: Column, head: DenseHead) -> Colu
         return F.array(*[e / total for e in exps])
     weights = spark.sparkContext.broadcast((head.kernel, head.bias))
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    @in_slices(T.ArrayType(T.DoubleType()), 1024)
     def _scores(x: pd.Series) -> pd.Series:
         kernel, bias = weights.value
         out = pd.Series([None] * len(x), dtype=object)
@@ -58,6 +61,18 @@ def class_scores(spark: SparkSession, features: Column, head: DenseHead) -> Colu
     return _scores(features)
 
 
+def narrowed(features: Column, head: DenseHead) -> tuple[Column, DenseHead]:
+    """Vectors as short as the list of classes, and the head that scores means of them as ``head`` scores means of ``features``.
+
+    A head is linear up to its softmax, so its kernel may be applied before the mean: windows over wide vectors then
+    carry one number per class.
+    """
+    products = [F.aggregate(F.zip_with(features, F.lit(head.kernel[:, c].astype(float)), lambda x, k: x * k), F.lit(0.0),
+                            lambda total, x: total + x) for c in range(len(head.classes))]
+    short = replace(head, kernel=np.eye(len(head.classes)))
+    return F.when(F.size(features) == head.n_features, F.array(*products)), short
+
+
 def top_class(scores: Column, classes: tuple[str, ...]) -> tuple[Column, Column]:
     """(label, confidence): the class with the highest score, the first one on a tie."""
     best = F.array_max(scores)

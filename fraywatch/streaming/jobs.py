@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraywatch import schemas
+from fraywatch.functions import hog
 from fraywatch.operators import highlights, images, monitor, records, scoring
 from fraywatch.session import stored
 from fraywatch.sources import topic_log, topics
@@ -219,7 +220,8 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     """The detector: frame stream → features → 16-frame sequences → head → Fight alerts → sinks.
 
     ``features`` is ``'intensity'`` (mean brightness, one value per frame) or ``'hog'`` (gray,
-    resized to 64 × 64, 1,764-value gradient histogram); the head scores the mean of the sequence.
+    resized to 64 × 64, 1,764-value gradient histogram); the head scores the mean of the sequence.  Its kernel is
+    applied to each histogram before the window, which so keeps one number per class and not whole histograms.
 
     Each frame is decoded once.  Invalid and late messages are quarantined by
     :func:`quarantine_stream`, which runs beside the detector; undecodable frames pass through the
@@ -232,7 +234,10 @@ def detect_fights_stream(spark: SparkSession, run: Run, head: DenseHead, length:
     msgs = records.classify_frame_messages(_frames_stream(spark, run))
     valid = records.on_time(msgs.filter(F.col("reason").isNull()), lateness_ms)
     if features == "hog":
-        feature = images.payload_hog(F.col("payload")).cast("array<double>")
+        if head.n_features != hog.n_features():
+            raise ValueError(f"head {head.name!r} takes {head.n_features} values, not a gradient histogram")
+        valid = valid.withColumn("_hog", images.payload_hog(F.col("payload")).cast("array<double>"))
+        feature, head = scoring.narrowed(F.col("_hog"), head)
     else:
         feature = F.array(images.payload_intensity(F.col("payload")))
     # undecodable frames keep a null feature vector: the window reports them instead of using them

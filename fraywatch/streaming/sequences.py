@@ -57,6 +57,8 @@ OUTPUT = T.StructType([
     T.StructField("values_seq", T.ArrayType(T.ArrayType(T.DoubleType()))),
 ])
 
+ROWS_OUT = 1000  # sequences handed over at once: each repeats the ids and features of its frames
+
 CONTROL = T.StructType([T.StructField("camera_id", T.StringType())])
 
 
@@ -108,14 +110,15 @@ def _window_function(length: int, lateness_ms: int, silence_ms: int | None = Non
                 "frame_id": [f for f, _ in rejected], "event_us": np.array([t for _, t in rejected], dtype="int64"),
                 "frame_ids": [[] for _ in rejected], "values_seq": [[] for _ in rejected],
             })
-        if out_rows:
+        for start in range(0, len(out_rows), ROWS_OUT):
+            part = out_rows[start:start + ROWS_OUT]
             yield pd.DataFrame({
-                "kind": ["sequence"] * len(out_rows),
-                "camera_id": [r[0] for r in out_rows],
-                "frame_id": [r[1] for r in out_rows],
-                "event_us": np.array([r[2] for r in out_rows], dtype="int64"),
-                "frame_ids": [r[3] for r in out_rows],
-                "values_seq": [r[4] for r in out_rows],
+                "kind": ["sequence"] * len(part),
+                "camera_id": [r[0] for r in part],
+                "frame_id": [r[1] for r in part],
+                "event_us": np.array([r[2] for r in part], dtype="int64"),
+                "frame_ids": [r[3] for r in part],
+                "values_seq": [r[4] for r in part],
             })
 
     return step
