@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraywatch.functions.memory import release_memory
 from fraywatch.llm.tables import ragged, take_ragged, with_text_columns
 from fraywatch.llm.text import SPACED, Pack, packs, word_bounds, words
 from fraywatch.session import stored
@@ -28,6 +29,7 @@ from fraywatch.session import stored
 DEPTH = 5
 BLOCK_BYTES = 16 << 20
 SHARED_WORDS = 1 << 18
+MERGE_GRAMS = 1 << 20
 _SPREAD = 40503  # odd, so it has an inverse modulo 2**16
 _U = np.uint64
 
@@ -67,6 +69,18 @@ def _merge(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return keys, np.bincount(back, np.concatenate(counts), len(keys)).astype(np.int64), back
 
 
+def _summed(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, sorted, with the sums of their counts; the given lists are emptied first, to free them."""
+    keys, n = np.concatenate(grams), np.concatenate(counts)
+    grams.clear()
+    counts.clear()
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    del order
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(n, first) if len(keys) else n
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     y = x + 8
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - sum(
@@ -150,10 +164,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
     width = len(docs.columns)
 
     def task(batches):
-        block, size, grams, counts = None, 0, [], []
+        block, size, grams, counts, merged = None, 0, [], [], 0
 
         def lists():
-            keys, n, _ = _merge(grams, counts)
+            keys, n = _summed(grams, counts)
             cuts = np.searchsorted(keys >> _U(8 * DEPTH), np.arange(257, dtype=_U))
             rows = [(p, np.diff(keys[a:b], prepend=_U(0)).tobytes(), n[a:b].tobytes())
                     for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
@@ -179,11 +193,17 @@ def _blocks(docs: DataFrame) -> DataFrame:
                     grams.append(keys)
                     counts.append(n * factor)
                 size += len(found)
+                if sum(map(len, grams)) > 2 * merged + MERGE_GRAMS:  # texts share most grams, so merged lists stay short
+                    keys, n = _summed(grams, counts)
+                    grams.append(keys)
+                    counts.append(n)
+                    merged = len(keys)
             if size >= BLOCK_BYTES:
                 yield lists()
-                block, size, grams, counts = None, 0, [], []
+                block, size, merged = None, 0, 0
         if grams:
             yield lists()
+        release_memory()
 
     return docs.mapInArrow(task, schema)
 
