@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraywatch.functions.memory import in_slices
 from fraywatch.operators.sequences import seeded_unit
 
 # ImageNet channel statistics for R, G, B.
 IMAGENET_MEAN = (0.485, 0.456, 0.406)
 IMAGENET_STD = (0.229, 0.224, 0.225)
+# Clips whose tensors a task holds at once: one takes megabytes.
+CLIPS = 8
 
 
 def uniform_indices(n: Column, length: int = 16) -> Column:
@@ -239,7 +242,7 @@ def frame_intensities(probed_files: DataFrame) -> DataFrame:
     return probed_files.withColumn("intensities", means).drop("content", "data_offset")
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.FloatType())))
+@in_slices(T.ArrayType(T.ArrayType(T.FloatType())), CLIPS)
 def _hog_clip_udf(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series,
                   idx: pd.Series) -> pd.Series:
     from fraywatch.functions import hog
@@ -271,7 +274,7 @@ def rgb_clips(probed_files: DataFrame, indices: Column, size: int = 112, mean=IM
     m = np.asarray(mean).reshape(1, 1, 1, 3)
     s = np.asarray(std).reshape(1, 1, 1, 3)
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    @in_slices(T.ArrayType(T.FloatType()), CLIPS)
     def _clip(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series, idx: pd.Series,
               seed: pd.Series) -> pd.Series:
         from fraywatch.operators.images import resize_batch

@@ -30,6 +30,11 @@ def test_function_gets_slices_and_all_rows_come_back(spark):
     assert max(r.n for r in rows) == 10
 
 
+def _udf_slices(column_udf, *columns):
+    """Rows of each piece that a column function hands over for one batch."""
+    return [len(out) for out in column_udf.func(iter([columns if len(columns) > 1 else columns[0]]))]
+
+
 def test_head_on_narrowed_vectors_scores_means_alike(spark):
     rng = np.random.default_rng(5)
     head = DenseHead("h", rng.normal(size=(40, 2)), rng.normal(size=2), ("NonFight", "Fight"), (3, 40))
@@ -57,3 +62,24 @@ def test_windows_of_a_busy_camera_leave_in_pieces():
     out = list(_window_function(16, 5000)(("cam",), iter([frames]), State()))
     assert max(map(len, out)) == ROWS_OUT and sum(map(len, out)) == n - 15
     assert list(pd.concat(out)["frame_id"]) == [f"{i:06}" for i in range(15, n)]
+
+
+_FILES = "path string, content binary, data_offset int, n_frames int, height int, width int"
+
+
+def _made(monkeypatch, build):
+    """The column function that ``build`` makes."""
+    made, real = [], clips.in_slices
+    monkeypatch.setattr(clips, "in_slices", lambda *a: lambda f: made.append(real(*a)(f)) or made[-1])
+    build()
+    return made[-1]
+
+
+def _clip_columns(n):
+    clip = _clip_bytes(np.zeros((10, 8, 8, 3), np.uint8))
+    return [pa.array([v] * n) for v in (clip, 128, 10, 8, 8, list(range(10)))]
+
+
+def test_training_clips_leave_a_few_at_a_time(spark, monkeypatch):
+    udf = _made(monkeypatch, lambda: clips.rgb_clips(spark.createDataFrame([], _FILES), F.array(F.lit(0)), 16))
+    assert max(_udf_slices(udf, *_clip_columns(50), pa.nulls(50, pa.int64()))) == clips.CLIPS
