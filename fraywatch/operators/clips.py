@@ -299,7 +299,7 @@ def rgb_clips(probed_files: DataFrame, indices: Column, size: int = 112, mean=IM
 
 def small_clips(probed_files: DataFrame, indices: Column, size: int) -> DataFrame:
     """``clip``: the indexed frames resized to ``size × size``, as uint8 bytes (time, row, column, RGB), in place of the content."""
-    @F.pandas_udf(T.BinaryType())
+    @in_slices(T.BinaryType(), CLIPS)
     def _small(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series, idx: pd.Series) -> pd.Series:
         from fraywatch.operators.images import resize_batch
         out = []
@@ -321,7 +321,7 @@ def clip_vector(frames: np.ndarray) -> np.ndarray:
 
 def clip_vectors(clip: str, size: int) -> Column:
     """:func:`clip_vector` of each clip of :func:`small_clips`, as ``array<double>``."""
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    @in_slices(T.ArrayType(T.DoubleType()), CLIPS)
     def _vectors(c: pd.Series) -> pd.Series:
         return pd.Series([clip_vector(np.frombuffer(v, dtype=np.uint8).reshape(-1, size, size, 3)) for v in c], dtype=object)
 

@@ -83,3 +83,8 @@ def _clip_columns(n):
 def test_training_clips_leave_a_few_at_a_time(spark, monkeypatch):
     udf = _made(monkeypatch, lambda: clips.rgb_clips(spark.createDataFrame([], _FILES), F.array(F.lit(0)), 16))
     assert max(_udf_slices(udf, *_clip_columns(50), pa.nulls(50, pa.int64()))) == clips.CLIPS
+
+
+def test_small_clips_leave_a_few_at_a_time(spark, monkeypatch):
+    udf = _made(monkeypatch, lambda: clips.small_clips(spark.createDataFrame([], _FILES), F.array(F.lit(0)), 16))
+    assert max(_udf_slices(udf, *_clip_columns(50))) == clips.CLIPS
