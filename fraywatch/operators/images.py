@@ -2,8 +2,8 @@
 
 Pixels travel as ``binary`` columns (uint8 samples, row-major, channels interleaved R, G, B) with
 ``height``, ``width`` and ``channels`` beside them.  The work that needs pixel arithmetic runs in
-Arrow-batched pandas UDFs; inside a batch, frames of the same shape are stacked and processed as
-one NumPy array, so the Python cost is per batch and per shape, not per pixel.  Everything else
+Arrow-batched UDFs, those that decode or widen images on slices of a batch; inside a slice, frames of the same
+shape are stacked and processed as one NumPy array, so the Python cost is per slice and per shape, not per pixel.  Everything else
 (filters, projections, joins) stays in native Spark expressions.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from fraywatch import schemas
 from fraywatch.functions import hog as hog_fn
 from fraywatch.functions import png
+from fraywatch.functions.memory import in_slices
 
 try:  # an installed codec is preferred for JPEG and for payloads beyond plain PNG
     import cv2
@@ -273,7 +274,7 @@ def resize_frames(gray_frames: DataFrame, width: int = 64, height: int = 64) ->
                                                  width).alias("gray64"))
 
 
-@F.pandas_udf(T.ArrayType(T.FloatType()))
+@in_slices(T.ArrayType(T.FloatType()))
 def _hog_udf(gray64: pd.Series) -> pd.Series:
     n = hog_fn.WINDOW
     out = pd.Series([None] * len(gray64), dtype=object)
@@ -307,7 +308,7 @@ def _payload_hog(payload: pd.Series) -> pd.Series:
 
 
 @_once
-@F.pandas_udf(T.ArrayType(T.FloatType()))
+@in_slices(T.ArrayType(T.FloatType()))
 def _payload_hog_udf(payload: pd.Series) -> pd.Series:
     return _payload_hog(payload)
 

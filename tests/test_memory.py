@@ -35,6 +35,11 @@ def _udf_slices(column_udf, *columns):
     return [len(out) for out in column_udf.func(iter([columns if len(columns) > 1 else columns[0]]))]
 
 
+def test_gradient_histograms_leave_in_small_pieces():
+    payloads = pa.array([image(v % 256, 8, 8) for v in range(300)])
+    assert max(_udf_slices(images._payload_hog_udf, payloads)) <= 64
+
+
 def test_head_on_narrowed_vectors_scores_means_alike(spark):
     rng = np.random.default_rng(5)
     head = DenseHead("h", rng.normal(size=(40, 2)), rng.normal(size=2), ("NonFight", "Fight"), (3, 40))
