@@ -93,3 +93,9 @@ def test_training_clips_leave_a_few_at_a_time(spark, monkeypatch):
 def test_small_clips_leave_a_few_at_a_time(spark, monkeypatch):
     udf = _made(monkeypatch, lambda: clips.small_clips(spark.createDataFrame([], _FILES), F.array(F.lit(0)), 16))
     assert max(_udf_slices(udf, *_clip_columns(50))) == clips.CLIPS
+
+
+def test_normalised_frames_leave_in_small_pieces(spark, monkeypatch):
+    frames = spark.createDataFrame([], "path string, frame_idx int, height int, width int, pixels binary")
+    udf = _made(monkeypatch, lambda: clips.normalize_frames(frames))
+    assert max(_udf_slices(udf, pa.array([bytes(192)] * 300), pa.array([8] * 300), pa.array([8] * 300))) <= 64
