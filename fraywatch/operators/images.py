@@ -57,7 +57,7 @@ def _once(udf):
 
 
 @_once
-@F.pandas_udf(schemas.IMAGE)
+@in_slices(schemas.IMAGE)
 def _decode_udf(payload: pd.Series) -> pd.DataFrame:
     rows = [_decode_one(v) for v in payload]
     return pd.DataFrame({
@@ -70,7 +70,7 @@ def _decode_udf(payload: pd.Series) -> pd.DataFrame:
 
 
 @_once
-@F.pandas_udf(T.BooleanType())
+@in_slices(T.BooleanType())
 def _is_image_udf(payload: pd.Series) -> pd.Series:
     return pd.Series([_decode_one(v) is not None for v in payload], dtype=bool)
 
@@ -84,7 +84,7 @@ _SHAPE = T.StructType([f for f in schemas.IMAGE.fields if f.name != "pixels"])
 
 
 @_once
-@F.pandas_udf(_SHAPE)
+@in_slices(_SHAPE)
 def _shape_udf(payload: pd.Series) -> pd.DataFrame:
     rows = [_decode_one(v) for v in payload]
     return pd.DataFrame({
@@ -148,7 +148,7 @@ def _mean_udf(pixels: pd.Series) -> pd.Series:
 
 
 @_once
-@F.pandas_udf(T.DoubleType())
+@in_slices(T.DoubleType())
 def _payload_mean_udf(payload: pd.Series) -> pd.Series:
     out = []
     for v in payload:

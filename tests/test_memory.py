@@ -40,6 +40,10 @@ def test_gradient_histograms_leave_in_small_pieces():
     assert max(_udf_slices(images._payload_hog_udf, payloads)) <= 64
 
 
+def test_decoded_images_leave_in_small_pieces():
+    assert max(_udf_slices(images._decode_udf, pa.array([image(v % 256, 8, 8) for v in range(300)]))) <= 64
+
+
 def test_head_on_narrowed_vectors_scores_means_alike(spark):
     rng = np.random.default_rng(5)
     head = DenseHead("h", rng.normal(size=(40, 2)), rng.normal(size=2), ("NonFight", "Fight"), (3, 40))
