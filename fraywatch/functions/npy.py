@@ -7,11 +7,12 @@ import ast
 MAGIC = b"\x93NUMPY"
 
 
-def clip_shape(data: bytes | None) -> tuple[int, int, int, int] | None:
+def clip_shape(data: bytes | None, length: int | None = None) -> tuple[int, int, int, int] | None:
     """``(header_len, frames, height, width)`` when ``data`` holds a complete uint8 RGB clip, else None.
 
     The header must declare ``|u1`` samples in C order and a 4-d shape ending in 3, and the data
-    after it must hold exactly ``frames × height × width × 3`` bytes.
+    after it must hold exactly ``frames × height × width × 3`` bytes.  If ``data`` is only the start of a clip, with the
+    whole header, ``length`` is that of the whole.
     """
     if data is None or len(data) < 10 or data[:6] != MAGIC:
         return None
@@ -37,6 +38,6 @@ def clip_shape(data: bytes | None) -> tuple[int, int, int, int] | None:
             and all(isinstance(s, int) and s >= 0 for s in shape)):
         return None
     frames, height, width, _ = shape
-    if len(data) - start - hlen != frames * height * width * 3:
+    if (len(data) if length is None else length) - start - hlen != frames * height * width * 3:
         return None
     return start + hlen, frames, height, width

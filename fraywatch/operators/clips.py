@@ -210,7 +210,7 @@ def augment_frames(frames: np.ndarray, rng: np.random.Generator, flip: float = 0
     return out
 
 
-@F.pandas_udf(T.DoubleType())
+@in_slices(T.DoubleType())
 def _clip_mean_udf(content: pd.Series, off: pd.Series) -> pd.Series:
     out = []
     for i in range(len(content)):
@@ -226,7 +226,7 @@ def clip_intensity(content: str, data_offset: str) -> Column:
     return _clip_mean_udf(content, data_offset)
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
+@in_slices(T.ArrayType(T.DoubleType()))
 def _frame_means_udf(content: pd.Series, off: pd.Series, n: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
     out = []
     for i in range(len(content)):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,8 +60,8 @@ _PROBE = T.StructType([
 
 
 @F.pandas_udf(_PROBE)
-def _probe_udf(content: pd.Series) -> pd.DataFrame:
-    shapes = [npy.clip_shape(None if c is None else bytes(c)) for c in content]
+def _probe_udf(start: pd.Series, length: pd.Series) -> pd.DataFrame:
+    shapes = [npy.clip_shape(None if c is None else bytes(c), None if c is None else int(n)) for c, n in zip(start, length)]
     return pd.DataFrame({
         "readable": [s is not None for s in shapes],
         "n_frames": [s[1] if s else 0 for s in shapes],
@@ -71,6 +71,15 @@ def _probe_udf(content: pd.Series) -> pd.DataFrame:
     }).astype({"height": "Int32", "width": "Int32", "data_offset": "Int32", "n_frames": "int32"})
 
 
+def _header(content: str) -> Column:
+    """The start of NPY payloads as far as their header goes, so that the frames stay out of Python."""
+    def size(*places: int) -> Column:  # the header's length, written with its lowest byte first
+        return F.conv(F.hex(F.concat(*[F.substring(content, p, 1) for p in places])), 16, 10).cast("long")
+
+    length = F.when(F.hex(F.substring(content, 7, 1)) == "01", size(10, 9)).otherwise(size(12, 11, 10, 9))
+    return F.substring(content, F.lit(1), F.least(F.coalesce(length, F.lit(0)) + 12, F.lit(2 ** 31 - 1)).cast("int"))
+
+
 def probe_videos(listed: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Add ``readable, n_frames, height, width, data_offset`` to every listed clip.
 
@@ -79,7 +88,7 @@ def probe_videos(listed: DataFrame, files: DataFrame | None = None) -> DataFrame
     """
     if "content" not in listed.columns:
         listed = listed.join(files.select("path", "content"), "path")
-    return listed.withColumn("_p", _probe_udf("content")).select(
+    return listed.withColumn("_p", _probe_udf(_header("content"), F.length("content"))).select(
         *listed.columns, "_p.readable", "_p.n_frames", "_p.height", "_p.width", "_p.data_offset")
 
 

@@ -44,6 +44,24 @@ def test_decoded_images_leave_in_small_pieces():
     assert max(_udf_slices(images._decode_udf, pa.array([image(v % 256, 8, 8) for v in range(300)]))) <= 64
 
 
+def test_brightness_of_clips_is_taken_in_small_pieces():
+    clip = _clip_bytes(np.full((4, 8, 8, 3), 51, np.uint8))
+    assert max(_udf_slices(clips._clip_mean_udf, pa.array([clip] * 300), pa.array([128] * 300))) <= 64
+
+
+def test_probe_reads_headers_only(spark):
+    clip = _clip_bytes(np.zeros((9, 20, 30, 3), np.uint8))
+    long_form = b"\x93NUMPY\x02\x00" + (300).to_bytes(4, "little") + clip[10:127].ljust(299) + b"\n" + clip[128:]
+    table = [("1", clip), ("2", clip[:-1]), ("3", long_form), ("4", b"\x93NUMPY"), ("5", b""), ("6", None), ("7", clip[:40])]
+    df = spark.createDataFrame(table, "path string, content binary")
+    got = {r.path: r for r in videos.probe_videos(df).withColumn("sent", F.length(videos._header("content"))).collect()}
+    for path, content in table:
+        shape = npy.clip_shape(content)
+        r = got[path]
+        assert (r.readable, r.data_offset, r.height) == (shape is not None, shape and shape[0], shape and shape[2]), path
+    assert got["1"].sent < 140 and got["3"].sent == 312
+
+
 def test_head_on_narrowed_vectors_scores_means_alike(spark):
     rng = np.random.default_rng(5)
     head = DenseHead("h", rng.normal(size=(40, 2)), rng.normal(size=2), ("NonFight", "Fight"), (3, 40))
